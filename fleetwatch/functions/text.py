@@ -8,7 +8,7 @@ apart.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,30 +36,56 @@ UNVERIFIED_PREFIX = "Mount verification failed: "
 
 
 def contains_any(text: Column, words) -> Column:
-    return reduce(lambda a, b: a | b, [text.contains(w) for w in words])
+    """True when ``text`` contains any of ``words``, tested with one regular
+    expression so the generated code stays small."""
+    return text.rlike("|".join(re.escape(w) for w in words))
 
 
-def listing_issue(error: Column) -> Column:
-    """Classify a failed listing's error text; the first matching rule wins.
+def listing_rule(error: Column) -> Column:
+    """Number (1-6) of the first listing-error rule that matches.
 
-    Returns a struct of issue_type, severity and description.  Rules 2-5
-    test the lower-cased, stripped text; the description keeps the first
-    100 characters of the original text.
+    1: null or empty text; 2: blank or ``()`` once stripped; 3: the nested
+    mount protocol notice; 4: a connectivity keyword; 5: a mount-error
+    keyword; 6: anything else.  Rules 2-5 test the lower-cased, stripped text.
     """
     t = F.lower(strip_ws(error))
-    head = F.substring(error, 1, 100)
+    return (
+        F.when(error.isNull() | (error == ""), F.lit(1))
+        .when((t == "") | (t == "()"), F.lit(2))
+        .when(t.contains("protocol not supported"), F.lit(3))
+        .when(contains_any(t, CONNECTIVITY_KEYWORDS), F.lit(4))
+        .when(contains_any(t, MOUNT_ERROR_KEYWORDS), F.lit(5))
+        .otherwise(F.lit(6))
+    )
 
-    def issue(kind: str, severity: str, description: Column) -> Column:
-        return F.struct(F.lit(kind).alias("issue_type"), F.lit(severity).alias("severity"), description.alias("description"))
 
-    return (
-        F.when(error.isNull() | (error == ""), issue("mount_failure", "critical", F.lit(EMPTY_ERROR_TEXT)))
-        .when((t == "") | (t == "()"), issue("connectivity", "warning", F.lit(BLANK_ERROR_TEXT)))
-        .when(t.contains("protocol not supported"), issue("config_info", "info", F.lit(NESTED_INFO_TEXT)))
-        .when(contains_any(t, CONNECTIVITY_KEYWORDS), issue("connectivity", "warning", F.concat(F.lit(CONNECTION_PREFIX), head)))
-        .when(contains_any(t, MOUNT_ERROR_KEYWORDS), issue("mount_failure", "critical", F.concat(F.lit(MOUNT_ERROR_PREFIX), head)))
-        .otherwise(issue("mount_failure", "critical", F.concat(F.lit(UNVERIFIED_PREFIX), head)))
+# Issue type and severity of each listing-error rule.
+RULE_TYPES = {1: "mount_failure", 2: "connectivity", 3: "config_info", 4: "connectivity", 5: "mount_failure", 6: "mount_failure"}
+RULE_SEVERITIES = {1: "critical", 2: "warning", 3: "info", 4: "warning", 5: "critical", 6: "critical"}
+
+
+def _lookup(table: dict, key: Column) -> Column:
+    return F.element_at(F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.lit(v))]), key)
+
+
+def listing_issue_columns(error: Column, rule: Column) -> list[Column]:
+    """issue_type, severity and description of a failed listing, from its
+    error text and ``listing_rule`` number.  Rules 4-6 append the first 100
+    characters of the original text to their prefix."""
+    head = F.substring(error, 1, 100)
+    description = (
+        F.when(rule == 1, F.lit(EMPTY_ERROR_TEXT))
+        .when(rule == 2, F.lit(BLANK_ERROR_TEXT))
+        .when(rule == 3, F.lit(NESTED_INFO_TEXT))
+        .when(rule == 4, F.concat(F.lit(CONNECTION_PREFIX), head))
+        .when(rule == 5, F.concat(F.lit(MOUNT_ERROR_PREFIX), head))
+        .otherwise(F.concat(F.lit(UNVERIFIED_PREFIX), head))
     )
+    return [
+        _lookup(RULE_TYPES, rule).alias("issue_type"),
+        _lookup(RULE_SEVERITIES, rule).alias("severity"),
+        description.alias("description"),
+    ]
 
 
 def queue_issue_type(details: Column) -> Column:
