@@ -318,8 +318,8 @@ RECORD_LABELS = (
 )
 
 
-def record_counts(checks: DataFrame, hosts: DataFrame, software: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Row counts of the four main stored tables, labelled, in a fixed order."""
+def record_counts_ordered(checks: DataFrame, hosts: DataFrame, software: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Labelled row counts with their display position ``_pos``."""
     frames = {
         "workstation_mount_status": checks,
         "workstation_status": hosts,
@@ -335,4 +335,9 @@ def record_counts(checks: DataFrame, hosts: DataFrame, software: DataFrame, epis
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.orderBy("_pos").select("table_name", "records")
+    return out.orderBy("_pos")
+
+
+def record_counts(checks: DataFrame, hosts: DataFrame, software: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Row counts of the four main stored tables, labelled, in a fixed order."""
+    return record_counts_ordered(checks, hosts, software, episodes).select("table_name", "records")

@@ -97,6 +97,20 @@ OUTBOX = _struct(
 )
 QUEUE_ACKS = _struct(("id", LongType()), ("notified", BooleanType()), ("notification_sent_at", TS))
 
+# Normalised probe captures.
+PROBES_NORMALISED = _struct(
+    ("seq", LongType()), ("cycle_ts", TS), ("timestamp", TS), ("received_at", TS),
+    ("workstation", StringType()), ("probe", StringType()), ("mount_point", StringType()),
+    ("software_name", StringType()), ("exit_code", IntegerType()), ("ok", BooleanType()),
+    ("stdout", StringType()), ("stderr", StringType()), ("timed_out", BooleanType()), ("monitored_by", StringType()),
+)
+
+# Episode keys already alerted on.
+ALERT_KEYS = _struct(("workstation", StringType()), ("mount_point", StringType()), ("first_failure", TS), ("alert_at", TS))
+
+# Rows set aside by validation, with the rule they break.
+QUARANTINE = _struct(("table_name", StringType()), ("row_id", LongType()), ("rule", StringType()))
+
 # Stored tables by name.
 STORED = {
     "workstation_mount_status": MOUNT_CHECKS,
@@ -117,4 +131,9 @@ TABLES = {
     "software_spec": SOFTWARE_SPEC,
     "nested_mounts": NESTED_MOUNTS,
     "muted_hosts": MUTED_HOSTS,
+    "outbox": OUTBOX,
+    "queue_acks": QUEUE_ACKS,
+    "alert_keys": ALERT_KEYS,
+    "probes": PROBES_NORMALISED,
+    "quarantine": QUARANTINE,
 }
