@@ -440,3 +440,26 @@ def _present_stored(spark, folder):
             continue
         found.append(name)
     return found
+
+
+# -- the monitoring run ----------------------------------------------------
+
+STATE_TABLES = ("workstation_mount_status", "software_availability", "mount_failures", "connectivity_issues",
+                "workstation_status", "off_hours_issues", "host_observations")
+
+
+def open_store(spark, folder, store_root=None) -> store_mod.Store:
+    """A store whose first version is the stored tables of ``folder``."""
+    return store_mod.store_from_folder(spark, store_root or _scratch(spark, "store"), folder, STATE_TABLES)
+
+
+def hourly_monitor_run(spark, folder, store_root=None, keep_hours=168, attempt_fix=True,
+                       schedule=QuietHours(), alerts_enabled=True, cycles=None):
+    """Run the monitor over every captured pass in ``folder`` against a store
+    holding the folder's stored history; returns the cycle summaries."""
+    from fleetwatch.plans.monitor import hourly_monitor_run as _run
+
+    inv, nested, spec, muted = _dims(spark, folder)
+    store = open_store(spark, folder, store_root)
+    return _run(store, _t(spark, folder, "probe_results"), inv, nested, spec, muted, keep_hours=keep_hours,
+                attempt_fix=attempt_fix, schedule=schedule, alerts_enabled=alerts_enabled, cycles=cycles)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetwatch.functions.columns import ts_lit
 from fleetwatch.functions.schedule import QuietHours, is_quiet, local_time
 from fleetwatch.functions.text import digest_class, queue_issue_type, queue_workstation
-from fleetwatch.operators.cycle import PASS, alert_subjects, critical_hosts, cycle_issues, mute_alerts, passes
+from fleetwatch.operators.cycle import PassEvaluation, alert_subjects, mute_alerts
 
 
 def tag_quiet_hours(probes: DataFrame, schedule: QuietHours = QuietHours()) -> DataFrame:
@@ -44,6 +44,17 @@ def route_alerts(
     schedule: QuietHours = QuietHours(),
     enabled: bool = True,
     prefix: str = "Alert: ",
+) -> DataFrame:
+    """Where each cycle's alert goes; see ``routes``."""
+    return routes(PassEvaluation(probes, inventory, nested, spec), muted, schedule, enabled, prefix)
+
+
+def routes(
+    evaluation: PassEvaluation,
+    muted: DataFrame,
+    schedule: QuietHours = QuietHours(),
+    enabled: bool = True,
+    prefix: str = "Alert: ",
 ) -> DataFrame:
     """Where each cycle's alert goes.
 
@@ -54,7 +65,7 @@ def route_alerts(
     Disabled alerting routes nothing.
     """
     null = F.lit(None).cast("string")
-    subjects = alert_subjects(mute_alerts(critical_hosts(probes, inventory, nested, spec), muted), prefix)
+    subjects = alert_subjects(mute_alerts(evaluation.critical, muted), prefix)
     if not enabled:
         subjects = subjects.filter(F.lit(False))
     tagged = subjects.withColumn("_quiet", is_quiet(F.col("cycle_ts"), schedule))
@@ -63,12 +74,11 @@ def route_alerts(
     )
     quiet_cycles = tagged.filter("_quiet").select("cycle_ts")
     offline = (
-        passes(probes).filter(~F.col("online")).join(quiet_cycles, "cycle_ts", "left_semi")
+        evaluation.passes.filter(~F.col("online")).join(quiet_cycles, "cycle_ts", "left_semi")
         .select("cycle_ts", F.concat(F.col("workstation"), F.lit(": offline")).alias("details"))
     )
     issues = (
-        cycle_issues(probes, inventory, nested, spec)
-        .filter(F.col("severity") != "info")
+        evaluation.issues.filter(F.col("severity") != "info")
         .join(quiet_cycles, "cycle_ts", "left_semi")
         .select("cycle_ts", F.concat(F.col("workstation"), F.lit(": "), F.col("description")).alias("details"))
     )

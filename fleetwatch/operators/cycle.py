@@ -6,44 +6,385 @@ listing of an online pass the expected mounts are reconciled, nested mounts
 resolved, remounts planned and judged, required software checked, and the
 pass's issues, report, summary and alert rows derived.
 
+``PassEvaluation`` builds each of these intermediate tables once and every
+query reads them from there, so one query plan scans each probe kind once
+and a run that writes several outputs can materialise the intermediates
+(``materialize=True``) instead of recomputing them per output.
+
 All joins are equi-joins on the pass, the listing's ``seq`` or the host.
-The inventory and package lists are dimensions; adaptive execution
+The inventory and package lists are dimensions: adaptive execution
 broadcasts them when their measured size is small and otherwise uses a
 shuffle join with skew splitting, so a host probed far more often than the
-rest does not land in one task.
+rest does not land in one task.  Per-pass aggregates are partial (map-side)
+and bounded by the host's configured mounts and packages.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.text import RULE_TYPES, listing_issue_columns, listing_rule
+from fleetwatch.operators.probes import listing_success, parse_mount_listings, pass_users
 from fleetwatch.sources.config import expand_software_spec, expected_mounts
-from fleetwatch.operators.probes import (
-    listing_outcomes,
-    parse_mount_listings,
-    pass_users,
-    recheck_outcomes,
-)
 
 PASS = ["cycle_ts", "workstation"]
 
 ISSUE_FIELDS = ("type", "severity", "description", "mount_point", "software", "raw_error")
 
+ISSUE_ARRAY = "array<struct<type:string,severity:string,description:string,mount_point:string,software:string,raw_error:string>>"
+
+
+def _long(value) -> Column:
+    return F.lit(value).cast("long")
+
+
+def _null_string() -> Column:
+    return F.lit(None).cast("string")
+
+
+class PassEvaluation:
+    """Intermediate tables of the evaluation of every pass in ``probes``
+    (normalised captures), each built once.
+
+    With ``materialize`` the tables that feed several outputs are
+    checkpointed to the session's checkpoint folder, which cuts their
+    lineage and survives the loss of executors.
+    """
+
+    def __init__(
+        self,
+        probes: DataFrame,
+        inventory: DataFrame | None,
+        nested: DataFrame | None = None,
+        spec: DataFrame | None = None,
+        attempt_fix: bool = True,
+        tracking: bool = True,
+        materialize: bool = False,
+    ):
+        self.probes = probes
+        self.inventory = inventory
+        self.nested = nested
+        self.spec = spec
+        self.attempt_fix = attempt_fix
+        self.tracking = tracking
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
+
+    # -- facts of each pass -------------------------------------------
+    @cached_property
+    def expected(self) -> DataFrame:
+        """Distinct expected mounts of each host with their first position."""
+        return expected_mounts(self.inventory).select(
+            F.col("host").alias("workstation"), "mount_pos", "mount_point", "host_pos"
+        )
 
-def passes(probes: DataFrame) -> DataFrame:
-    """Every probed pass and whether the host answered its latest ping."""
-    return (
-        probes.filter(F.col("probe") == "ping")
-        .groupBy(*PASS)
-        .agg(F.max(F.struct("seq", "exit_code")).alias("_p"))
-        .select(*PASS, F.coalesce(F.col("_p.exit_code") == 0, F.lit(False)).alias("online"))
-    )
+    @cached_property
+    def passes(self) -> DataFrame:
+        """Every probed pass and whether the host answered its latest ping."""
+        return self._keep(
+            self.probes.filter(F.col("probe") == "ping")
+            .groupBy(*PASS)
+            .agg(F.max(F.struct("seq", "exit_code")).alias("_p"))
+            .select(*PASS, F.coalesce(F.col("_p.exit_code") == 0, F.lit(False)).alias("online"))
+        )
+
+    @cached_property
+    def online(self) -> DataFrame:
+        return self.passes.filter("online").select(*PASS)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Every listing and re-listing with its success, error text and the
+        number of the error rule it matches."""
+        success = F.coalesce(listing_success(), F.lit(False))
+        error = (
+            F.when(success, _null_string())
+            .when(F.coalesce(F.col("stderr"), F.lit("")) != "", F.col("stderr"))
+            .otherwise(F.concat(F.lit("Exit code "), F.coalesce(F.col("exit_code"), F.lit(-1)).cast("string")))
+        )
+        rows = self.probes.filter(F.col("probe").isin("mount_list", "mount_recheck")).select(
+            "seq", "probe", *PASS, "mount_point", success.alias("success"), error.alias("error_message")
+        )
+        return rows.withColumn("_rule", F.when(~F.col("success"), listing_rule(F.col("error_message"))))
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return self.outcomes.filter(F.col("probe") == "mount_list").drop("probe", "mount_point")
+
+    @cached_property
+    def latest_listing(self) -> DataFrame:
+        """Per pass, its latest listing."""
+        return (
+            self.listings.groupBy(*PASS)
+            .agg(F.max(F.struct("seq", "success", "error_message", "_rule")).alias("_l"))
+            .select(*PASS, F.col("_l.seq").alias("listing_seq"), F.col("_l.success").alias("success"),
+                    F.col("_l.error_message").alias("error_message"), F.col("_l._rule").alias("_rule"))
+        )
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Parsed lines of every listing and re-listing."""
+        return self._keep(parse_mount_listings(self.probes))
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        """Per listing and listed mount point: the device of its last line."""
+        return (
+            self.lines.filter(F.col("probe") == "mount_list")
+            .groupBy("seq", "mount_point")
+            .agg(F.max_by("device", "line_no").alias("_device"))
+        )
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return pass_users(self.probes, self.tracking)
+
+    # -- mounts ----------------------------------------------------------
+    @cached_property
+    def reconciled(self) -> DataFrame:
+        ok = self.listings.filter("success").select("seq", *PASS)
+        listed = self.listed.withColumn("_listed", F.lit(True))
+        return (
+            ok.join(self.expected.drop("host_pos"), "workstation")
+            .join(listed, ["seq", "mount_point"], "left")
+            .select(
+                "seq", *PASS, "mount_pos", "mount_point",
+                F.when(F.col("_listed"), F.lit("mounted")).otherwise(F.lit("not_mounted")).alias("state"),
+                F.when(F.col("_listed"), F.col("_device")).otherwise(F.lit("")).alias("device"),
+                F.lit("nfs").alias("filesystem"),
+            )
+        )
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        rec = self.reconciled
+        if self.nested is None:
+            return self._keep(rec)
+        parents = self.listed.select("seq", F.col("mount_point").alias("parent"))
+        pairs = self.nested.select(F.col("child").alias("mount_point"), "parent").distinct()
+        hits = (
+            rec.select("seq", "mount_point")
+            .join(pairs, "mount_point")
+            .join(parents, ["seq", "parent"], "left_semi")
+            .select("seq", "mount_point")
+            .distinct()
+            .withColumn("_nested", F.lit(True))
+        )
+        nested_hit = F.coalesce(F.col("_nested"), F.lit(False))
+        return self._keep(
+            rec.join(hits, ["seq", "mount_point"], "left").select(
+                "seq", *PASS, "mount_pos", "mount_point",
+                F.when(nested_hit, F.lit("nested_mount")).otherwise(F.col("state")).alias("state"),
+                F.when(nested_hit, F.lit("")).otherwise(F.col("device")).alias("device"),
+                "filesystem",
+            )
+        )
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        missing = self.resolved.filter(F.col("state") == "not_mounted")
+        users = F.coalesce(F.col("users"), _long(0))
+        remount = F.lit(bool(self.attempt_fix)) & (users == 0)
+        return missing.join(self.users.select(*PASS, "users"), PASS, "left").select(
+            "seq", *PASS, "mount_point", "mount_pos",
+            users.alias("users"),
+            F.when(remount, F.lit("remount")).otherwise(F.lit("skip")).alias("action"),
+            F.when(remount, _null_string()).when(users > 0, F.lit("users active")).otherwise(F.lit("fixing disabled")).alias("reason"),
+        )
 
+    @cached_property
+    def remounts(self) -> DataFrame:
+        keys = [*PASS, "mount_point"]
+        planned = self.candidates.filter(F.col("action") == "remount")
+        remount_ok = (
+            self.probes.filter((F.col("probe") == "remount") & (F.col("exit_code") == 0))
+            .select(*keys).distinct().withColumn("_rc", F.lit(True))
+        )
+        good_rechecks = self.outcomes.filter((F.col("probe") == "mount_recheck") & F.col("success")).select(
+            "seq", F.col("mount_point").alias("_target")
+        )
+        relisted = (
+            self.lines.filter(F.col("probe") == "mount_recheck")
+            .join(good_rechecks, "seq")
+            .filter(F.col("mount_point") == F.col("_target"))
+            .groupBy(*keys)
+            .agg(F.max(F.struct("seq", "line_no", "device")).alias("_l"))
+            .select(*keys, F.col("_l.device").alias("_dev"))
+        )
+        worked = F.coalesce(F.col("_rc"), F.lit(False)) & F.col("_dev").isNotNull()
+        return self._keep(
+            planned.join(remount_ok, keys, "left").join(relisted, keys, "left").select(
+                "seq", *PASS, "mount_point", "mount_pos",
+                worked.alias("remounted"),
+                F.when(worked, F.lit("remounted")).otherwise(F.lit("not_mounted")).alias("state"),
+                F.when(worked, F.col("_dev")).otherwise(F.lit("")).alias("device"),
+            )
+        )
 
-def _online(probes: DataFrame) -> DataFrame:
-    return passes(probes).filter("online").select(*PASS)
+    @cached_property
+    def states(self) -> DataFrame:
+        """Final state of each expected mount of each successful listing."""
+        fixed = self.remounts.filter("remounted").select("seq", "mount_point", F.lit(True).alias("_fixed"))
+        return self.resolved.join(fixed, ["seq", "mount_point"], "left").withColumn(
+            "state", F.when(F.col("_fixed"), F.lit("remounted")).otherwise(F.col("state"))
+        ).drop("_fixed")
+
+    # -- software ------------------------------------------------------
+    @cached_property
+    def software(self) -> DataFrame:
+        mount_rules = [rule for rule, kind in RULE_TYPES.items() if kind == "mount_failure"]
+        covered_listing = self.latest_listing.filter(F.col("success") | F.col("_rule").isin(*mount_rules)).select(*PASS)
+        covered = self.online.join(covered_listing, PASS, "left_semi")
+        packages = (
+            expand_software_spec(self.spec)
+            .groupBy(F.col("mount").alias("mount_point"), "software_name")
+            .agg(F.min("pkg_pos").alias("pkg_pos"))
+        )
+        wanted = covered.join(self.expected.select("workstation", "mount_point", "mount_pos"), "workstation").join(packages, "mount_point")
+        results = (
+            self.probes.filter(F.col("probe") == "software")
+            .groupBy(*PASS, "mount_point", "software_name")
+            .agg(F.max(F.struct("seq", "stdout")).alias("_s"))
+            .select(*PASS, "mount_point", "software_name", F.col("_s.stdout").contains("1").alias("_ok"))
+        )
+        return self._keep(
+            wanted.join(results, [*PASS, "mount_point", "software_name"], "left").select(
+                *PASS, "mount_point", "software_name",
+                F.concat(F.col("mount_point"), F.lit("/"), F.col("software_name")).alias("software_path"),
+                F.coalesce(F.col("_ok"), F.lit(False)).alias("is_accessible"),
+                "mount_pos", "pkg_pos",
+            )
+        )
+
+    # -- issues ----------------------------------------------------------
+    @cached_property
+    def issues_ordered(self) -> DataFrame:
+        """Issues of online passes with their order inside the pass: the
+        listing error, then missing mounts in inventory order, then
+        packages in spec order."""
+        errors = (
+            self.listings.filter(~F.col("success"))
+            .join(self.online, PASS, "left_semi")
+            .select(*PASS, "seq", "error_message", *listing_issue_columns(F.col("error_message"), F.col("_rule")))
+            .filter(F.col("severity") != "info")
+            .select(*PASS, *_issue(0, F.col("seq"), F.lit(0), F.col("issue_type"), F.col("severity"),
+                                    F.col("description"), None, None, F.col("error_message")))
+        )
+        missing = (
+            self.resolved.filter(F.col("state") == "not_mounted")
+            .join(self.online, PASS, "left_semi")
+            .select(*PASS, *_issue(1, F.col("mount_pos"), F.col("seq"), F.lit("mount_failure"), F.lit("critical"),
+                                    F.concat(F.lit("Mount point "), F.col("mount_point"), F.lit(" is not mounted")),
+                                    F.col("mount_point"), None, None))
+        )
+        software = self.software.filter(~F.col("is_accessible")).select(
+            *PASS, *_issue(2, F.col("mount_pos"), F.col("pkg_pos"), F.lit("software_missing"), F.lit("warning"),
+                           F.concat(F.lit("Software "), F.col("software_name"), F.lit(" not accessible on "), F.col("mount_point")),
+                           F.col("mount_point"), F.col("software_name"), None)
+        )
+        return self._keep(errors.unionByName(missing).unionByName(software))
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        return self.issues_ordered.select(*PASS, *ISSUE_FIELDS)
+
+    # -- per pass and per cycle ----------------------------------------
+    @cached_property
+    def reports(self) -> DataFrame:
+        states = (
+            self.states.join(self.latest_listing.select(*PASS, "listing_seq"), PASS)
+            .filter(F.col("seq") == F.col("listing_seq"))
+            .groupBy(*PASS)
+            .agg(F.map_from_entries(F.collect_list(F.struct("mount_point", "state"))).alias("mounts"))
+        )
+        software = (
+            self.software.groupBy(*PASS, "software_name")
+            .agg(F.max_by("is_accessible", F.struct("mount_pos", "pkg_pos")).alias("is_accessible"))
+            .groupBy(*PASS)
+            .agg(F.map_from_entries(F.collect_list(F.struct("software_name", "is_accessible"))).alias("software"))
+        )
+        issue = F.struct(*[F.col(c) for c in ISSUE_FIELDS])
+        issues = (
+            self.issues_ordered.groupBy(*PASS)
+            .agg(F.sort_array(F.collect_list(F.struct("_kind", "_pos", "_sub", "description", issue.alias("issue")))).alias("_i"))
+            .select(*PASS, F.transform("_i", lambda x: x["issue"]).alias("issues"))
+        )
+        online = F.col("online")
+        empty_mounts = F.create_map().cast("map<string,string>")
+        empty_software = F.create_map().cast("map<string,boolean>")
+        empty_issues = F.array().cast(ISSUE_ARRAY)
+        return (
+            self.passes.join(self.users, PASS, "left")
+            .join(states, PASS, "left")
+            .join(software, PASS, "left")
+            .join(issues, PASS, "left")
+            .select(
+                *PASS,
+                "online",
+                F.when(online, F.coalesce(F.col("users"), _long(0))).otherwise(_long(0)).alias("users"),
+                F.when(online, F.col("user_list")).alias("user_list"),
+                F.when(online, F.coalesce(F.col("mounts"), empty_mounts)).otherwise(empty_mounts).alias("mounts"),
+                F.when(online, F.coalesce(F.col("software"), empty_software)).otherwise(empty_software).alias("software"),
+                F.when(online, F.coalesce(F.col("issues"), empty_issues)).otherwise(empty_issues).alias("issues"),
+            )
+        )
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        flagged = self.issues.filter(F.col("severity") != "info").select(*PASS).distinct().withColumn("_has", F.lit(True))
+        return (
+            self.passes.join(flagged, PASS, "left")
+            .groupBy("cycle_ts")
+            .agg(
+                F.count(F.lit(1)).alias("total_hosts"),
+                F.count_if("online").alias("online_hosts"),
+                F.count_if(~F.col("online")).alias("offline_hosts"),
+                F.count_if(F.col("online") & F.coalesce(F.col("_has"), F.lit(False))).alias("hosts_with_issues"),
+            )
+        )
+
+    @cached_property
+    def critical(self) -> DataFrame:
+        failures = (
+            self.issues.filter((F.col("type") == "mount_failure") & (F.col("severity") == "critical"))
+            .groupBy(*PASS)
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
+        positions = self.inventory.groupBy(F.col("host").alias("workstation")).agg(F.min("host_pos").alias("host_pos"))
+        return (
+            self.passes.join(failures, PASS, "left")
+            .filter(~F.col("online") | F.col("_n").isNotNull())
+            .join(positions, "workstation", "left")
+            .select(
+                *PASS, "host_pos",
+                (~F.col("online")).alias("offline"),
+                F.when(F.col("online"), F.col("_n")).otherwise(F.lit(0)).cast("long").alias("mount_failures"),
+            )
+        )
+
+
+def _issue(kind: int, pos: Column, sub: Column, type_: Column, severity: Column, description: Column,
+           mount_point: Column | None, software: Column | None, raw_error: Column | None) -> list[Column]:
+    def opt(c):
+        return c if c is not None else _null_string()
+
+    return [
+        F.lit(kind).alias("_kind"), pos.cast("long").alias("_pos"), sub.cast("long").alias("_sub"),
+        type_.alias("type"), severity.alias("severity"), description.alias("description"),
+        opt(mount_point).alias("mount_point"), opt(software).alias("software"), opt(raw_error).alias("raw_error"),
+    ]
+
+
+# -- queries over one evaluation --------------------------------------------
+
+def passes(probes: DataFrame) -> DataFrame:
+    """Every probed pass and whether the host answered its latest ping."""
+    return PassEvaluation(probes, None).passes
 
 
 def reconcile_mounts(probes: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -51,71 +392,20 @@ def reconcile_mounts(probes: DataFrame, inventory: DataFrame) -> DataFrame:
     host: ``mounted`` when the listing shows it (any status), with the
     device of its last line, else ``not_mounted``.  Extra listed mounts are
     ignored; an empty successful listing fails every expected mount."""
-    ok = listing_outcomes(probes).filter("success").select("seq", *PASS)
-    expected = expected_mounts(inventory).select(F.col("host").alias("workstation"), "mount_pos", "mount_point")
-    listed = (
-        parse_mount_listings(probes)
-        .filter(F.col("probe") == "mount_list")
-        .groupBy("seq", "mount_point")
-        .agg(F.max_by("device", "line_no").alias("_device"))
-        .withColumn("_listed", F.lit(True))
-    )
-    return (
-        ok.join(expected, "workstation")
-        .join(listed, ["seq", "mount_point"], "left")
-        .select(
-            "seq", "cycle_ts", "workstation", "mount_pos", "mount_point",
-            F.when(F.col("_listed"), F.lit("mounted")).otherwise(F.lit("not_mounted")).alias("state"),
-            F.when(F.col("_listed"), F.col("_device")).otherwise(F.lit("")).alias("device"),
-            F.lit("nfs").alias("filesystem"),
-        )
-    )
+    return PassEvaluation(probes, inventory).reconciled
 
 
 def resolve_nested_mounts(probes: DataFrame, inventory: DataFrame, nested: DataFrame) -> DataFrame:
     """Reconciled mounts where an expected child whose parent is listed in
     the same listing becomes ``nested_mount`` (device empty), even when the
     child is listed too."""
-    rec = reconcile_mounts(probes, inventory)
-    listed_parents = (
-        parse_mount_listings(probes)
-        .filter(F.col("probe") == "mount_list")
-        .select("seq", F.col("mount_point").alias("parent"))
-        .distinct()
-    )
-    pairs = nested.select(F.col("child").alias("mount_point"), "parent").distinct()
-    hits = (
-        rec.select("seq", "mount_point")
-        .join(pairs, "mount_point")
-        .join(listed_parents, ["seq", "parent"], "left_semi")
-        .select("seq", "mount_point")
-        .distinct()
-        .withColumn("_nested", F.lit(True))
-    )
-    nested_hit = F.coalesce(F.col("_nested"), F.lit(False))
-    return rec.join(hits, ["seq", "mount_point"], "left").select(
-        "seq", "cycle_ts", "workstation", "mount_pos", "mount_point",
-        F.when(nested_hit, F.lit("nested_mount")).otherwise(F.col("state")).alias("state"),
-        F.when(nested_hit, F.lit("")).otherwise(F.col("device")).alias("device"),
-        "filesystem",
-    )
+    return PassEvaluation(probes, inventory, nested).resolved
 
 
 def remount_candidates(probes: DataFrame, inventory: DataFrame, nested: DataFrame, attempt_fix: bool = True) -> DataFrame:
     """Missing mounts as a work list: remount when fixing is on and nobody
     is logged in, otherwise skip with the reason."""
-    missing = resolve_nested_mounts(probes, inventory, nested).filter(F.col("state") == "not_mounted")
-    users = F.coalesce(F.col("users"), F.lit(0).cast("long"))
-    remount = F.lit(bool(attempt_fix)) & (users == 0)
-    return missing.join(pass_users(probes).select(*PASS, "users"), PASS, "left").select(
-        "seq", "cycle_ts", "workstation", "mount_point",
-        users.alias("users"),
-        F.when(remount, F.lit("remount")).otherwise(F.lit("skip")).alias("action"),
-        F.when(remount, F.lit(None).cast("string"))
-        .when(users > 0, F.lit("users active"))
-        .otherwise(F.lit("fixing disabled"))
-        .alias("reason"),
-    )
+    return PassEvaluation(probes, inventory, nested, attempt_fix=attempt_fix).candidates.drop("mount_pos")
 
 
 def remount_outcomes(probes: DataFrame, inventory: DataFrame, nested: DataFrame, attempt_fix: bool = True) -> DataFrame:
@@ -123,246 +413,41 @@ def remount_outcomes(probes: DataFrame, inventory: DataFrame, nested: DataFrame,
     that mount exiting 0 and a successful re-listing that shows it.  Then
     the mount's state is ``remounted`` and its device comes from the
     re-listing."""
-    keys = [*PASS, "mount_point"]
-    planned = remount_candidates(probes, inventory, nested, attempt_fix).filter(F.col("action") == "remount")
-    remounted_ok = (
-        probes.filter((F.col("probe") == "remount") & (F.col("exit_code") == 0))
-        .select(*keys)
-        .distinct()
-        .withColumn("_rc", F.lit(True))
-    )
-    relisted = _relisted(probes)
-    worked = F.coalesce(F.col("_rc"), F.lit(False)) & F.col("_dev").isNotNull()
-    return (
-        planned.join(remounted_ok, keys, "left")
-        .join(relisted, keys, "left")
-        .select(
-            "seq", "cycle_ts", "workstation", "mount_point",
-            worked.alias("remounted"),
-            F.when(worked, F.lit("remounted")).otherwise(F.lit("not_mounted")).alias("state"),
-            F.when(worked, F.col("_dev")).otherwise(F.lit("")).alias("device"),
-        )
-    )
-
-
-def _relisted(probes: DataFrame) -> DataFrame:
-    """Per pass and target mount, the device shown by the latest successful
-    re-listing that contains the target."""
-    checks = recheck_outcomes(probes).filter("success").select(F.col("seq"), F.col("target").alias("mount_point"))
-    lines = parse_mount_listings(probes).filter(F.col("probe") == "mount_recheck").select(
-        "seq", "line_no", "cycle_ts", "workstation", "mount_point", "device"
-    )
-    return (
-        lines.join(checks, ["seq", "mount_point"], "left_semi")
-        .groupBy(*PASS, "mount_point")
-        .agg(F.max(F.struct("seq", "line_no", "device")).alias("_l"))
-        .select(*PASS, "mount_point", F.col("_l.device").alias("_dev"))
-    )
-
-
-def _latest_listing(probes: DataFrame) -> DataFrame:
-    """Per pass, the latest listing's outcome and error class."""
-    return (
-        listing_outcomes(probes)
-        .groupBy(*PASS)
-        .agg(F.max(F.struct("seq", "success", "error_message")).alias("_l"))
-        .select(
-            *PASS,
-            F.col("_l.seq").alias("listing_seq"),
-            F.col("_l.success").alias("success"),
-            F.col("_l.error_message").alias("error_message"),
-        )
-        .withColumn("_rule", F.when(~F.col("success"), listing_rule(F.col("error_message"))))
-    )
+    return PassEvaluation(probes, inventory, nested, attempt_fix=attempt_fix).remounts.drop("mount_pos")
 
 
 def software_checks(probes: DataFrame, inventory: DataFrame, spec: DataFrame) -> DataFrame:
     """One result per required package of each expected mount, for online
     passes whose listing succeeded or failed with a mount failure.  A
     package is accessible when its latest probe printed ``1``."""
-    mount_rules = [rule for rule, kind in RULE_TYPES.items() if kind == "mount_failure"]
-    listing = _latest_listing(probes).filter(F.col("success") | F.col("_rule").isin(*mount_rules))
-    covered = _online(probes).join(listing.select(*PASS), PASS, "left_semi")
-    mounts = expected_mounts(inventory).select(F.col("host").alias("workstation"), "mount_point", "mount_pos")
-    packages = (
-        expand_software_spec(spec)
-        .groupBy(F.col("mount").alias("mount_point"), "software_name")
-        .agg(F.min("pkg_pos").alias("pkg_pos"))
-    )
-    wanted = covered.join(mounts, "workstation").join(packages, "mount_point")
-    results = (
-        probes.filter(F.col("probe") == "software")
-        .groupBy(*PASS, "mount_point", "software_name")
-        .agg(F.max(F.struct("seq", "stdout")).alias("_s"))
-        .select(*PASS, "mount_point", "software_name", F.col("_s.stdout").contains("1").alias("_ok"))
-    )
-    return wanted.join(results, [*PASS, "mount_point", "software_name"], "left").select(
-        *PASS, "mount_point", "software_name",
-        F.concat(F.col("mount_point"), F.lit("/"), F.col("software_name")).alias("software_path"),
-        F.coalesce(F.col("_ok"), F.lit(False)).alias("is_accessible"),
-        "mount_pos", "pkg_pos",
-    )
-
-
-def _issue(kind: int, pos: Column, sub: Column, type_: Column, severity: Column, description: Column,
-           mount_point: Column, software: Column, raw_error: Column) -> list[Column]:
-    null = F.lit(None).cast("string")
-    return [
-        F.lit(kind).alias("_kind"), pos.cast("long").alias("_pos"), sub.cast("long").alias("_sub"),
-        type_.alias("type"), severity.alias("severity"), description.alias("description"),
-        (mount_point if mount_point is not None else null).alias("mount_point"),
-        (software if software is not None else null).alias("software"),
-        (raw_error if raw_error is not None else null).alias("raw_error"),
-    ]
-
-
-def _issues_with_order(probes: DataFrame, inventory: DataFrame, nested: DataFrame, spec: DataFrame) -> DataFrame:
-    online = _online(probes)
-    errors = (
-        listing_outcomes(probes)
-        .filter(~F.col("success"))
-        .join(online, PASS, "left_semi")
-        .withColumn("_rule", listing_rule(F.col("error_message")))
-        .select(*PASS, "seq", "error_message", *listing_issue_columns(F.col("error_message"), F.col("_rule")))
-        .filter(F.col("severity") != "info")
-        .select(*PASS, *_issue(0, F.col("seq"), F.lit(0), F.col("issue_type"), F.col("severity"),
-                                F.col("description"), None, None, F.col("error_message")))
-    )
-    missing = (
-        resolve_nested_mounts(probes, inventory, nested)
-        .filter(F.col("state") == "not_mounted")
-        .join(online, PASS, "left_semi")
-        .select(*PASS, *_issue(1, F.col("mount_pos"), F.col("seq"), F.lit("mount_failure"), F.lit("critical"),
-                                F.concat(F.lit("Mount point "), F.col("mount_point"), F.lit(" is not mounted")),
-                                F.col("mount_point"), None, None))
-    )
-    software = (
-        software_checks(probes, inventory, spec)
-        .filter(~F.col("is_accessible"))
-        .select(*PASS, *_issue(2, F.col("mount_pos"), F.col("pkg_pos"), F.lit("software_missing"), F.lit("warning"),
-                                F.concat(F.lit("Software "), F.col("software_name"), F.lit(" not accessible on "), F.col("mount_point")),
-                                F.col("mount_point"), F.col("software_name"), None))
-    )
-    return errors.unionByName(missing).unionByName(software)
+    return PassEvaluation(probes, inventory, spec=spec).software
 
 
 def cycle_issues(probes: DataFrame, inventory: DataFrame, nested: DataFrame, spec: DataFrame) -> DataFrame:
     """Every issue of every online pass: non-info listing errors, one
     critical failure per missing mount (even if later remounted) and one
     warning per inaccessible package."""
-    return _issues_with_order(probes, inventory, nested, spec).select(*PASS, *ISSUE_FIELDS)
-
+    return PassEvaluation(probes, inventory, nested, spec).issues
 
-def mount_states(probes: DataFrame, inventory: DataFrame, nested: DataFrame, attempt_fix: bool = True) -> DataFrame:
-    """Final state of each expected mount of each reconciled listing, after
-    nested resolution and remounts."""
-    keys = ["seq", "mount_point"]
-    resolved = resolve_nested_mounts(probes, inventory, nested)
-    fixed = remount_outcomes(probes, inventory, nested, attempt_fix).filter("remounted").select(
-        *keys, F.lit(True).alias("_fixed")
-    )
-    return resolved.join(fixed, keys, "left").withColumn(
-        "state", F.when(F.col("_fixed"), F.lit("remounted")).otherwise(F.col("state"))
-    ).drop("_fixed")
 
-
-def cycle_reports(
-    probes: DataFrame, inventory: DataFrame, nested: DataFrame, spec: DataFrame, attempt_fix: bool = True
-) -> DataFrame:
+def cycle_reports(probes: DataFrame, inventory: DataFrame, nested: DataFrame, spec: DataFrame, attempt_fix: bool = True) -> DataFrame:
     """One nested report per pass: online flag, users, mount states,
     package accessibility and the ordered issue list.  Offline passes have
     no users, empty maps and no issues."""
-    all_passes = passes(probes)
-    listing = _latest_listing(probes).select(*PASS, "listing_seq")
-    states = (
-        mount_states(probes, inventory, nested, attempt_fix)
-        .join(listing, PASS)
-        .filter(F.col("seq") == F.col("listing_seq"))
-        .groupBy(*PASS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("mount_point", "state"))).alias("mounts"))
-    )
-    software = (
-        software_checks(probes, inventory, spec)
-        .groupBy(*PASS, "software_name")
-        .agg(F.max_by("is_accessible", F.struct("mount_pos", "pkg_pos")).alias("is_accessible"))
-        .groupBy(*PASS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("software_name", "is_accessible"))).alias("software"))
-    )
-    issue_struct = F.struct(*[F.col(c) for c in ISSUE_FIELDS])
-    issues = (
-        _issues_with_order(probes, inventory, nested, spec)
-        .groupBy(*PASS)
-        .agg(F.sort_array(F.collect_list(F.struct("_kind", "_pos", "_sub", "description", issue_struct.alias("issue")))).alias("_i"))
-        .select(*PASS, F.transform("_i", lambda x: x["issue"]).alias("issues"))
-    )
-    users = pass_users(probes)
-    online = F.col("online")
-    empty_mounts = F.create_map().cast("map<string,string>")
-    empty_software = F.create_map().cast("map<string,boolean>")
-    empty_issues = F.array().cast(
-        "array<struct<type:string,severity:string,description:string,mount_point:string,software:string,raw_error:string>>"
-    )
-    return (
-        all_passes.join(users, PASS, "left")
-        .join(states, PASS, "left")
-        .join(software, PASS, "left")
-        .join(issues, PASS, "left")
-        .select(
-            *PASS,
-            "online",
-            F.when(online, F.coalesce(F.col("users"), F.lit(0).cast("long"))).otherwise(F.lit(0).cast("long")).alias("users"),
-            F.when(online, F.col("user_list")).alias("user_list"),
-            F.when(online, F.coalesce(F.col("mounts"), empty_mounts)).otherwise(empty_mounts).alias("mounts"),
-            F.when(online, F.coalesce(F.col("software"), empty_software)).otherwise(empty_software).alias("software"),
-            F.when(online, F.coalesce(F.col("issues"), empty_issues)).otherwise(empty_issues).alias("issues"),
-        )
-    )
-
-
-def _issue_passes(probes, inventory, nested, spec) -> DataFrame:
-    return cycle_issues(probes, inventory, nested, spec).filter(F.col("severity") != "info").select(*PASS).distinct()
+    return PassEvaluation(probes, inventory, nested, spec, attempt_fix).reports
 
 
 def cycle_summary(probes: DataFrame, inventory: DataFrame, nested: DataFrame, spec: DataFrame) -> DataFrame:
     """Per cycle: passes, online and offline hosts, and online hosts with a
     real (non-info) issue.  Offline hosts are never counted as having
     issues, so an all-offline cycle reports 0 there."""
-    flagged = _issue_passes(probes, inventory, nested, spec).withColumn("_has", F.lit(True))
-    return (
-        passes(probes)
-        .join(flagged, PASS, "left")
-        .groupBy("cycle_ts")
-        .agg(
-            F.count(F.lit(1)).alias("total_hosts"),
-            F.count_if("online").alias("online_hosts"),
-            F.count_if(~F.col("online")).alias("offline_hosts"),
-            F.count_if(F.col("online") & F.coalesce(F.col("_has"), F.lit(False))).alias("hosts_with_issues"),
-        )
-    )
+    return PassEvaluation(probes, inventory, nested, spec).summary
 
 
 def critical_hosts(probes: DataFrame, inventory: DataFrame, nested: DataFrame, spec: DataFrame) -> DataFrame:
     """Passes that must alert: offline, or with a critical mount failure.
     Warnings and info never alert."""
-    failures = (
-        cycle_issues(probes, inventory, nested, spec)
-        .filter((F.col("type") == "mount_failure") & (F.col("severity") == "critical"))
-        .groupBy(*PASS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    positions = inventory.groupBy(F.col("host").alias("workstation")).agg(F.min("host_pos").alias("host_pos"))
-    return (
-        passes(probes)
-        .join(failures, PASS, "left")
-        .filter(~F.col("online") | F.col("_n").isNotNull())
-        .join(positions, "workstation", "left")
-        .select(
-            *PASS,
-            "host_pos",
-            (~F.col("online")).alias("offline"),
-            F.when(F.col("online"), F.col("_n")).otherwise(F.lit(0)).cast("long").alias("mount_failures"),
-        )
-    )
+    return PassEvaluation(probes, inventory, nested, spec).critical
 
 
 def mute_alerts(critical: DataFrame, muted: DataFrame) -> DataFrame:
@@ -390,42 +475,10 @@ def alert_subjects(unmuted: DataFrame, prefix: str = "Alert: ") -> DataFrame:
     )
 
 
-def cycle_report_text(reports: DataFrame, max_hosts: int | None = None) -> DataFrame:
-    """One plain-text alert body per cycle from the pass reports: the
-    counts, then each host with problems by name (offline, or its mount
-    failures, connectivity issues and other issues in that order), or an
-    all-healthy line.  ``max_hosts`` optionally shortens very long bodies;
-    the per-host lines stay available from ``cycle_report_lines``."""
-    lines = cycle_report_lines(reports)
-    per_cycle = lines.groupBy("cycle_ts").agg(
-        F.sort_array(F.collect_list(F.struct("host_rank", "workstation", "line_no", "text"))).alias("_l"),
-        F.count_distinct("workstation").alias("_hosts"),
-    )
-    counts = reports.groupBy("cycle_ts").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if("online").alias("online_n"),
-        F.count_if(F.col("online") & F.exists("issues", lambda i: i["severity"] != "info")).alias("issues_n"),
-    )
-    body_lines = F.transform("_l", lambda x: x["text"])
-    if max_hosts is not None:
-        body_lines = F.transform(F.filter("_l", lambda x: x["host_rank"] < int(max_hosts)), lambda x: x["text"])
-    header = F.format_string(
-        "Fleet mount report for %s\nHosts checked: %d, online: %d, offline: %d, with issues: %d",
-        F.date_format("cycle_ts", "yyyy-MM-dd HH:mm:ss"), F.col("total"), F.col("online_n"),
-        F.col("total") - F.col("online_n"), F.col("issues_n"),
-    )
-    healthy = F.format_string("All %d hosts healthy: every expected mount and package verified.", F.col("total"))
-    return counts.join(per_cycle, "cycle_ts", "left").select(
-        "cycle_ts",
-        F.when(F.col("_l").isNull() | (F.size("_l") == 0), F.concat_ws("\n\n", header, healthy))
-        .otherwise(F.concat_ws("\n\n", header, F.array_join(body_lines, "\n")))
-        .alias("body"),
-    )
-
-
 def cycle_report_lines(reports: DataFrame) -> DataFrame:
     """The per-host lines of the alert bodies, one row per line, with the
-    sort keys that place them (hosts by name, then sections)."""
+    keys that place them: hosts by name, then offline, mount failures,
+    connectivity issues and other issues."""
     offline = reports.filter(~F.col("online")).select(
         "cycle_ts", "workstation", F.lit(0).alias("line_no"), F.concat(F.col("workstation"), F.lit(": OFFLINE")).alias("text")
     )
@@ -437,23 +490,48 @@ def cycle_report_lines(reports: DataFrame) -> DataFrame:
         .when(F.col("i.type") == "connectivity", F.lit(2))
         .otherwise(F.lit(3))
     )
+    # Section titles of the report body.
     titles = {1: "  Mount failures:", 2: "  Connectivity issues:", 3: "  Other issues:"}
+    title = F.element_at(F.create_map(*[x for k, v in titles.items() for x in (F.lit(k), F.lit(v))]), F.col("_s"))
     issue_lines = exploded.select(
         "cycle_ts", "workstation", (section * 10000 + F.col("pos") + 1).alias("line_no"),
         F.concat(F.lit("    - "), F.col("i.description")).alias("text"),
     )
     heads = exploded.select("cycle_ts", "workstation", section.alias("_s")).distinct().select(
-        "cycle_ts", "workstation", (F.col("_s") * 10000).alias("line_no"),
-        F.element_at(F.create_map(*[x for k, v in titles.items() for x in (F.lit(k), F.lit(v))]), F.col("_s")).alias("text"),
+        "cycle_ts", "workstation", (F.col("_s") * 10000).alias("line_no"), title.alias("text")
     )
     host_heads = exploded.select("cycle_ts", "workstation").distinct().select(
         "cycle_ts", "workstation", F.lit(0).alias("line_no"), F.concat(F.col("workstation"), F.lit(":")).alias("text")
     )
-    lines = offline.unionByName(host_heads).unionByName(heads).unionByName(issue_lines)
-    ranked = lines.select("cycle_ts", "workstation").distinct().withColumn(
-        "host_rank",
-        F.dense_rank().over(
-            Window.partitionBy("cycle_ts").orderBy("workstation")
-        ) - 1,
+    return offline.unionByName(host_heads).unionByName(heads).unionByName(issue_lines)
+
+
+def cycle_report_text(reports: DataFrame, max_hosts: int | None = None) -> DataFrame:
+    """One plain-text alert body per cycle from the pass reports: the
+    counts, then each host with problems by name (offline, or its mount
+    failures, connectivity issues and other issues in that order), or an
+    all-healthy line.  ``max_hosts`` optionally shortens very long bodies
+    (the full lines stay available from ``cycle_report_lines``)."""
+    lines = cycle_report_lines(reports)
+    if max_hosts is not None:
+        rank = F.dense_rank().over(Window.partitionBy("cycle_ts").orderBy("workstation"))
+        lines = lines.withColumn("_rank", rank).filter(F.col("_rank") <= int(max_hosts)).drop("_rank")
+    per_cycle = lines.groupBy("cycle_ts").agg(
+        F.sort_array(F.collect_list(F.struct("workstation", "line_no", "text"))).alias("_l")
+    )
+    counts = reports.groupBy("cycle_ts").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if("online").alias("online_n"),
+        F.count_if(F.col("online") & F.exists("issues", lambda i: i["severity"] != "info")).alias("issues_n"),
+    )
+    header = F.format_string(
+        "Fleet mount report for %s\nHosts checked: %d, online: %d, offline: %d, with issues: %d",
+        F.date_format("cycle_ts", "yyyy-MM-dd HH:mm:ss"), F.col("total"), F.col("online_n"),
+        F.col("total") - F.col("online_n"), F.col("issues_n"),
+    )
+    healthy = F.format_string("All %d hosts healthy: every expected mount and package verified.", F.col("total"))
+    body = F.array_join(F.transform("_l", lambda x: x["text"]), "\n")
+    return counts.join(per_cycle, "cycle_ts", "left").select(
+        "cycle_ts",
+        F.when(F.col("_l").isNull(), F.concat_ws("\n\n", header, healthy)).otherwise(F.concat_ws("\n\n", header, body)).alias("body"),
     )
-    return lines.join(ranked, ["cycle_ts", "workstation"]).select("cycle_ts", "host_rank", "workstation", "line_no", "text")

@@ -43,6 +43,10 @@ DATE_PARTITIONED = {
     "off_hours_issues": "detected_at",
 }
 
+# Tables stored as one folder per value of this column, so a filter on it
+# reads only the matching folders.
+KIND_PARTITIONED = {"probes": "probe"}
+
 _DATE_IN_PATH = re.compile(r"/date=(\d{4}-\d{2}-\d{2})$")
 
 
@@ -118,6 +122,10 @@ class Store:
         schema = self.schema(name)
         folder = self._new_folder(name)
         rows = df.select(*schema.fieldNames())
+        kind_col = KIND_PARTITIONED.get(name)
+        if kind_col is not None:
+            rows.write.mode("errorifexists").partitionBy(kind_col).parquet(folder)
+            return [folder]
         time_col = DATE_PARTITIONED.get(name)
         if time_col is None:
             rows.write.mode("errorifexists").parquet(folder)
