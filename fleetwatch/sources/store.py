@@ -83,13 +83,24 @@ class Store:
             return None
         return int(row.version), list(row.parts)
 
+    def _versions(self) -> dict[str, int]:
+        cat = self._catalog()
+        if cat is None:
+            return {}
+        return {r.table_name: int(r.v) for r in cat.groupBy("table_name").agg(F.max("version").alias("v")).collect()}
+
+    def commit(self, changes: dict[str, tuple[list[str], str]]) -> None:
+        """Record new versions of several tables at once: one catalog file
+        holds them all, so readers see every change of a step or none."""
+        if not changes:
+            return
+        versions = self._versions()
+        rows = [(name, versions.get(name, 0) + 1, parts, note) for name, (parts, note) in changes.items()]
+        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_catalog")
+
     def _record(self, name: str, parts: list[str], note: str) -> int:
-        cur = self.current(name)
-        version = 1 if cur is None else cur[0] + 1
-        self.spark.createDataFrame([(name, version, parts, note)], CATALOG_SCHEMA).write.mode("append").parquet(
-            f"{self.root}/_catalog"
-        )
-        return version
+        self.commit({name: (parts, note)})
+        return self.current(name)[0]
 
     # -- reading -------------------------------------------------------
     def schema(self, name: str) -> StructType:
@@ -139,16 +150,29 @@ class Store:
         """Make existing files (read-only to the store) the current version."""
         return self._record(name, [path], note)
 
+    def stage_append(self, name: str, df: DataFrame, key: list[str] | None = None,
+                     parts: list[str] | None = None) -> tuple[list[str], list[str]]:
+        """Write rows for an append without recording it: returns (all parts
+        of the would-be version, the new parts).  With ``key``, rows whose key
+        is already in ``parts`` (default: the current version) are skipped."""
+        if parts is None:
+            cur = self.current(name)
+            parts = [] if cur is None else cur[1]
+        if key:
+            df = df.join(self.read_parts(name, parts).select(*key), key, "left_anti")
+        new_parts = self._write(name, df)
+        return parts + new_parts, new_parts
+
+    def stage_replace(self, name: str, df: DataFrame) -> list[str]:
+        """Write rows for a new version without recording it."""
+        return self._write(name, df)
+
     def append(self, name: str, df: DataFrame, key: list[str] | None = None, note: str = "append") -> DataFrame:
         """Append rows without touching existing ones.  With ``key``, rows
         whose key is already stored are skipped, so replaying a batch adds
         nothing twice.  Returns the appended rows as read back."""
-        cur = self.current(name)
-        parts = [] if cur is None else cur[1]
-        if key:
-            df = df.join(self.read_parts(name, parts).select(*key), key, "left_anti")
-        new_parts = self._write(name, df)
-        self._record(name, parts + new_parts, note)
+        parts, new_parts = self.stage_append(name, df, key)
+        self.commit({name: (parts, note)})
         return self.read_parts(name, new_parts)
 
     def replace(self, name: str, df: DataFrame, note: str = "replace") -> int:

@@ -1,0 +1,128 @@
+"""Ordered folds over an unordered stream.
+
+Episodes depend on row order, but rows arrive out of order.  Each
+micro-batch is added to a pending table; once the stream's event time has
+moved ``delay`` past a row, no earlier row can still arrive, so pending
+rows up to that point are folded into the state table with the same batch
+fold, in ``(timestamp, id)`` order, and the rest keep waiting.  When the
+input has ended ``flush`` folds whatever is left.
+
+Each micro-batch ends in one store commit that records the new pending
+rows, the new state, the changed rows and the batch id together.  A batch
+replayed after a failure either finds its id recorded and does nothing,
+or finds nothing recorded and starts over, so no row is folded twice.
+Spark's checkpoint folder keeps the source offsets.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+
+from fleetwatch.functions.columns import ts_lit
+
+PROGRESS = StructType(
+    [
+        StructField("stream", StringType()),
+        StructField("batch_id", LongType()),
+        StructField("event_time", TimestampNTZType()),
+    ]
+)
+
+# Folds every remaining row once the input has ended.
+END_OF_TIME = dt.datetime(9999, 12, 31)
+FLUSH_BATCH = -1
+
+
+class BufferedFold:
+    """Keep ``state_table`` equal to ``fold`` over every row seen so far
+    whose event time is at least ``delay`` behind the latest one seen.
+
+    ``fold(state, rows, as_of)`` returns the new state from the current
+    state and the rows ready to fold.  ``changes_table``, when given,
+    receives the state rows that changed in each step.
+    """
+
+    def __init__(self, store, name: str, state_table: str, pending_table: str,
+                 fold: Callable[[DataFrame, DataFrame, dt.datetime], DataFrame],
+                 delay: dt.timedelta, time_col: str = "timestamp", key: str = "id",
+                 changes_table: str | None = None):
+        self.store = store
+        self.name = name
+        self.state_table = state_table
+        self.pending_table = pending_table
+        self.fold = fold
+        self.delay = delay
+        self.time_col = time_col
+        self.key = key
+        self.changes_table = changes_table
+        store.schemas.setdefault("stream_progress", PROGRESS)
+
+    def _progress(self) -> DataFrame:
+        return self.store.read("stream_progress").filter(F.col("stream") == self.name)
+
+    def seen(self, batch_id: int) -> bool:
+        return self._progress().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def event_time(self) -> dt.datetime | None:
+        return self._progress().agg(F.max("event_time")).first()[0]
+
+    def _step(self, batch: DataFrame | None, batch_id: int, event_time: dt.datetime | None, until: dt.datetime | None) -> None:
+        store = self.store
+        changes = {}
+        cur = store.current(self.pending_table)
+        pending_parts = [] if cur is None else cur[1]
+        if batch is not None:
+            pending_parts, _ = store.stage_append(self.pending_table, batch, key=[self.key], parts=pending_parts)
+            changes[self.pending_table] = (pending_parts, f"{self.name} batch {batch_id}")
+        if until is not None:
+            pending = store.read_parts(self.pending_table, pending_parts)
+            ready = pending.filter(F.col(self.time_col) <= ts_lit(until))
+            if ready.limit(1).count() > 0:
+                old = store.read(self.state_table)
+                state_parts = store.stage_replace(self.state_table, self.fold(old, ready, until))
+                changes[self.state_table] = (state_parts, f"{self.name} fold to {until.isoformat()}")
+                if self.changes_table:
+                    changed = store.read_parts(self.state_table, state_parts).exceptAll(old)
+                    cur_changes = store.current(self.changes_table)
+                    all_changes, _ = store.stage_append(
+                        self.changes_table, changed, parts=[] if cur_changes is None else cur_changes[1]
+                    )
+                    changes[self.changes_table] = (all_changes, f"{self.name} changes")
+                rest = store.stage_replace(self.pending_table, pending.filter(F.col(self.time_col) > ts_lit(until)))
+                changes[self.pending_table] = (rest, f"{self.name} pending")
+        progress = store.current("stream_progress")
+        marker = store.spark.createDataFrame([(self.name, int(batch_id), event_time)], PROGRESS)
+        progress_parts, _ = store.stage_append("stream_progress", marker, parts=[] if progress is None else progress[1])
+        changes["stream_progress"] = (progress_parts, f"{self.name} batch {batch_id} done")
+        store.commit(changes)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` body."""
+        if self.seen(batch_id):
+            return
+        latest = batch.agg(F.max(self.time_col)).first()[0]
+        before = self.event_time()
+        known = [t for t in (latest, before) if t is not None]
+        event_time = max(known) if known else None
+        self._step(batch, batch_id, event_time, None if event_time is None else event_time - self.delay)
+
+    def flush(self) -> DataFrame:
+        """Fold everything still pending (the input has ended) and return
+        the state."""
+        self._step(None, FLUSH_BATCH, self.event_time(), END_OF_TIME)
+        return self.store.read(self.state_table)
+
+    def run(self, stream: DataFrame, checkpoint: str, once: bool = True, interval: str = "1 minute"):
+        """Start the stream.  With ``once`` it processes what is available,
+        stops, flushes and returns the state; otherwise it runs on a
+        processing-time trigger and returns the running query."""
+        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        if once:
+            writer.trigger(availableNow=True).start().awaitTermination()
+            return self.flush()
+        return writer.trigger(processingTime=interval).start()
