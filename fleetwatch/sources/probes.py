@@ -16,6 +16,20 @@ def _drop_final_newline(text) -> F.Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"\n\z", "")
 
 
+def drop_redeliveries(raw: DataFrame) -> DataFrame:
+    """One row per capture.  A re-delivery repeats every column of the
+    capture (only its load time may differ, and the earliest is kept), so
+    the rows are grouped on all other columns.  Grouping on every column,
+    rather than on ``seq`` alone, keeps the aggregation hash-based (no
+    per-column "first" over long text, which would force a sort) and lets
+    filters on any column, such as the probe kind, reach the Parquet scan
+    below the de-duplication."""
+    keys = [c for c in raw.columns if c != "received_at"]
+    if "received_at" not in raw.columns:
+        return raw.distinct()
+    return raw.groupBy(*keys).agg(F.min("received_at").alias("received_at")).select(*raw.columns)
+
+
 def ingest_probes(raw: DataFrame, accepted_codes=(0,)) -> DataFrame:
     """Normalise raw captures: one row per ``seq`` (re-deliveries are exact
     copies), a timed-out command becomes exit code 255 with empty output,
@@ -24,7 +38,7 @@ def ingest_probes(raw: DataFrame, accepted_codes=(0,)) -> DataFrame:
     timed = F.col("timed_out") == F.lit(True)
     exit_code = F.when(timed, F.lit(255)).otherwise(F.col("exit_code")).cast("int")
     return (
-        raw.dropDuplicates(["seq"])
+        drop_redeliveries(raw)
         .select(
             "seq", "cycle_ts", "timestamp", "received_at", "workstation", "probe", "mount_point",
             "software_name",

@@ -60,6 +60,9 @@ class Store:
         self.schemas.update(STORED)
         if schemas:
             self.schemas.update(schemas)
+        # Current (version, parts) of every table, read from the catalog once
+        # and kept up to date by this writer's commits.
+        self._known: dict[str, tuple[int, list[str]]] | None = None
 
     # -- catalog -------------------------------------------------------
     def _catalog(self) -> DataFrame | None:
@@ -68,26 +71,23 @@ class Store:
         except AnalysisException:
             return None
 
+    def _load(self) -> dict[str, tuple[int, list[str]]]:
+        if self._known is None:
+            cat = self._catalog()
+            self._known = {}
+            if cat is not None:
+                latest = cat.groupBy("table_name").agg(F.max(F.struct("version", "parts")).alias("v"))
+                for row in latest.select("table_name", "v.version", "v.parts").collect():
+                    self._known[row.table_name] = (int(row.version), list(row.parts))
+        return self._known
+
     def current(self, name: str) -> tuple[int, list[str]] | None:
         """(version, parts) of the current version of ``name``, if any."""
-        cat = self._catalog()
-        if cat is None:
-            return None
-        row = (
-            cat.filter(F.col("table_name") == name)
-            .agg(F.max(F.struct("version", "parts")).alias("v"))
-            .select("v.version", "v.parts")
-            .first()
-        )
-        if row is None or row.version is None:
-            return None
-        return int(row.version), list(row.parts)
+        found = self._load().get(name)
+        return None if found is None else (found[0], list(found[1]))
 
     def _versions(self) -> dict[str, int]:
-        cat = self._catalog()
-        if cat is None:
-            return {}
-        return {r.table_name: int(r.v) for r in cat.groupBy("table_name").agg(F.max("version").alias("v")).collect()}
+        return {name: version for name, (version, _) in self._load().items()}
 
     def commit(self, changes: dict[str, tuple[list[str], str]]) -> None:
         """Record new versions of several tables at once: one catalog file
@@ -95,8 +95,11 @@ class Store:
         if not changes:
             return
         versions = self._versions()
-        rows = [(name, versions.get(name, 0) + 1, parts, note) for name, (parts, note) in changes.items()]
+        rows = [(name, versions.get(name, 0) + 1, list(parts), note) for name, (parts, note) in changes.items()]
         self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_catalog")
+        known = self._load()
+        for name, version, parts, _ in rows:
+            known[name] = (version, parts)
 
     def _record(self, name: str, parts: list[str], note: str) -> int:
         self.commit({name: (parts, note)})
@@ -143,8 +146,26 @@ class Store:
             return [folder]
         dated = rows.withColumn("date", F.to_date(F.col(time_col)))
         dated.write.mode("errorifexists").partitionBy("date").parquet(folder)
-        dates = [r.date for r in dated.select("date").distinct().collect()]
-        return [f"{folder}/date={d.isoformat()}" if d is not None else f"{folder}/date=__HIVE_DEFAULT_PARTITION__" for d in sorted(dates, key=lambda d: (d is None, d))]
+        return self._date_folders(folder)
+
+    def _date_folders(self, folder: str) -> list[str]:
+        """The ``date=`` folders a partitioned write created, from a listing
+        of ``folder`` (no second pass over the rows)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+        return [f"{folder}/{n}" for n in names if n.startswith("date=")]
+
+    def _parts_for_keys(self, name: str, df: DataFrame, parts: list[str]) -> list[str]:
+        """Parts that can hold a key of ``df``.  A stored key always carries
+        the same time, so in a date-partitioned table only the days of the
+        new rows (and undated parts) need to be searched."""
+        time_col = DATE_PARTITIONED.get(name)
+        if time_col is None or not any(part_date(p) for p in parts):
+            return parts
+        days = {r[0] for r in df.select(F.to_date(F.col(time_col))).distinct().collect()}
+        return [p for p in parts if part_date(p) is None or part_date(p) in days]
 
     def adopt(self, name: str, path: str, note: str = "adopted") -> int:
         """Make existing files (read-only to the store) the current version."""
@@ -159,7 +180,8 @@ class Store:
             cur = self.current(name)
             parts = [] if cur is None else cur[1]
         if key:
-            df = df.join(self.read_parts(name, parts).select(*key), key, "left_anti")
+            near = self._parts_for_keys(name, df, parts)
+            df = df.join(self.read_parts(name, near).select(*key), key, "left_anti")
         new_parts = self._write(name, df)
         return parts + new_parts, new_parts
 
