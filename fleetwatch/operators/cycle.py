@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.text import RULE_TYPES, listing_issue_columns, listing_rule
 from fleetwatch.operators.probes import listing_success, parse_mount_listings, pass_users
+from fleetwatch.session import checkpoint_root
 from fleetwatch.sources.config import expand_software_spec, expected_mounts
 
 PASS = ["cycle_ts", "workstation"]
@@ -37,6 +38,13 @@ ISSUE_FIELDS = ("type", "severity", "description", "mount_point", "software", "r
 ISSUE_ARRAY = "array<struct<type:string,severity:string,description:string,mount_point:string,software:string,raw_error:string>>"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the session's shared
+    checkpoint folder, for a table that several outputs read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _long(value) -> Column:
     return F.lit(value).cast("long")
 
@@ -73,7 +81,7 @@ class PassEvaluation:
         self.materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        return materialized(df) if self.materialize else df
 
     # -- facts of each pass -------------------------------------------
     @cached_property
@@ -512,6 +520,7 @@ def cycle_report_text(reports: DataFrame, max_hosts: int | None = None) -> DataF
     failures, connectivity issues and other issues in that order), or an
     all-healthy line.  ``max_hosts`` optionally shortens very long bodies
     (the full lines stay available from ``cycle_report_lines``)."""
+    reports = materialized(reports)
     lines = cycle_report_lines(reports)
     if max_hosts is not None:
         rank = F.dense_rank().over(Window.partitionBy("cycle_ts").orderBy("workstation"))
