@@ -29,3 +29,23 @@ def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the declared columns of ``name``."""
     return spark.createDataFrame([], TABLES[name])
+
+
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size in bytes, modification time in epoch milliseconds) of
+    every data file under ``path``, from a recursive file-system listing;
+    hidden and marker files (``.``/``_`` prefixes) are skipped.  Only file
+    metadata is read, never rows."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if not (name.startswith(".") or name.startswith("_")):
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return found

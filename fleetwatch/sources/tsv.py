@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, StructType, TimestampNTZType
 
 from fleetwatch.functions.columns import parse_time
 from fleetwatch.schemas import MONITOR_CONFIG, STORED
+from fleetwatch.sources.tables import data_files
 
 NULL_TOKEN = "\\N"
 
@@ -76,13 +77,8 @@ def write_tsv(df: DataFrame, folder: str) -> None:
 def write_file_list(spark: SparkSession, folder: str, names) -> DataFrame:
     """List every data file written under ``folder/<name>`` into
     ``folder/_files`` (one path per line) and return the list."""
-    listed = None
-    for name in names:
-        files = spark.read.text(f"{folder}/{name}").select(
-            F.lit(name).alias("item"), F.col("_metadata.file_path").alias("file")
-        ).distinct()
-        listed = files if listed is None else listed.unionByName(files)
-    listed = listed.distinct().orderBy("item", "file")
+    entries = sorted({(name, f[0]) for name in names for f in data_files(spark, f"{folder}/{name}")})
+    listed = spark.createDataFrame(entries, "item string, file string").orderBy("item", "file")
     listed.select(F.concat_ws("\t", "item", "file").alias("value")).coalesce(1).write.mode("errorifexists").text(f"{folder}/_files")
     return listed
 
