@@ -9,7 +9,8 @@ pass's issues, report, summary and alert rows derived.
 ``PassEvaluation`` builds each of these intermediate tables once and every
 query reads them from there, so one query plan scans each probe kind once
 and a run that writes several outputs can materialise the intermediates
-(``materialize=True``) instead of recomputing them per output.
+(``materialize=True``, cached until ``release``) instead of recomputing
+them per output.
 
 All joins are equi-joins on the pass, the listing's ``seq`` or the host.
 The inventory and package lists are dimensions: adaptive execution
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,9 +59,9 @@ class PassEvaluation:
     """Intermediate tables of the evaluation of every pass in ``probes``
     (normalised captures), each built once.
 
-    With ``materialize`` the tables that feed several outputs are
-    checkpointed to the session's checkpoint folder, which cuts their
-    lineage and survives the loss of executors.
+    With ``materialize`` the tables that feed several outputs are cached
+    (memory, spilling to disk) until ``release``; a lost executor's blocks
+    are recomputed from their short, non-iterative lineage.
     """
 
     def __init__(
@@ -79,9 +81,20 @@ class PassEvaluation:
         self.attempt_fix = attempt_fix
         self.tracking = tracking
         self.materialize = materialize
+        self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return materialized(df) if self.materialize else df
+        if not self.materialize:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the cached intermediates once the outputs are written."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # -- facts of each pass -------------------------------------------
     @cached_property
