@@ -15,6 +15,9 @@ from fleetwatch.functions.schedule import QuietHours, is_quiet, local_time
 from fleetwatch.functions.text import digest_class, queue_issue_type, queue_workstation
 from fleetwatch.operators.cycle import PassEvaluation, alert_subjects, mute_alerts
 
+# Most nested-mount names broadcast to every task for the substring test.
+BROADCAST_NAMES = 10_000
+
 
 def tag_quiet_hours(probes: DataFrame, schedule: QuietHours = QuietHours()) -> DataFrame:
     """Each distinct pass time with its local time and whether it is quiet."""
@@ -105,10 +108,28 @@ def _classified(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFr
         "_t", F.lower(F.coalesce(F.col("details"), F.lit("")))
     )
     children = nested.select(F.lower(F.col("child")).alias("_child")).distinct()
-    noise = rows.join(
-        F.broadcast(children), F.col("_t").contains(F.col("_child")) & F.col("_t").contains("protocol"), "left_semi"
-    )
-    return rows.join(noise.select("id"), "id", "left_anti").withColumn("class", digest_class(F.col("_t")))
+    candidates = rows.filter(F.col("_t").contains("protocol")).select("id", "_t")
+    noise = None
+    for chunk in _bounded_chunks(children, "_child"):
+        hit = candidates.join(F.broadcast(chunk), F.col("_t").contains(F.col("_child")), "left_semi").select("id")
+        noise = hit if noise is None else noise.unionByName(hit)
+    if noise is not None:
+        rows = rows.join(noise, "id", "left_anti")
+    return rows.withColumn("class", digest_class(F.col("_t")))
+
+
+def _bounded_chunks(names: DataFrame, column: str) -> list[DataFrame]:
+    """``names`` split by hash into parts of about ``BROADCAST_NAMES`` rows
+    each, so every broadcast of the substring test has a bounded size
+    however long the configured list grows.  An empty list gives none."""
+    total = names.count()
+    if total == 0:
+        return []
+    parts = -(-total // BROADCAST_NAMES)
+    if parts == 1:
+        return [names]
+    bucket = F.pmod(F.xxhash64(column), F.lit(parts))
+    return [names.filter(bucket == i) for i in range(parts)]
 
 
 def off_hours_digest(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFrame | None = None) -> DataFrame:

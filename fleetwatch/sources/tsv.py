@@ -129,8 +129,9 @@ def export_summaries(tables: dict[str, DataFrame], folder: str, as_of) -> DataFr
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, report in summary_reports(tables, as_of).items():
-        # One partition keeps the report's own row order in the file.
-        write_tsv(report.coalesce(1), f"{folder}/{name}")
+        # The report ends in a global sort, so its part files, read in name
+        # order (as the file list records them), keep the report's row order.
+        write_tsv(report, f"{folder}/{name}")
         counts.append((name, report.count()))
     return spark.createDataFrame(counts, "report_name string, rows_written bigint")
 

@@ -196,3 +196,31 @@ def test_open_episode_survives_two_opens_flagged(spark):
     ]
     flags = {(r.row_id, r.rule) for r in episode_flags(spark.createDataFrame(data, EPISODES)).collect()}
     assert flags == {(1, "two_open"), (2, "two_open"), (2, "null_count"), (3, "bad_order"), (3, "resolved_without_time")}
+
+
+def test_digest_noise_filter_is_exact_when_names_are_chunked(spark, monkeypatch):
+    from fleetwatch.operators import alerts
+    from fleetwatch.schemas import NESTED_MOUNTS, OFF_HOURS_QUEUE
+
+    details = [
+        "ws1: mount /data/child1 protocol not supported",
+        "ws1: mount /data/child4 Protocol error",
+        "ws2: mount /data/child2 stale handle",
+        "ws2: ssh timeout",
+        "ws3: protocol mismatch on /data/other",
+        None,
+        "ws3: /DATA/CHILD5 protocol",
+    ]
+    queue = spark.createDataFrame(
+        [(i, T0 + dt.timedelta(minutes=i), None, None, d, False, None) for i, d in enumerate(details)], OFF_HOURS_QUEUE
+    )
+    nested = spark.createDataFrame([(f"/data/child{i}", "/data") for i in range(1, 6)], NESTED_MOUNTS)
+    as_of = T0 + dt.timedelta(days=1)
+
+    def kept():
+        return sorted(r.id for r in alerts._classified(queue, nested, as_of).collect())
+
+    whole = kept()
+    monkeypatch.setattr(alerts, "BROADCAST_NAMES", 2)
+    assert len(alerts._bounded_chunks(nested.select("child"), "child")) == 3
+    assert kept() == whole == [2, 3, 4, 5]
