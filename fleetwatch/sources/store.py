@@ -10,6 +10,10 @@ Date-partitioned tables record one part per date folder, so retention can
 drop whole expired days from a version without reading them and rewrites
 only the day that straddles the cutoff.
 
+Inside ``transaction()`` the versions recorded by a multi-step job are
+written to the catalog together when the block ends, so a job that fails
+part-way leaves every table at its version from before the job.
+
 One writer per store is assumed; the catalog itself is a few rows per
 version and is the only thing collected to the driver.
 """
@@ -19,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +68,8 @@ class Store:
         # Current (version, parts) of every table, read from the catalog once
         # and kept up to date by this writer's commits.
         self._known: dict[str, tuple[int, list[str]]] | None = None
+        # Versions recorded inside an open transaction, not yet in the catalog.
+        self._open: dict[str, tuple] | None = None
 
     # -- catalog -------------------------------------------------------
     def _catalog(self) -> DataFrame | None:
@@ -91,16 +98,45 @@ class Store:
 
     def commit(self, changes: dict[str, tuple[list[str], str]]) -> None:
         """Record new versions of several tables at once: one catalog file
-        holds them all, so readers see every change of a step or none."""
+        holds them all, so readers see every change of a step or none.
+        Inside a transaction they are held until the transaction ends."""
         if not changes:
             return
         versions = self._versions()
         rows = [(name, versions.get(name, 0) + 1, list(parts), note) for name, (parts, note) in changes.items()]
-        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_catalog")
+        if self._open is None:
+            self._write_catalog(rows)
+        else:
+            self._open.update((row[0], row) for row in rows)
         known = self._load()
         for name, version, parts, _ in rows:
             known[name] = (version, parts)
 
+    def _write_catalog(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_catalog")
+
+    @contextmanager
+    def transaction(self):
+        """Hold every version recorded in the block and write them to the
+        catalog in one file when it ends.  Reads inside the block see its
+        own writes; if the block raises, nothing it recorded becomes
+        current.  A transaction inside another one joins it."""
+        if self._open is not None:
+            yield self
+            return
+        before = dict(self._load())
+        self._open = {}
+        try:
+            yield self
+            held, self._open = list(self._open.values()), None
+            if held:
+                self._write_catalog(held)
+        except BaseException:
+            self._known = before
+            raise
+        finally:
+            self._open = None
+
     def _record(self, name: str, parts: list[str], note: str) -> int:
         self.commit({name: (parts, note)})
         return self.current(name)[0]

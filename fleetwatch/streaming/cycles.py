@@ -7,8 +7,9 @@ cycle have arrived.  Complete cycles are run through the monitoring run
 (store checks and software rows, advance episodes, outages and the host
 snapshot, expire old rows, route alerts) and their summaries recorded.
 Every write of the run is keyed, cycles already summarised are never run
-again, and a micro-batch id is recorded when the batch is done, so
-stopping and restarting from the checkpoint repeats no output.
+again, and each micro-batch's writes and its batch id are recorded in one
+store transaction, so stopping and restarting from the checkpoint repeats
+no output and a batch that failed part-way starts over cleanly.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from fleetwatch.functions.columns import ts_lit
 from fleetwatch.functions.schedule import QuietHours
 from fleetwatch.plans.monitor import hourly_monitor_run
 from fleetwatch.schemas import PROBE_RESULTS
+from fleetwatch.sources.probes import drop_redeliveries
 from fleetwatch.streaming.buffered import END_OF_TIME, FLUSH_BATCH, PROGRESS
 
 SUMMARY = "cycle_ts timestamp_ntz, total_hosts bigint, online_hosts bigint, offline_hosts bigint, hosts_with_issues bigint"
@@ -74,18 +76,20 @@ class CycleStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.seen(batch_id):
             return
-        self.store.append("pending_probes", batch.dropDuplicates(["seq"]), key=["seq"], note=f"batch {batch_id}")
-        latest = batch.agg(F.max(F.coalesce("received_at", "timestamp"))).first()[0]
-        before = self._progress().agg(F.max("event_time")).first()[0]
-        known = [t for t in (latest, before) if t is not None]
-        clock = max(known) if known else None
-        self._run_ready(clock)
-        self._mark(batch_id, clock)
+        with self.store.transaction():
+            self.store.append("pending_probes", drop_redeliveries(batch), key=["seq"], note=f"batch {batch_id}")
+            latest = batch.agg(F.max(F.coalesce("received_at", "timestamp"))).first()[0]
+            before = self._progress().agg(F.max("event_time")).first()[0]
+            known = [t for t in (latest, before) if t is not None]
+            clock = max(known) if known else None
+            self._run_ready(clock)
+            self._mark(batch_id, clock)
 
     def flush(self) -> DataFrame:
         """Run every cycle still waiting (the input has ended)."""
-        self._run_ready(END_OF_TIME)
-        self._mark(FLUSH_BATCH, self._progress().agg(F.max("event_time")).first()[0])
+        with self.store.transaction():
+            self._run_ready(END_OF_TIME)
+            self._mark(FLUSH_BATCH, self._progress().agg(F.max("event_time")).first()[0])
         return self.store.read("cycle_summaries")
 
 

@@ -156,3 +156,33 @@ def test_digest_acknowledges_each_row_once(spark, scratch):
     assert sorted(r.id for r in marked.collect()) == [1, 2]
     assert alerts.flush_digest(store, nested, noon, schedule).count() == 0
     assert store.read("outbox").count() == 1
+
+
+def test_store_transaction_is_all_or_nothing(spark, scratch):
+    def check(i, host, status):
+        return (i, T0 + dt.timedelta(hours=i), host, "/mnt/a", "", "nfs", status, None, None, None, 0, "mon", None)
+
+    store = store_mod.Store(spark, f"{scratch}/store")
+    first = spark.createDataFrame([check(1, "ws1", "mounted"), check(2, "ws1", "mounted")], MOUNT_CHECKS)
+    store.append("workstation_mount_status", first, key=["id"])
+    more = spark.createDataFrame([check(3, "ws2", "failed")], MOUNT_CHECKS)
+
+    with store.transaction():
+        added = store.append("workstation_mount_status", more, key=["id"])
+        assert store.read("workstation_mount_status").count() == 3
+        store.replace("mount_failures", episodes.episode_state_merge(store.read("mount_failures"), added, T0 + dt.timedelta(hours=4)))
+    reopened = store_mod.Store(spark, f"{scratch}/store")
+    assert reopened.read("workstation_mount_status").count() == 3
+    assert reopened.read("mount_failures").count() == 1
+    catalog_files = [f for f in os.listdir(f"{scratch}/store/_catalog") if f.endswith(".parquet")]
+    assert len(catalog_files) == 2
+
+    try:
+        with store.transaction():
+            store.replace("workstation_mount_status", first.limit(0))
+            assert store.read("workstation_mount_status").count() == 0
+            raise RuntimeError("job failed part-way")
+    except RuntimeError:
+        pass
+    assert store.read("workstation_mount_status").count() == 3
+    assert store_mod.Store(spark, f"{scratch}/store").read("workstation_mount_status").count() == 3
