@@ -52,3 +52,18 @@ SELECT workstation,
 FROM host_observations WHERE timestamp <= {as_of}
 GROUP BY workstation
 """
+
+SUPPRESS_TRANSIENTS = """
+WITH e AS (""" + FAILURE_EPISODES + """),
+a AS (SELECT *, first_failure + INTERVAL '{grace_minutes} minutes' AS alert_at FROM e)
+SELECT id, workstation, mount_point, first_failure, alert_at
+FROM a
+WHERE alert_at <= {as_of} AND (NOT resolved OR resolved_at > alert_at)
+"""
+
+DEDUPE_ALERTS = """
+WITH e AS (""" + FAILURE_EPISODES + """)
+SELECT DISTINCT workstation, mount_point, first_failure, first_failure AS alert_at
+FROM e
+WHERE NOT EXISTS (SELECT 1 FROM muted_hosts m WHERE m.workstation = e.workstation)
+"""

@@ -46,3 +46,45 @@ SELECT n.seq, n.cycle_ts, n.workstation,
             THEN array_to_string(u.users, ',') END AS user_list
 FROM n JOIN u USING (seq)
 """
+
+INGEST_PROBES = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM probe_results ORDER BY seq, received_at)
+SELECT seq, cycle_ts, timestamp, received_at, workstation, probe, mount_point, software_name,
+       (CASE WHEN coalesce(timed_out, false) THEN 255 ELSE exit_code END)::INTEGER AS exit_code,
+       exit_code IS NOT NULL AND NOT coalesce(timed_out, false) AND exit_code IN (0) AS ok,
+       CASE WHEN coalesce(timed_out, false) THEN '' ELSE regexp_replace(coalesce(stdout, ''), '\\n$', '') END AS stdout,
+       CASE WHEN coalesce(timed_out, false) THEN '' ELSE regexp_replace(coalesce(stderr, ''), '\\n$', '') END AS stderr,
+       timed_out, monitored_by
+FROM p
+"""
+
+CLASSIFY_ERRORS = """
+WITH o AS (""" + LISTING_OUTCOMES + """),
+f AS (SELECT seq, workstation, error_message,
+             lower(regexp_replace(error_message, '^\\s+|\\s+$', '', 'g')) AS t,
+             left(error_message, 100) AS head
+      FROM o WHERE NOT success),
+r AS (SELECT *,
+             CASE WHEN error_message IS NULL OR error_message = '' THEN 1
+                  WHEN t = '' OR t = '()' THEN 2
+                  WHEN contains(t, 'protocol not supported') THEN 3
+                  WHEN contains(t, 'ssh') OR contains(t, 'connection') OR contains(t, 'timeout')
+                       OR contains(t, 'refused') OR contains(t, 'closed') OR contains(t, 'no route')
+                       OR contains(t, 'unreachable') OR contains(t, 'offline') OR contains(t, 'timed out')
+                       OR contains(t, 'cannot connect') OR contains(t, 'broken pipe') THEN 4
+                  WHEN contains(t, 'mount point') OR contains(t, 'not mounted') OR contains(t, 'stale')
+                       OR contains(t, 'permission denied') OR contains(t, 'no such file')
+                       OR contains(t, 'device not') THEN 5
+                  ELSE 6 END AS rule
+      FROM f)
+SELECT seq, workstation, error_message,
+       CASE WHEN rule IN (2, 4) THEN 'connectivity' WHEN rule = 3 THEN 'config_info' ELSE 'mount_failure' END AS issue_type,
+       CASE WHEN rule IN (2, 4) THEN 'warning' WHEN rule = 3 THEN 'info' ELSE 'critical' END AS severity,
+       CASE rule WHEN 1 THEN 'Mount point not found'
+                 WHEN 2 THEN 'SSH connection timeout - unable to verify mounts'
+                 WHEN 3 THEN 'Nested mount configuration (working as designed)'
+                 WHEN 4 THEN 'Connection issue: ' || head
+                 WHEN 5 THEN 'Mount error: ' || head
+                 ELSE 'Mount verification failed: ' || head END AS description
+FROM r
+"""

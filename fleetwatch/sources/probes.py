@@ -35,7 +35,7 @@ def ingest_probes(raw: DataFrame, accepted_codes=(0,)) -> DataFrame:
     copies), a timed-out command becomes exit code 255 with empty output,
     missing output becomes empty text without its final line feed, and
     ``ok`` marks a non-timed-out run whose code is accepted."""
-    timed = F.col("timed_out") == F.lit(True)
+    timed = F.coalesce(F.col("timed_out") == F.lit(True), F.lit(False))
     exit_code = F.when(timed, F.lit(255)).otherwise(F.col("exit_code")).cast("int")
     return (
         drop_redeliveries(raw)
