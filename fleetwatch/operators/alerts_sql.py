@@ -38,3 +38,14 @@ SELECT count(DISTINCT workstation)::BIGINT AS hosts_with_issues,
        count(*) FILTER (WHERE class = 'connectivity')::BIGINT AS connectivity_issues
 FROM k
 """
+
+TAG_QUIET_HOURS = """
+WITH c AS (SELECT DISTINCT cycle_ts FROM probe_results),
+l AS (SELECT cycle_ts, timezone('{tz}', cycle_ts AT TIME ZONE 'UTC') AS local_ts FROM c)
+SELECT cycle_ts, local_ts,
+       (hour(local_ts) >= {start} OR hour(local_ts) < {end})
+       OR (isodow(local_ts) = 5 AND hour(local_ts) >= 18)
+       OR isodow(local_ts) IN (6, 7)
+       OR (isodow(local_ts) = 1 AND hour(local_ts) < 6) AS quiet
+FROM l
+"""

@@ -88,3 +88,47 @@ SELECT seq, workstation, error_message,
                  ELSE 'Mount verification failed: ' || head END AS description
 FROM r
 """
+
+PARSE_MOUNT_LISTINGS = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM probe_results WHERE probe IN ('mount_list', 'mount_recheck') ORDER BY seq, received_at),
+n AS (SELECT seq, probe, cycle_ts, workstation,
+             CASE WHEN coalesce(timed_out, false) THEN '' ELSE regexp_replace(coalesce(stdout, ''), '\\n$', '') END AS out
+      FROM p),
+s AS (SELECT seq, probe, cycle_ts, workstation, regexp_split_to_array(out, '\\r?\\n') AS lines FROM n),
+l AS (SELECT seq, probe, cycle_ts, workstation, (i - 1)::INTEGER AS line_no, lines[i] AS line
+      FROM s, range(1, len(lines) + 1) r(i)),
+d AS (SELECT seq, line_no, probe, cycle_ts, workstation,
+             regexp_replace(left(line, strpos(line, ' : ') - 1), '^\\s+|\\s+$', '', 'g') AS mount_point,
+             CASE WHEN contains(line, ' on ')
+                  THEN regexp_replace(split_part(line, ' on ', 1), '^\\s+|\\s+$', '', 'g') ELSE '' END AS device,
+             lower(regexp_replace(substr(line, strpos(line, ' : ') + 3), '^\\s+|\\s+$', '', 'g')) AS rest
+      FROM l WHERE strpos(line, ' : ') > 0)
+SELECT seq, line_no, probe, cycle_ts, workstation, mount_point, device,
+       CASE WHEN contains(rest, 'already mounted') THEN 'mounted'
+            WHEN contains(rest, 'successfully mounted') THEN 'newly_mounted'
+            ELSE 'unknown' END AS status
+FROM d
+WHERE contains(rest, 'already mounted') OR contains(rest, 'successfully mounted') OR NOT contains(rest, 'ignored')
+"""
+
+PARSE_DIRECTORY_CHECKS = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM probe_results WHERE probe = 'dir_check' ORDER BY seq, received_at),
+n AS (SELECT seq, cycle_ts, workstation,
+             CASE WHEN coalesce(timed_out, false) THEN 255 ELSE exit_code END AS code,
+             CASE WHEN coalesce(timed_out, false) THEN '' ELSE regexp_replace(coalesce(stdout, ''), '\\n$', '') END AS out
+      FROM p),
+s AS (SELECT seq, cycle_ts, workstation,
+             regexp_split_to_array(out, '\\r\\n|[\\n\\r\\x0b\\x0c\\x1c\\x1d\\x1e\\x{85}\\x{2028}\\x{2029}]') AS lines
+      FROM n WHERE code = 0),
+l AS (SELECT seq, cycle_ts, workstation, i AS line_no, lines[i] AS line
+      FROM s, range(1, len(lines) + 1) r(i) WHERE contains(lines[i], ':')),
+parsed AS (SELECT seq, cycle_ts, workstation, regexp_extract(line, '^(.*):', 1) AS mount_point,
+                  arg_max(regexp_extract(line, '^.*:(.*)$', 1), line_no) AS state
+           FROM l GROUP BY seq, cycle_ts, workstation, regexp_extract(line, '^(.*):', 1)),
+expected AS (SELECT DISTINCT host, mount_point FROM (SELECT host, unnest(mounts) AS mount_point FROM inventory))
+SELECT seq, cycle_ts, workstation, mount_point, state FROM parsed
+UNION ALL
+SELECT n.seq, n.cycle_ts, n.workstation, e.mount_point, 'error' AS state
+FROM n JOIN expected e ON e.host = n.workstation
+WHERE n.code IS NULL OR n.code <> 0
+"""
