@@ -67,3 +67,40 @@ SELECT DISTINCT workstation, mount_point, first_failure, first_failure AS alert_
 FROM e
 WHERE NOT EXISTS (SELECT 1 FROM muted_hosts m WHERE m.workstation = e.workstation)
 """
+
+UPSERT_HOST_STATUS = """
+WITH o AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY workstation
+      ORDER BY timestamp DESC, id DESC NULLS LAST, issue_type DESC NULLS LAST, is_online DESC NULLS LAST,
+               active_users DESC NULLS LAST, user_list DESC NULLS LAST, mount_status DESC NULLS LAST,
+               checked_by DESC NULLS LAST) AS rn,
+         max(timestamp) FILTER (WHERE issue_type IS NOT NULL) OVER (PARTITION BY workstation) AS lci
+  FROM host_observations WHERE timestamp <= {as_of}),
+n AS (
+  SELECT workstation, is_online, timestamp AS last_check, active_users, user_list, mount_status, checked_by, lci,
+         CASE WHEN issue_type IS NOT NULL THEN issue_type WHEN is_online IS TRUE THEN 'connected' ELSE 'unknown' END AS conn
+  FROM o WHERE rn = 1),
+ls AS (
+  SELECT workstation, max(timestamp) AS lsc
+  FROM workstation_mount_status WHERE status = 'mounted' AND timestamp <= {as_of}
+  GROUP BY workstation),
+h AS (
+  SELECT coalesce(s.workstation, n.workstation) AS workstation, n.workstation IS NOT NULL OR n.last_check IS NOT NULL AS seen,
+         s.is_online AS s_online, s.connectivity_status AS s_conn, s.last_check AS s_last_check,
+         s.last_connectivity_issue AS s_lci, s.active_users AS s_users, s.user_list AS s_user_list,
+         s.mount_status AS s_mount_status, s.checked_by AS s_checked_by, s.last_successful_check AS s_lsc,
+         n.is_online, n.conn, n.last_check, n.lci, n.active_users, n.user_list, n.mount_status, n.checked_by
+  FROM workstation_status s FULL JOIN n ON s.workstation = n.workstation)
+SELECT h.workstation,
+       CASE WHEN seen THEN is_online ELSE s_online END AS is_online,
+       coalesce(CASE WHEN seen THEN conn ELSE s_conn END, 'unknown') AS connectivity_status,
+       CASE WHEN seen THEN last_check ELSE s_last_check END AS last_check,
+       greatest(s_lci, lci) AS last_connectivity_issue,
+       CASE WHEN seen THEN active_users ELSE s_users END AS active_users,
+       CASE WHEN seen THEN user_list ELSE s_user_list END AS user_list,
+       CASE WHEN seen THEN mount_status ELSE s_mount_status END AS mount_status,
+       CASE WHEN seen THEN checked_by ELSE s_checked_by END AS checked_by,
+       greatest(s_lsc, ls.lsc) AS last_successful_check
+FROM h LEFT JOIN ls ON ls.workstation = h.workstation
+"""
