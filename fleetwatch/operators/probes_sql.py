@@ -132,3 +132,18 @@ SELECT n.seq, n.cycle_ts, n.workstation, e.mount_point, 'error' AS state
 FROM n JOIN expected e ON e.host = n.workstation
 WHERE n.code IS NULL OR n.code <> 0
 """
+
+RECONCILE_MOUNTS = """
+WITH o AS (""" + LISTING_OUTCOMES + """),
+listed AS (SELECT seq, mount_point, arg_max(device, line_no) AS device
+           FROM (""" + PARSE_MOUNT_LISTINGS + """) GROUP BY seq, mount_point),
+expected AS (SELECT host, mount_point, min(i - 1)::INTEGER AS mount_pos
+             FROM (SELECT host, mounts[i] AS mount_point, i FROM inventory, range(1, len(mounts) + 1) r(i))
+             GROUP BY host, mount_point)
+SELECT o.seq, o.cycle_ts, o.workstation, e.mount_pos, e.mount_point,
+       CASE WHEN l.seq IS NOT NULL THEN 'mounted' ELSE 'not_mounted' END AS state,
+       coalesce(l.device, '') AS device, 'nfs' AS filesystem
+FROM o JOIN expected e ON e.host = o.workstation
+LEFT JOIN listed l ON l.seq = o.seq AND l.mount_point = e.mount_point
+WHERE o.success
+"""
