@@ -20,12 +20,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetwatch") -> SparkSession:
-    """Create (or reuse) a session with the settings above."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetwatch",
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings above.
+
+    ``driver_memory`` (for example ``"8g"``) sizes the driver's heap, which
+    in local mode also holds every executor thread; it takes effect only
+    when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
