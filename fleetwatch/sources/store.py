@@ -149,6 +149,12 @@ class Store:
         schema = self.schema(name)
         if not parts:
             return self.spark.createDataFrame([], schema)
+        if name not in KIND_PARTITIONED:
+            # One scan over every part: Spark packs the files into read tasks
+            # by size, and the plan stays one node however many parts pile up.
+            return self.spark.read.schema(schema).parquet(*parts).select(*schema.fieldNames())
+        # Each part has its own partition folders, which one multi-root scan
+        # cannot discover together, so these parts are read one by one.
         frames = [self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in parts]
         out = frames[0]
         for frame in frames[1:]:
