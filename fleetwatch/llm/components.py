@@ -39,11 +39,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
     least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
     # each link (node, root) hangs its larger end below the smallest neighbour of its smaller end
-    return (
-        edges.join(least.withColumnRenamed("node", "root"), "root")
-        .select("node", F.col("least").alias("root"))
-        .distinct()
-    )
+    return edges.join(least.withColumnRenamed("node", "root"), "root").select("node", F.col("least").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
