@@ -102,4 +102,7 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 10, most_r
         "cleaned": cleaned,
     })
     lost = F.length("text") - F.length("cleaned") > most_lost * F.length("text")
-    return rows.withColumn("kept", ~F.col("base_failed") & ~lost).drop("text", "words", "lines", "filled")
+    # A filter on a plain column is rewritten in terms of the columns behind it, step by step, and grows
+    # beyond measure here. A row number keeps it where it is.
+    here = F.monotonically_increasing_id() >= 0
+    return rows.withColumn("kept", ~F.col("base_failed") & ~lost & here).drop("text", "words", "lines", "filled")
