@@ -125,7 +125,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit(words: DataFrame, start: Lattice, rounds: int = 2) -> Lattice:
+def fit(words: DataFrame, start: Lattice, rounds: int = 1) -> Lattice:
     """Entry weights that make the distinct training words likely, each word counting once.
 
     A round adds up expected entry counts in the tasks; the sums have one row per vocabulary entry.
