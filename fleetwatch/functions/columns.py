@@ -68,7 +68,8 @@ def ratio_half_up(numerator: Column, denominator: Column, multiplier: int, place
     scale = 10 ** places
     num = numerator.cast("decimal(38,0)")
     den = denominator.cast("decimal(38,0)")
-    scaled = F.floor((F.lit(2 * multiplier * scale) * num + den) / (F.lit(2) * den))
+    # whole-number division: the quotient of decimals is cut to a few places before it could be rounded
+    scaled = F.call_function("div", F.lit(2 * multiplier * scale) * num + den, F.lit(2) * den)
     return (scaled.cast("double") / F.lit(float(scale))).cast("double")
 
 

@@ -117,8 +117,8 @@ def host_current_status(spark, folder, host=None):
     return reports.host_current_status(_t(spark, folder, "workstation_status"), host)
 
 
-def host_failures(spark, folder, host=None, as_of=None, hours=24 * 7):
-    """Defaults to the last week of the episode table for the host with
+def host_failures(spark, folder, host=None, as_of=None, hours=24):
+    """Defaults to the last day of the episode table for the host with
     the most stored checks."""
     host = host or _busiest_host(spark, folder)
     return reports.host_failures(_t(spark, folder, "mount_failures"), host, _episodes_as_of(spark, folder, as_of), hours)

@@ -184,9 +184,9 @@ def digest_lines(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataF
     return heads.unionByName(grouped).unionByName(others)
 
 
-def digest_text(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFrame | None = None, max_lines: int | None = None) -> DataFrame:
+def digest_text(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFrame | None = None) -> DataFrame:
     """The morning digest as one row of subject and body, or no row when
-    nothing remains to report.  ``max_lines`` optionally shortens the body."""
+    nothing remains to report."""
     per_run = digest_lines(queue, nested, as_of, acknowledged).agg(
         F.count_distinct("workstation").alias("hosts_with_issues"),
         F.sum(F.when(F.col("section") == 1, F.col("n")).otherwise(0)).alias("mount_failures"),
@@ -194,8 +194,6 @@ def digest_text(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFr
         F.sort_array(F.collect_list(F.struct("workstation", "section", "item", "text"))).alias("_l"),
     )
     body_lines = F.transform("_l", lambda x: x["text"])
-    if max_lines is not None:
-        body_lines = F.slice(body_lines, 1, int(max_lines))
     subject = F.format_string(
         "Off-hours summary: %d hosts, %d mount issues, %d connectivity issues",
         F.col("hosts_with_issues"), F.col("mount_failures"), F.col("connectivity_issues"),
@@ -235,6 +233,7 @@ def flush_digest(store, nested: DataFrame, as_of, schedule: QuietHours = QuietHo
     read = pending_off_hours(queue, acks).filter(F.col("detected_at") <= ts_lit(as_of))
     message = digest_text(queue, nested, as_of, acks)
     key = F.concat(F.lit("digest-"), F.date_format(ts_lit(as_of), "yyyyMMddHHmmss"))
-    store.append("outbox", outbox_rows(message, key, as_of, sender, recipients), key=["message_key"])
     marked = read.select("id", F.lit(True).alias("notified"), ts_lit(as_of).alias("notification_sent_at"))
-    return store.append("queue_acks", marked, key=["id"])
+    with store.transaction():  # the message and the marks are stored together or not at all
+        store.append("outbox", outbox_rows(message, key, as_of, sender, recipients), key=["message_key"])
+        return store.append("queue_acks", marked, key=["id"])

@@ -25,7 +25,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.text import RULE_TYPES, listing_issue_columns, listing_rule
@@ -285,12 +285,11 @@ class PassEvaluation:
     # -- issues ----------------------------------------------------------
     @cached_property
     def issues_ordered(self) -> DataFrame:
-        """Issues of online passes with their order inside the pass: the
+        """Issues of all listed passes, online or not, with their order inside the pass: the
         listing error, then missing mounts in inventory order, then
         packages in spec order."""
         errors = (
             self.listings.filter(~F.col("success"))
-            .join(self.online, PASS, "left_semi")
             .select(*PASS, "seq", "error_message", *listing_issue_columns(F.col("error_message"), F.col("_rule")))
             .filter(F.col("severity") != "info")
             .select(*PASS, *_issue(0, F.col("seq"), F.lit(0), F.col("issue_type"), F.col("severity"),
@@ -298,7 +297,6 @@ class PassEvaluation:
         )
         missing = (
             self.resolved.filter(F.col("state") == "not_mounted")
-            .join(self.online, PASS, "left_semi")
             .select(*PASS, *_issue(1, F.col("mount_pos"), F.col("seq"), F.lit("mount_failure"), F.lit("critical"),
                                     F.concat(F.lit("Mount point "), F.col("mount_point"), F.lit(" is not mounted")),
                                     F.col("mount_point"), None, None))
@@ -496,6 +494,9 @@ def alert_subjects(unmuted: DataFrame, prefix: str = "Alert: ") -> DataFrame:
     )
 
 
+SECTION_LINES = 1 << 32  # line numbers of one section of a host's report
+
+
 def cycle_report_lines(reports: DataFrame) -> DataFrame:
     """The per-host lines of the alert bodies, one row per line, with the
     keys that place them: hosts by name, then offline, mount failures,
@@ -515,11 +516,11 @@ def cycle_report_lines(reports: DataFrame) -> DataFrame:
     titles = {1: "  Mount failures:", 2: "  Connectivity issues:", 3: "  Other issues:"}
     title = F.element_at(F.create_map(*[x for k, v in titles.items() for x in (F.lit(k), F.lit(v))]), F.col("_s"))
     issue_lines = exploded.select(
-        "cycle_ts", "workstation", (section * 10000 + F.col("pos") + 1).alias("line_no"),
+        "cycle_ts", "workstation", (section * SECTION_LINES + F.col("pos") + 1).alias("line_no"),
         F.concat(F.lit("    - "), F.col("i.description")).alias("text"),
     )
     heads = exploded.select("cycle_ts", "workstation", section.alias("_s")).distinct().select(
-        "cycle_ts", "workstation", (F.col("_s") * 10000).alias("line_no"), title.alias("text")
+        "cycle_ts", "workstation", (F.col("_s") * SECTION_LINES).alias("line_no"), title.alias("text")
     )
     host_heads = exploded.select("cycle_ts", "workstation").distinct().select(
         "cycle_ts", "workstation", F.lit(0).alias("line_no"), F.concat(F.col("workstation"), F.lit(":")).alias("text")
@@ -527,17 +528,13 @@ def cycle_report_lines(reports: DataFrame) -> DataFrame:
     return offline.unionByName(host_heads).unionByName(heads).unionByName(issue_lines)
 
 
-def cycle_report_text(reports: DataFrame, max_hosts: int | None = None) -> DataFrame:
+def cycle_report_text(reports: DataFrame) -> DataFrame:
     """One plain-text alert body per cycle from the pass reports: the
     counts, then each host with problems by name (offline, or its mount
     failures, connectivity issues and other issues in that order), or an
-    all-healthy line.  ``max_hosts`` optionally shortens very long bodies
-    (the full lines stay available from ``cycle_report_lines``)."""
+    all-healthy line."""
     reports = materialized(reports)
     lines = cycle_report_lines(reports)
-    if max_hosts is not None:
-        rank = F.dense_rank().over(Window.partitionBy("cycle_ts").orderBy("workstation"))
-        lines = lines.withColumn("_rank", rank).filter(F.col("_rank") <= int(max_hosts)).drop("_rank")
     per_cycle = lines.groupBy("cycle_ts").agg(
         F.sort_array(F.collect_list(F.struct("workstation", "line_no", "text"))).alias("_l")
     )

@@ -259,8 +259,10 @@ def part_date(path: str) -> dt.date | None:
 
 def store_from_folder(spark: SparkSession, root: str, source: str, names) -> Store:
     """A store whose first version of each table is the files of
-    ``<source>/<name>.parquet``; later versions are written under ``root``."""
+    ``<source>/<name>.parquet``; later versions are written under ``root``.
+    A table that the store already has keeps its state."""
     store = Store(spark, root)
     for name in names:
-        store.adopt(name, f"{source.rstrip('/')}/{name}.parquet", note="initial")
+        if not store.exists(name):
+            store.adopt(name, f"{source.rstrip('/')}/{name}.parquet", note="initial")
     return store

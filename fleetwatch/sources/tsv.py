@@ -51,6 +51,13 @@ def export_folder(directory: str, as_of) -> str:
     return f"{directory.rstrip('/')}/export_{parse_time(as_of):%Y%m%d_%H%M%S}"
 
 
+def require_new(spark: SparkSession, folder: str) -> None:
+    """Refuses a folder that exists, before anything is written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileExistsError(f"export folder exists: {folder}")
+
+
 def to_text(df: DataFrame) -> DataFrame:
     """Every column as export text: booleans 0/1, times without a zero
     fraction, everything else as Spark prints it."""
@@ -108,6 +115,7 @@ def export_tables_tsv(tables: dict[str, DataFrame], directory: str, as_of, keep_
     """Export the stored tables into a new folder named from ``as_of`` and
     list the files written.  An existing export folder is never reused."""
     folder = export_folder(directory, as_of)
+    require_new(next(iter(tables.values())).sparkSession, folder)
     result = export_tables(tables, folder, keep_hours, aggressive)
     write_file_list(result.sparkSession, folder, [*EXPORT_ORDER, "monitor_config"])
     return result
@@ -140,6 +148,7 @@ def export_summaries_tsv(tables: dict[str, DataFrame], directory: str, as_of) ->
     """Export the four summary reports, computed at one ``as_of``, into a
     new folder named from it; returns (report_name, rows_written)."""
     folder = export_folder(directory, as_of)
+    require_new(next(iter(tables.values())).sparkSession, folder)
     result = export_summaries(tables, folder, as_of)
     write_file_list(result.sparkSession, folder, [r.report_name for r in result.collect()])
     return result
@@ -150,6 +159,7 @@ def store_export_run(tables: dict[str, DataFrame], directory: str, as_of, keep_h
     new timestamped folder with one file list; returns (kind, name,
     rows_written)."""
     folder = export_folder(directory, as_of)
+    require_new(next(iter(tables.values())).sparkSession, folder)
     t = export_tables(tables, folder, keep_hours, aggressive)
     r = export_summaries(tables, folder, as_of)
     names = [*EXPORT_ORDER, "monitor_config", *summary_reports(tables, as_of)]
@@ -166,7 +176,9 @@ def import_tsv(spark: SparkSession, folder: str, table: str, schema: StructType
     ``IMPORT_ALIASES``); values that do not convert become null.
     """
     schema = schema or STORED[table]
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "PERMISSIVE").csv(folder)
+    # Only the null token is a null.  The reader also turns bare empty fields into nulls,
+    # so it gets a marker that no file holds, and both are put right below.
+    raw = spark.read.options(**CSV_OPTIONS).option("nullValue", "\0").option("multiLine", "true").option("mode", "PERMISSIVE").csv(folder)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
@@ -175,5 +187,6 @@ def import_tsv(spark: SparkSession, folder: str, table: str, schema: StructType
         if source is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(f"`{source}`").try_cast(field.dataType).alias(field.name))
+            text = F.when(F.col(f"`{source}`") == NULL_TOKEN, F.lit(None)).otherwise(F.coalesce(f"`{source}`", F.lit("")))
+            cols.append(text.try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)
