@@ -75,7 +75,9 @@ class ForcedBoundaryCodec:
         return [symbols[i:j] for i, j in zip([0, *cuts], [*cuts, None])]
 
 
-codec = lru_cache(maxsize=1)(ForcedBoundaryCodec)  # a worker keeps it, and its memo, for its next tasks
+@lru_cache(maxsize=1)  # a worker keeps it, and its memo, for its next tasks
+def codec(definition: bytes) -> ForcedBoundaryCodec:
+    return ForcedBoundaryCodec(definition)
 
 
 def encode_documents(docs: DataFrame, definition: bytes) -> DataFrame:
