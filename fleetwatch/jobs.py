@@ -24,7 +24,7 @@ from fleetwatch.operators import alerts, cycle, episodes, probes, reports, reten
 from fleetwatch.schemas import ALERT_KEYS, PROBES_NORMALISED
 from fleetwatch.session import checkpoint_root
 from fleetwatch.sources import config, store as store_mod, tsv
-from fleetwatch.sources.probes import ingest_probes as _ingest
+from fleetwatch.sources.probes import drop_redeliveries, ingest_probes as _ingest
 from fleetwatch.sources.tables import read_table
 
 DIMENSIONS = ("inventory", "nested_mounts", "software_spec", "muted_hosts")
@@ -296,8 +296,14 @@ def validate_inventory(spark, folder):
     return config.validate_inventory(inv, spec, nested, muted)
 
 
-def validate_rows(spark, folder):
-    return validation.validate_rows(_t(spark, folder, "probe_results"), _t(spark, folder, "mount_failures"))
+def validate_rows(spark, folder, store_root=None):
+    """Flag rows that break a rule and store copies of them with their rules."""
+    store = store_mod.Store(spark, store_root or _scratch(spark, "quarantine"))
+    raw, stored = _t(spark, folder, "probe_results"), _t(spark, folder, "mount_failures")
+    with store.transaction():
+        validation.set_aside(store, "quarantined_probes", drop_redeliveries(raw), validation.probe_flags(raw), "seq")
+        validation.set_aside(store, "quarantined_episodes", stored, validation.episode_flags(stored), "id")
+    return store.read("quarantine")
 
 
 def reconcile_mounts(spark, folder):
@@ -359,9 +365,25 @@ def tag_quiet_hours(spark, folder, schedule=QuietHours()):
     return alerts.tag_quiet_hours(_t(spark, folder, "probe_results"), schedule)
 
 
-def route_alerts(spark, folder, schedule=QuietHours(), enabled=True):
+def route_alerts(spark, folder, schedule=QuietHours(), enabled=True, store_root=None, **message):
+    """Store every pass's alert in the outbox or the off-hours queue; ``message`` may name sender and recipients."""
     inv, nested, spec, muted = _dims(spark, folder)
-    return alerts.route_alerts(_probes(spark, folder), inv, nested, spec, muted, schedule, enabled)
+    store = store_mod.store_from_folder(spark, store_root or _scratch(spark, "alerts"), folder, ["off_hours_issues"])
+    evaluation = cycle.PassEvaluation(_probes(spark, folder), inv, nested, spec, materialize=True)
+    found = alerts.route_alerts(store, evaluation, muted, schedule, enabled, **message)
+    evaluation.release()
+    return found
+
+
+def outbox(spark, folder, as_of=None, schedule=QuietHours(), enabled=True, store_root=None, **message):
+    """Every message that alert routing over all passes and the digest of the given queue send."""
+    root = store_root or _scratch(spark, "alerts")
+    route_alerts(spark, folder, schedule, enabled, root, **message)
+    store = store_mod.Store(spark, root)
+    if enabled:
+        as_of = next_send_time(spark, latest_check_time(spark, folder), schedule) if as_of is None else as_of
+        alerts.flush_digest(store, _t(spark, folder, "nested_mounts"), as_of, schedule, queue=_t(spark, folder, "off_hours_issues"), **message)
+    return store.read("outbox")
 
 
 # -- the off-hours queue ---------------------------------------------------

@@ -7,13 +7,13 @@ relay drains.  Delivery itself is outside the library.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import ts_lit
 from fleetwatch.functions.schedule import QuietHours, is_quiet, local_time
 from fleetwatch.functions.text import digest_class, queue_issue_type, queue_workstation
-from fleetwatch.operators.cycle import PassEvaluation, alert_subjects, mute_alerts
+from fleetwatch.operators.cycle import PassEvaluation, alert_subjects, cycle_report_text, materialized, mute_alerts
 
 # Most nested-mount names broadcast to every task for the substring test.
 BROADCAST_NAMES = 10_000
@@ -39,17 +39,35 @@ ROUTE_COLUMNS = ("cycle_ts", "route", "subject", "details", "workstation", "issu
 
 
 def route_alerts(
-    probes: DataFrame,
-    inventory: DataFrame,
-    nested: DataFrame,
-    spec: DataFrame,
+    store,
+    evaluation: PassEvaluation,
     muted: DataFrame,
     schedule: QuietHours = QuietHours(),
     enabled: bool = True,
     prefix: str = "Alert: ",
+    sender: str = "fleet-monitor",
+    recipients: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Where each cycle's alert goes; see ``routes``."""
-    return routes(PassEvaluation(probes, inventory, nested, spec), muted, schedule, enabled, prefix)
+    """Stores each cycle's alert where ``routes`` sends it, and returns those rows.
+
+    Outbox messages carry the cycle's report as their body and are keyed by the cycle; queue rows are
+    keyed by time and text. So a replay stores nothing twice.
+    """
+    found = materialized(routes(evaluation, muted, schedule, enabled, prefix))
+    at = F.col("cycle_ts")
+    sent = found.filter(F.col("route") == "outbox").select("cycle_ts", "subject")
+    reports = evaluation.reports.join(sent.select("cycle_ts"), "cycle_ts", "left_semi")
+    messages = sent.join(cycle_report_text(reports), "cycle_ts").withColumn("sent_for", at)
+    queued = found.filter(F.col("route") == "queue").select(
+        at.alias("detected_at"), "workstation", "issue_type", "details", F.lit(False).alias("notified"),
+        F.lit(None).cast("timestamp_ntz").alias("notification_sent_at"),
+    )
+    with store.transaction():
+        store.append("outbox", outbox_rows(messages, "alert", F.date_format(at, "yyyy-MM-dd HH:mm:ss.SSSSSS"), sender, recipients),
+                     key=["message_key"], note="alerts")
+        store.append("off_hours_issues", store.numbered(queued, ["detected_at", "workstation"], ["detected_at", "details"], ["off_hours_issues"]),
+                     key=["detected_at", "details"], note="alerts")
+    return found
 
 
 def routes(
@@ -208,32 +226,33 @@ def digest_text(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFr
     )
 
 
-def outbox_rows(messages: DataFrame, key: F.Column, created_at, sender: str, recipients: str) -> DataFrame:
-    """Messages (subject, body) as outbox rows with a replay-safe key."""
+def outbox_rows(messages: DataFrame, kind: str, key: Column, sender: str, recipients: tuple[str, ...]) -> DataFrame:
+    """Messages ``(sent_for, subject, body)`` as outbox rows. The same message always gets the same key."""
     return messages.select(
-        key.alias("message_key"), ts_lit(created_at).alias("created_at"), F.lit(sender).alias("sender"),
-        F.lit(recipients).alias("recipients"), "subject", "body",
+        F.concat(F.lit(f"{kind}:"), key).alias("message_key"), F.lit(kind).alias("kind"), "sent_for", F.lit(sender).alias("sender"),
+        F.array(*(F.lit(name) for name in recipients)).cast("array<string>").alias("recipients"), "subject", "body",
     )
 
 
 def flush_digest(store, nested: DataFrame, as_of, schedule: QuietHours = QuietHours(),
-                 sender: str = "fleet-monitor", recipients: str = "") -> DataFrame:
+                 sender: str = "fleet-monitor", recipients: tuple[str, ...] = (), queue: DataFrame | None = None) -> DataFrame:
     """Send the digest of pending queued alerts, once quiet hours are over.
 
     In quiet hours nothing happens.  Otherwise the rows read are the
-    pending rows detected by ``as_of``; the digest of the rows that are not
-    dropped as noise goes to the outbox (nothing is sent when all were
-    noise), then every row read is acknowledged with ``as_of``.  The
-    outbox message is keyed by ``as_of`` and acknowledgements by id, so a
-    second run sends and marks nothing.
+    pending rows of ``queue`` (the stored queue by default) detected by
+    ``as_of``; the digest of the rows that are not dropped as noise goes to
+    the outbox (nothing is sent when all were noise), then every row read is
+    acknowledged with ``as_of``.  The outbox message is keyed by the smallest
+    id read and acknowledgements by id, so a second run sends and marks
+    nothing.
     """
     open_now = ~is_quiet(ts_lit(as_of), schedule)
     acks = store.read("queue_acks")
-    queue = store.read("off_hours_issues").filter(open_now)
+    queue = (store.read("off_hours_issues") if queue is None else queue).filter(open_now)
     read = pending_off_hours(queue, acks).filter(F.col("detected_at") <= ts_lit(as_of))
-    message = digest_text(queue, nested, as_of, acks)
-    key = F.concat(F.lit("digest-"), F.date_format(ts_lit(as_of), "yyyyMMddHHmmss"))
+    message = digest_text(queue, nested, as_of, acks).withColumn("sent_for", ts_lit(as_of))
+    least = read.agg(F.min("id")).first()[0]
     marked = read.select("id", F.lit(True).alias("notified"), ts_lit(as_of).alias("notification_sent_at"))
     with store.transaction():  # the message and the marks are stored together or not at all
-        store.append("outbox", outbox_rows(message, key, as_of, sender, recipients), key=["message_key"])
+        store.append("outbox", outbox_rows(message, "digest", F.lit(str(least)), sender, recipients), key=["message_key"])
         return store.append("queue_acks", marked, key=["id"])

@@ -92,8 +92,8 @@ MUTED_HOSTS = _struct(("workstation", StringType()))
 
 # Messages ready to send, and acknowledgements of digested queue rows.
 OUTBOX = _struct(
-    ("message_key", StringType()), ("created_at", TS), ("sender", StringType()),
-    ("recipients", StringType()), ("subject", StringType()), ("body", StringType()),
+    ("message_key", StringType()), ("kind", StringType()), ("sent_for", TS), ("sender", StringType()),
+    ("recipients", ArrayType(StringType())), ("subject", StringType()), ("body", StringType()),
 )
 QUEUE_ACKS = _struct(("id", LongType()), ("notified", BooleanType()), ("notification_sent_at", TS))
 
@@ -111,6 +111,14 @@ ALERT_KEYS = _struct(("workstation", StringType()), ("mount_point", StringType()
 # Rows set aside by validation, with the rule they break.
 QUARANTINE = _struct(("table_name", StringType()), ("row_id", LongType()), ("rule", StringType()))
 
+# Copies of the rows themselves, with every rule they break.
+RULES = StructField("rules", ArrayType(StringType()))
+QUARANTINED_PROBES = StructType([*PROBE_RESULTS.fields, RULES])
+QUARANTINED_EPISODES = StructType([*EPISODES.fields, RULES])
+
+# Passes whose results are stored.
+PROCESSED_PASSES = _struct(("cycle_ts", TS), ("workstation", StringType()))
+
 # Stored tables by name.
 STORED = {
     "workstation_mount_status": MOUNT_CHECKS,
@@ -136,4 +144,7 @@ TABLES = {
     "alert_keys": ALERT_KEYS,
     "probes": PROBES_NORMALISED,
     "quarantine": QUARANTINE,
+    "quarantined_probes": QUARANTINED_PROBES,
+    "quarantined_episodes": QUARANTINED_EPISODES,
+    "processed_passes": PROCESSED_PASSES,
 }

@@ -239,6 +239,16 @@ class Store:
         self.commit({name: (parts, note)})
         return self.read_parts(name, new_parts)
 
+    def numbered(self, rows: DataFrame, groups: list[str], order: list[str], taken: list[str]) -> DataFrame:
+        """``rows`` with a new ``id`` each, greater than every id in the tables ``taken``.
+
+        Rows equal in ``groups`` are numbered in ``order``. Write the result once and read the ids back:
+        computing it again may number the rows otherwise.
+        """
+        last = max(self.read(name).agg(F.max("id")).first()[0] or 0 for name in taken)
+        placed = rows.repartition(*groups).sortWithinPartitions(*order)
+        return placed.withColumn("id", F.monotonically_increasing_id() + last + 1)
+
     def replace(self, name: str, df: DataFrame, note: str = "replace") -> int:
         """Record ``df`` as a new version of ``name``.  The rows are written
         to new folders first, so ``df`` may read the current version."""

@@ -4,8 +4,8 @@ Episodes depend on row order, but rows arrive out of order.  Each
 micro-batch is added to a pending table; once the stream's event time has
 moved ``delay`` past a row, no earlier row can still arrive, so pending
 rows up to that point are folded into the state table with the same batch
-fold, in ``(timestamp, id)`` order, and the rest keep waiting.  When the
-input has ended ``flush`` folds whatever is left.
+fold, in ``(timestamp, id)`` order, and the rest keep waiting.  ``result``
+shows the state with those folded in, without storing that.
 
 Each micro-batch ends in one store commit that records the new pending
 rows, the new state, the changed rows and the batch id together.  A batch
@@ -33,9 +33,25 @@ PROGRESS = StructType(
     ]
 )
 
-# Folds every remaining row once the input has ended.
+# Later than every row.
 END_OF_TIME = dt.datetime(9999, 12, 31)
-FLUSH_BATCH = -1
+
+
+class Progress:
+    """How far a stream has come: one stored row with its last batch and the latest event time seen."""
+
+    def __init__(self, store, stream: str):
+        self.store, self.stream = store, stream
+        store.schemas.setdefault("stream_progress", PROGRESS)
+
+    def last(self) -> tuple[int, dt.datetime | None]:
+        row = self.store.read("stream_progress").filter(F.col("stream") == self.stream).first()
+        return (-1, None) if row is None else (row.batch_id, row.event_time)
+
+    def moved(self, batch_id: int, event_time: dt.datetime | None) -> DataFrame:
+        """The table's rows once this stream has done ``batch_id``."""
+        others = self.store.read("stream_progress").filter(F.col("stream") != self.stream)
+        return others.unionByName(self.store.spark.createDataFrame([(self.stream, int(batch_id), event_time)], PROGRESS))
 
 
 class BufferedFold:
@@ -60,25 +76,15 @@ class BufferedFold:
         self.time_col = time_col
         self.key = key
         self.changes_table = changes_table
-        store.schemas.setdefault("stream_progress", PROGRESS)
-
-    def _progress(self) -> DataFrame:
-        return self.store.read("stream_progress").filter(F.col("stream") == self.name)
-
-    def seen(self, batch_id: int) -> bool:
-        return self._progress().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def event_time(self) -> dt.datetime | None:
-        return self._progress().agg(F.max("event_time")).first()[0]
+        self.progress = Progress(store, name)
 
-    def _step(self, batch: DataFrame | None, batch_id: int, event_time: dt.datetime | None, until: dt.datetime | None) -> None:
+    def _step(self, batch: DataFrame, batch_id: int, event_time: dt.datetime | None, until: dt.datetime | None) -> None:
         store = self.store
         changes = {}
         cur = store.current(self.pending_table)
         pending_parts = [] if cur is None else cur[1]
-        if batch is not None:
-            pending_parts, _ = store.stage_append(self.pending_table, batch, key=[self.key], parts=pending_parts)
-            changes[self.pending_table] = (pending_parts, f"{self.name} batch {batch_id}")
+        pending_parts, _ = store.stage_append(self.pending_table, batch, key=[self.key], parts=pending_parts)
+        changes[self.pending_table] = (pending_parts, f"{self.name} batch {batch_id}")
         if until is not None:
             pending = store.read_parts(self.pending_table, pending_parts)
             ready = pending.filter(F.col(self.time_col) <= ts_lit(until))
@@ -95,34 +101,30 @@ class BufferedFold:
                     changes[self.changes_table] = (all_changes, f"{self.name} changes")
                 rest = store.stage_replace(self.pending_table, pending.filter(F.col(self.time_col) > ts_lit(until)))
                 changes[self.pending_table] = (rest, f"{self.name} pending")
-        progress = store.current("stream_progress")
-        marker = store.spark.createDataFrame([(self.name, int(batch_id), event_time)], PROGRESS)
-        progress_parts, _ = store.stage_append("stream_progress", marker, parts=[] if progress is None else progress[1])
+        progress_parts = store.stage_replace("stream_progress", self.progress.moved(batch_id, event_time))
         changes["stream_progress"] = (progress_parts, f"{self.name} batch {batch_id} done")
         store.commit(changes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body."""
-        if self.seen(batch_id):
+        done, before = self.progress.last()
+        if batch_id <= done:
             return
         latest = batch.agg(F.max(self.time_col)).first()[0]
-        before = self.event_time()
         known = [t for t in (latest, before) if t is not None]
         event_time = max(known) if known else None
         self._step(batch, batch_id, event_time, None if event_time is None else event_time - self.delay)
 
-    def flush(self) -> DataFrame:
-        """Fold everything still pending (the input has ended) and return
-        the state."""
-        self._step(None, FLUSH_BATCH, self.event_time(), END_OF_TIME)
-        return self.store.read(self.state_table)
+    def result(self) -> DataFrame:
+        """The state with every row seen so far. Rows still pending stay so: earlier ones may yet arrive."""
+        return self.fold(self.store.read(self.state_table), self.store.read(self.pending_table), END_OF_TIME)
 
     def run(self, stream: DataFrame, checkpoint: str, once: bool = True, interval: str = "1 minute"):
         """Start the stream.  With ``once`` it processes what is available,
-        stops, flushes and returns the state; otherwise it runs on a
+        stops and returns ``result``; otherwise it runs on a
         processing-time trigger and returns the running query."""
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         if once:
             writer.trigger(availableNow=True).start().awaitTermination()
-            return self.flush()
+            return self.result()
         return writer.trigger(processingTime=interval).start()

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import ts_lit
 from fleetwatch.functions.schedule import QuietHours
+from fleetwatch.operators.cycle import cycle_summary
 from fleetwatch.plans.monitor import hourly_monitor_run
 from fleetwatch.schemas import PROBE_RESULTS
-from fleetwatch.sources.probes import drop_redeliveries
-from fleetwatch.streaming.buffered import END_OF_TIME, FLUSH_BATCH, PROGRESS
+from fleetwatch.sources.probes import drop_redeliveries, ingest_probes
+from fleetwatch.streaming.buffered import Progress
 
 SUMMARY = "cycle_ts timestamp_ntz, total_hosts bigint, online_hosts bigint, offline_hosts bigint, hosts_with_issues bigint"
 CYCLE_LENGTH = dt.timedelta(hours=1)
@@ -45,13 +46,7 @@ class CycleStream:
         store.schemas.setdefault("pending_probes", PROBE_RESULTS)
         store.schemas.setdefault("late_probes", PROBE_RESULTS)
         store.schemas.setdefault("cycle_summaries", store.spark.createDataFrame([], SUMMARY).schema)
-        store.schemas.setdefault("stream_progress", PROGRESS)
-
-    def _progress(self) -> DataFrame:
-        return self.store.read("stream_progress").filter(F.col("stream") == self.name)
-
-    def seen(self, batch_id: int) -> bool:
-        return self._progress().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        self.progress = Progress(store, self.name)
 
     def _run_ready(self, clock: dt.datetime | None) -> None:
         store = self.store
@@ -69,38 +64,33 @@ class CycleStream:
             store.append("cycle_summaries", summary, key=["cycle_ts"], note="cycle stream")
         store.replace("pending_probes", todo.filter(F.col("cycle_ts") > ts_lit(cutoff)), note="cycle stream pending")
 
-    def _mark(self, batch_id: int, clock) -> None:
-        marker = self.store.spark.createDataFrame([(self.name, int(batch_id), clock)], PROGRESS)
-        self.store.append("stream_progress", marker, note=f"{self.name} batch {batch_id} done")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.seen(batch_id):
+        done, before = self.progress.last()
+        if batch_id <= done:
             return
         with self.store.transaction():
             self.store.append("pending_probes", drop_redeliveries(batch), key=["seq"], note=f"batch {batch_id}")
             latest = batch.agg(F.max(F.coalesce("received_at", "timestamp"))).first()[0]
-            before = self._progress().agg(F.max("event_time")).first()[0]
             known = [t for t in (latest, before) if t is not None]
             clock = max(known) if known else None
             self._run_ready(clock)
-            self._mark(batch_id, clock)
+            self.store.replace("stream_progress", self.progress.moved(batch_id, clock), note=f"{self.name} batch {batch_id} done")
 
-    def flush(self) -> DataFrame:
-        """Run every cycle still waiting (the input has ended)."""
-        with self.store.transaction():
-            self._run_ready(END_OF_TIME)
-            self._mark(FLUSH_BATCH, self._progress().agg(F.max("event_time")).first()[0])
-        return self.store.read("cycle_summaries")
+    def result(self) -> DataFrame:
+        """Summaries of every cycle seen. Those still waiting for late captures are evaluated but not stored."""
+        done = self.store.read("cycle_summaries")
+        waiting = self.store.read("pending_probes").join(done.select("cycle_ts"), "cycle_ts", "left_anti")
+        inventory, nested, spec, _ = self.dims
+        return done.unionByName(cycle_summary(ingest_probes(waiting), inventory, nested, spec))
 
 
 def stream_cycles(probe_stream: DataFrame, store, inventory, nested, spec, muted, checkpoint: str,
                   delay: dt.timedelta = dt.timedelta(hours=2), once: bool = True, interval: str = "1 minute", **options):
     """Run the monitor on a stream of captures.  With ``once`` it processes
-    what is available, runs the remaining cycles and returns all cycle
-    summaries; otherwise it returns the running query."""
+    what is available and returns all cycle summaries; otherwise it returns the running query."""
     target = CycleStream(store, inventory, nested, spec, muted, delay, **options)
     writer = probe_stream.writeStream.foreachBatch(target.process).option("checkpointLocation", checkpoint)
     if once:
         writer.trigger(availableNow=True).start().awaitTermination()
-        return target.flush()
+        return target.result()
     return writer.trigger(processingTime=interval).start()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.schemas import HOST_STATUS
-from fleetwatch.streaming.buffered import PROGRESS
+from fleetwatch.streaming.buffered import Progress
 
 FACTS = (
     "workstation string, latest struct<timestamp:timestamp_ntz,id:bigint,issue_type:string,is_online:boolean,"
@@ -90,22 +90,16 @@ class HostSnapshotStream:
         self.store = store
         spark = store.spark
         store.schemas.setdefault("host_facts", spark.createDataFrame([], FACTS).schema)
-        store.schemas.setdefault("stream_progress", PROGRESS)
-
-    def seen(self, batch_id: int) -> bool:
-        progress = self.store.read("stream_progress")
-        return progress.filter((F.col("stream") == self.name) & (F.col("batch_id") == batch_id)).limit(1).count() > 0
+        self.progress = Progress(store, self.name)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.seen(batch_id):
+        if batch_id <= self.progress.last()[0]:
             return
         store = self.store
         facts = merge_facts(store.read("host_facts"), host_facts(batch))
         fact_parts = store.stage_replace("host_facts", facts)
         status_parts = store.stage_replace("workstation_status", snapshot(store.read_parts("host_facts", fact_parts)))
-        progress = store.current("stream_progress")
-        marker = store.spark.createDataFrame([(self.name, int(batch_id), None)], PROGRESS)
-        progress_parts, _ = store.stage_append("stream_progress", marker, parts=[] if progress is None else progress[1])
+        progress_parts = store.stage_replace("stream_progress", self.progress.moved(batch_id, None))
         store.commit({
             "host_facts": (fact_parts, f"batch {batch_id}"),
             "workstation_status": (status_parts, f"batch {batch_id}"),
