@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.schedule import QuietHours, is_quiet
 from fleetwatch.functions.columns import ts_lit
-from fleetwatch.operators import alerts, cycle, episodes, probes, reports, retention, validation
+from fleetwatch.operators import alerts, cycle, episodes, incidents, probes, reports, retention, validation
 from fleetwatch.schemas import ALERT_KEYS, PROBES_NORMALISED
 from fleetwatch.session import checkpoint_root
 from fleetwatch.sources import config, store as store_mod, tsv
@@ -386,6 +386,24 @@ def outbox(spark, folder, as_of=None, schedule=QuietHours(), enabled=True, store
     return store.read("outbox")
 
 
+# -- what lies behind failures ---------------------------------------------
+
+def shared_failures(spark, folder, as_of=None, min_hosts=2):
+    return incidents.shared_failures(_t(spark, folder, "workstation_mount_status"), _as_of(spark, folder, as_of), min_hosts)
+
+
+def affected_users(spark, folder, as_of=None):
+    return incidents.affected_users(_t(spark, folder, "workstation_mount_status"), _t(spark, folder, "host_observations"), _as_of(spark, folder, as_of))
+
+
+def monitoring_gaps(spark, folder, max_gap=dt.timedelta(hours=2)):
+    return incidents.monitoring_gaps(_t(spark, folder, "probe_results"), _t(spark, folder, "inventory"), max_gap)
+
+
+def remount_failure_reasons(spark, folder):
+    return incidents.remount_failure_reasons(_probes(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"))
+
+
 # -- the off-hours queue ---------------------------------------------------
 
 def pending_off_hours(spark, folder):
