@@ -1,20 +1,24 @@
 """Language-model scores from a subword lattice.
 
 A word can be spelled with the entries of an existing subword vocabulary in many ways. The
-forward recursion runs over all of them in log space and gives the word's marginal probability;
-entry weights start from the vocabulary's own scores and are fitted to the training words.
-Words seen in training also count as whole entries: they keep their share of the corpus
-less a discount, and the discounts pay for the lattice. A document's score is the log10 of
-the product over its words and its end, so every segmentation of the text is weighed.
+forward recursion runs over all of them in log space and gives the word's marginal probability.
+Entry weights start from the vocabulary's own scores and follow how often its entries spell the
+training words. Words seen in training also count as whole entries: they keep their share of the
+corpus less a discount, and the discounts pay for the lattice.
+
+Texts of different languages share few words, so each language has weights and word shares of its
+own. A document's score is the log10 of its probability summed over the languages that it may be
+in; its own language label is not looked at.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
-from math import exp, log, log10
+from dataclasses import dataclass
+from math import exp, log
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -23,80 +27,74 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.tables import settled, text_bytes
 
 MARK = "▁"  # begins the first entry of a word
-NO_ENTRY = -1e30
+PRIOR = 100.0  # entries that the vocabulary's own scores count for beside those of the training words
 
 
 @dataclass
 class Lattice:
-    """Log weights of vocabulary entries; ``stop`` and ``go_on`` end or extend a word after an entry."""
+    """Log weights of vocabulary entries, one for each language; ``stop`` ends a word after an entry.
 
-    weights: dict[str, float]
-    stop: float = log(0.5)
-    go_on: float = log(0.5)
-    table: dict[str, float | None] = field(init=False)
-
-    def __post_init__(self):
-        """Adds every beginning of an entry, without a weight: the search for entries stops where none begins."""
-        self.table = {entry[:i]: None for entry in self.weights for i in range(1, len(entry))} | self.weights
+    ``table`` also has every beginning of an entry, without weights: the search for entries stops
+    where none begins. ``spelled`` has the weights of single bytes, for characters without an entry.
+    """
 
-    @classmethod
-    def from_vocabulary(cls, model: bytes) -> Lattice:
-        """Weights that fall with the vocabulary's scores: they rank its entries, the most useful first."""
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        entries = [i for i in range(library.get_piece_size()) if not library.is_control(i) and not library.is_unknown(i)]
-        return cls.normalised({library.id_to_piece(i): 1 / (10 - min(0.0, library.get_score(i))) for i in entries}, 0.5)
+    table: dict[str, tuple[float, ...] | None]
+    spelled: list[tuple[float, ...]]
+    stop: tuple[float, ...]
 
     @classmethod
-    def normalised(cls, counts: dict[str, float], stop: float) -> Lattice:
-        """First entries of words and later ones are drawn from distributions of their own; byte entries serve both."""
-        first = sum(c for entry, c in counts.items() if entry[0] == MARK)
-        later = sum(c for entry, c in counts.items() if entry[0] != MARK)
-        return cls({entry: log(c / (first if entry[0] == MARK else later)) for entry, c in counts.items()}, log(stop), log(1 - stop))
-
-    def arcs(self, text: str) -> list[list[tuple[int, str | None, float]]]:
-        """For each position, the entries that end there: ``(start, entry, log weight)``."""
-        out: list[list[tuple[int, str | None, float]]] = [[] for _ in range(len(text) + 1)]
-        table, go_on, size = self.table, self.go_on, len(text)
+    def from_counts(cls, entries: dict[str, np.ndarray], spelled: np.ndarray) -> Lattice:
+        """First entries of words and later ones are drawn from distributions of their own; bytes are later ones.
+
+        Each entry and byte comes with its count in each language.
+        """
+        first = sum(n for entry, n in entries.items() if entry[0] == MARK)
+        later = sum((n for entry, n in entries.items() if entry[0] != MARK), spelled.sum(axis=0))
+        stop = first / (first + later)
+        extend = np.log((1 - stop) / later)
+        weights = {entry: tuple((np.log(n / first) if entry[0] == MARK else np.log(n) + extend).tolist()) for entry, n in entries.items()}
+        begun = {entry[:i]: None for entry in weights for i in range(1, len(entry))}
+        return cls(begun | weights, [tuple(row) for row in (np.log(spelled) + extend).tolist()], tuple(np.log(stop).tolist()))
+
+    def arcs(self, word: str) -> list[list[tuple[int, tuple[float, ...]]]]:
+        """For each position of the marked word, the entries that end there: ``(start, log weights)``."""
+        text = MARK + word
+        size, find = len(text), self.table.get
+        out: list[list[tuple[int, tuple[float, ...]]]] = [[] for _ in range(size + 1)]
         for start in range(size):
-            for end in range(start + 1, size + 1):
-                entry = text[start:end]
-                weight = table.get(entry, NO_ENTRY)
-                if weight is None:
+            if start and text[start] == MARK or not find(text[start]):
+                bytes_ = [self.spelled[byte] for byte in text[start].encode()]
+                out[start + 1].append((start, tuple(map(sum, zip(*bytes_)))))
+                if start and text[start] == MARK:  # entries with the mark only begin words
                     continue
-                if weight == NO_ENTRY:
+            for end in range(start + 1, size + 1):
+                weights = find(text[start:end], ())
+                if weights:
+                    out[end].append((start, weights))
+                elif weights is not None:
                     break
-                out[end].append((start, entry, weight + go_on if start else weight))
-            if text[start] not in self.weights:  # a character without an entry is spelled in bytes
-                spelled = sum(self.weights[f"<0x{byte:02X}>"] + go_on for byte in text[start].encode())
-                out[start + 1].append((start, None, spelled))
         return out
 
-    def forward(self, arcs: list) -> list[float]:
-        """Log probability of reaching each position, over all ways to get there."""
-        reached = [0.0]
-        for found in arcs[1:]:
-            ways = [reached[start] + weight for start, _, weight in found]
+    def log_probabilities(self, word: str) -> list[float]:
+        """Natural log of a word's marginal probability in each language."""
+        arcs = self.arcs(word)
+        return [_forward(arcs, language) + stop for language, stop in enumerate(self.stop)]
+
+
+def _forward(arcs: list, language: int) -> float:
+    """Log probability of reaching the last position, over all ways to get there."""
+    reached = [0.0]
+    for found in arcs[1:]:
+        if len(found) == 1:
+            start, weights = found[0]
+            reached.append(reached[start] + weights[language])
+        elif found:
+            ways = [reached[start] + weights[language] for start, weights in found]
             best = max(ways)
-            reached.append(best + log(sum([exp(way - best) for way in ways])) if len(ways) > 1 else best)
-        return reached
-
-    def log_probability(self, word: str) -> float:
-        """Natural log of a word's marginal probability."""
-        return self.forward(self.arcs(MARK + word))[-1] + self.stop
-
-    def expected(self, word: str, into: dict[str, float]) -> None:
-        """Adds to ``into`` how often each entry is expected in the word, over all its segmentations."""
-        arcs = self.arcs(MARK + word)
-        reached = self.forward(arcs)
-        share = [0.0] * len(arcs)  # of all ways, those that pass a position
-        share[-1] = 1.0
-        for end in range(len(arcs) - 1, 0, -1):
-            if share[end] > 1e-9:
-                for start, entry, weight in arcs[end]:
-                    part = share[end] * exp(reached[start] + weight - reached[end])
-                    share[start] += part
-                    if entry:
-                        into[entry] += part
+            reached.append(best + log(sum([exp(way - best) for way in ways])))
+        else:  # no entry ends within a character's bytes or a longer entry
+            reached.append(-1e300)
+    return reached[-1]
 
 
 def held_out_test():
@@ -104,138 +102,162 @@ def held_out_test():
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, n)``: how often each word occurs in training documents; words of held-out documents alone have 0."""
+def word_counts(docs: DataFrame, languages: list[str]) -> DataFrame:
+    """``(word, n0, n1, ...)``: how often each word occurs in the training documents of each language.
+
+    The end of a document counts as the empty word. Words of held-out documents alone have zeros.
+    Languages that are not listed count as the last one.
+    """
+    places = {language: place for place, language in enumerate(languages)}
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                train: Counter = Counter()
-                for held, text in zip(part["held_out"].to_pylist(), part["text"].to_pylist()):
+                found: list[Counter] = [Counter() for _ in languages]
+                for held, language, text in zip(*(part[name].to_pylist() for name in ("held_out", "language", "text"))):
+                    words = text.lower().split()
+                    words.append(b"")
                     if held:
-                        for word in text.lower().split():
-                            train[word] += 0
+                        found[0].update(dict.fromkeys(words, 0))
                     else:
-                        train.update(text.lower().split())
-                words = pa.array(list(train), pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([words, pa.array(train.values(), pa.int64())], ["word", "n"])
+                        found[places.get(language, -1)].update(words)
+                for place, counts in enumerate(found):
+                    words = pa.array(list(counts), pa.binary()).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays(
+                        [words, pa.array([place] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())], ["word", "place", "n"])
 
-    rows = docs.select(held_out_test().alias("held_out"), text_bytes().alias("text"))
-    return rows.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = docs.select("language", held_out_test().alias("held_out"), text_bytes().alias("text"))
+    return rows.mapInArrow(counted, "word string, place int, n long").groupBy("word").agg(
+        *(F.sum(F.when(F.col("place") == place, F.col("n")).otherwise(0)).alias(f"n{place}") for place in range(len(languages))))
 
 
-def fit(words: DataFrame, start: Lattice, rounds: int = 1) -> Lattice:
-    """Entry weights that make the distinct training words likely, each word counting once.
+def fit(words: DataFrame, vocabulary: bytes) -> Lattice:
+    """Entry weights by how often the vocabulary's entries spell the distinct training words of each language.
 
-    A round adds up expected entry counts in the tasks; the sums have one row per vocabulary entry.
+    The tasks add up counts, so the driver gets one row per vocabulary entry.
     """
-    lattice = start
-    for _ in range(rounds):
-        shared = words.sparkSession.sparkContext.broadcast(lattice)
-
-        def expected(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-            into: dict[str, float] = defaultdict(float)
-            for batch in batches:
-                for word in batch["word"].to_pylist():
-                    shared.value.expected(word, into)
-            yield pa.RecordBatch.from_arrays([pa.array(into, pa.string()), pa.array(into.values(), pa.float64())], ["entry", "n"])
-
-        found = words.where("n > 0").select("word").mapInArrow(expected, "entry string, n double")
-        counts = {row.entry: row.n for row in found.groupBy("entry").agg(F.sum("n").alias("n")).collect()}
-        if not counts:
-            return lattice
-        first = sum(n for entry, n in counts.items() if entry[0] == MARK)
-        lattice = Lattice.normalised({entry: counts.get(entry, 0.0) + 0.01 for entry in lattice.weights},
-                                     min(0.99, max(0.01, first / sum(counts.values()))))
-    return lattice
-
-
-def score_documents(docs: DataFrame, vocabulary: bytes, common_words: int = 100_000) -> DataFrame:
+    library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+    size, columns = library.get_piece_size(), words.columns[1:]
+
+    def spelled(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+        total = np.zeros((len(columns), size))
+        for batch in batches:
+            found = library.encode(batch["word"].to_pylist(), num_threads=1)
+            ids = np.fromiter((i for word in found for i in word), np.int64)
+            lengths = [len(word) for word in found]
+            for row, name in zip(total, columns):
+                row += np.bincount(ids, np.repeat(batch[name].to_numpy() > 0, lengths), size)
+        some = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(row[some]) for row in total)], ["id", *columns])
+
+    found = words.mapInArrow(spelled, ", ".join(["id long", *(f"{name} double" for name in columns)]))
+    counts = np.zeros((size, len(columns)))
+    for row in found.groupBy("id").agg(*(F.sum(name) for name in columns)).collect():
+        counts[row[0]] = row[1:]
+
+    own = np.array([1 / (10 - min(0.0, library.get_score(i))) for i in range(size)])  # scores rank the entries
+    counts += counts.sum(axis=1, keepdims=True) / 100 + PRIOR * (own / own.sum())[:, None]
+    usual = [i for i in range(size) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
+    return Lattice.from_counts({library.id_to_piece(i): counts[i] for i in usual},
+                               counts[[library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]])
+
+
+def score_documents(docs: DataFrame, vocabulary: bytes, common_words: int = 100_000, most_languages: int = 32) -> DataFrame:
     """Log10 probabilities of every row of ``docs(doc_id, text)`` under models learned from the training rows.
 
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``. Rows with the
     held-out test true are scored but not learned from. Tokens are the words, A-Z as a-z, and one end.
-    ``base_score`` uses add-0.1 word frequencies, ``score`` the lattice model above.
+    ``base_score`` uses add-0.1 word frequencies, ``score`` the lattice model above. Languages are those in
+    the column ``lang``, if there is one; beyond ``most_languages`` the rare ones are learned as one.
 
     The ``common_words`` most frequent words are looked up in the tasks; the others are joined, so the
     vocabulary may grow without bound. Missing and empty texts have the end alone. Without any training
     row the lattice keeps the vocabulary's own scores. Repeated rows are scored each, other columns are
     ignored, and an empty table gives an empty result.
     """
-    words = settled(word_counts(docs))
-    ends = docs.where(~held_out_test()).count()
-    tokens, distinct, once, twice = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), *(F.count_if(F.expr(test)) for test in ("n > 0", "n = 1", "n = 2"))).first()
-    tokens, distinct = tokens + ends, distinct + (ends > 0)
-    lattice = words.sparkSession.sparkContext.broadcast(fit(words, Lattice.from_vocabulary(vocabulary)))
+    language = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    docs = docs.select("doc_id", "text", language.alias("language"))
+    usual = docs.where(~held_out_test()).groupBy("language").count().orderBy(F.desc("count"), "language").limit(most_languages)
+    languages = [row.language for row in usual.collect()] or [""]
+    places = range(len(languages))
+    words = settled(word_counts(docs, languages))
+    lattice = words.sparkSession.sparkContext.broadcast(fit(words, vocabulary))
+
+    total = sum(F.col(f"n{k}") for k in places)
+    wanted = [F.count_if(total == 1), F.count_if(total == 2), F.count_if(total > 0)]
+    for k in places:
+        wanted += [F.sum(f"n{k}"), F.count_if(F.col(f"n{k}") > 0), F.sum(F.when(F.col("word") == "", F.col(f"n{k}")))]
+    once, twice, distinct, *rest = (value or 0 for value in words.agg(*wanted).first())
+    tokens_in, distinct_in, texts_in = np.array(rest, float).reshape(-1, 3).T
+    tokens = int(tokens_in.sum())
 
     discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    unseen = discount * distinct / tokens if tokens else 0.5
+    unseen = discount * distinct / tokens if tokens else 1.0
+    unseen_in = discount * distinct_in / tokens_in if tokens else np.ones(1)
     base_total = tokens + 0.1 * (distinct + 1)
-    end_base = log10((ends + 0.1) / base_total)
-    end_score = log10((ends - discount) / tokens if tokens else 0.5)
+    sums = ["n_known", "base_score", *(f"score{k}" for k in places)]
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            counts = batch["n"].to_pylist()
-            spelled = map(lattice.value.log_probability, batch["word"].to_pylist())
-            score = [_mixed((n - discount) / tokens if n else 0.0, log(unseen) + s) for n, s in zip(counts, spelled)]
-            base = [log10((n + 0.1) / base_total) for n in counts]
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(base), pa.array(score)], ["word", "n", "base", "score"])
-
-    scores = settled(words.mapInArrow(scored, "word string, n long, base double, score double"))
+            counts = np.stack([batch[f"n{k}"].to_numpy() for k in places], axis=1)
+            n = counts.sum(axis=1)
+            spelled = np.array([lattice.value.log_probabilities(word) for word in batch["word"].to_pylist()]).reshape(-1, len(languages))
+            with np.errstate(divide="ignore"):  # the log of no share is minus infinity
+                anywhere = np.logaddexp(np.log(np.maximum(n - discount, 0) / max(tokens, 1))[:, None], log(unseen) + spelled)
+                score = np.logaddexp(np.log(np.maximum(counts - discount, 0) / np.maximum(tokens_in, 1)), np.log(unseen_in) + anywhere)
+            columns = [(n > 0).astype(float), np.log10((n + 0.1) / base_total), *(score.T / log(10))]
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n), *map(pa.array, columns)], ["word", "n", *sums])
+
+    numbers = ", ".join(f"{name} double" for name in sums)
+    scores = settled(words.mapInArrow(scored, f"word string, n long, {numbers}"))
     top = scores.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
     common = docs.sparkSession.sparkContext.broadcast(
-        {w.encode(): (n > 0, b, s) for w, n, b, s in zip(*(top[c].to_pylist() for c in ("word", "n", "base", "score")))})
+        ({word.encode(): i for i, word in enumerate(top["word"].to_pylist())}, np.stack([top[name].to_numpy() for name in sums], axis=1)))
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         """One row per document with what the common words add up to, and one for each of its other words."""
-        known = common.value
+        known, values = common.value
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                rows, rest, times, totals = [], [], [], []
+                rows, rest, times, n_tokens, totals = [], [], [], [], []
                 for row, text in zip(part["row"].to_pylist(), part["text"].to_pylist()):
                     found = text.lower().split()
-                    n_known, base, score = 1 if ends else 0, end_base, end_score
+                    found.append(b"")
+                    places, often = [], []
                     for word, n in Counter(found).items():
-                        entry = known.get(word)
-                        if entry is None:
+                        place = known.get(word)
+                        if place is None:
                             rows.append(row)
                             rest.append(word)
                             times.append(n)
-                            totals.append(None)
+                            n_tokens.append(None)
                         else:
-                            n_known += n * entry[0]
-                            base += n * entry[1]
-                            score += n * entry[2]
+                            places.append(place)
+                            often.append(n)
                     rows.append(row)
-                    rest.append(None)
+                    rest.append(b" %d" % row["place"])  # no word has a space; missing words would all meet in one task
                     times.append(None)
-                    totals.append((len(found) + 1, n_known, base, score))
-                totals = pa.array([t and dict(zip(("n_tokens", "n_known", "base", "score"), t)) for t in totals], pa.struct(
-                    [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())]))
-                word = pa.array(rest, pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.struct([("place", pa.int64()), ("doc_id", pa.int64())])),
-                                                  word, pa.array(times, pa.int64()), totals], ["row", "word", "times", "doc"])
+                    n_tokens.append(len(found))
+                    totals.append(np.array(often, float) @ values[places] if places else np.zeros(len(sums)))
+                whole = np.array([n is not None for n in n_tokens], bool)
+                table = np.zeros((len(rows), len(sums)))
+                table[whole] = totals
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows, pa.struct([("place", pa.int64()), ("doc_id", pa.int64())])), pa.array(rest, pa.binary()).cast(pa.string()),
+                     pa.array(times, pa.int64()), pa.array(n_tokens, pa.int64()), *map(pa.array, table.T)], ["row", "word", "times", "n_tokens", *sums])
 
     rows = docs.select(F.struct(F.monotonically_increasing_id().alias("place"), F.col("doc_id").cast("long").alias("doc_id")).alias("row"),
                        text_bytes().alias("text"))
-    split = rows.mapInArrow(summed, "row struct<place long, doc_id long>, word string, times long, "
-                                    "doc struct<n_tokens long, n_known long, base double, score double>")
-    joined = split.join(scores, "word", "left")
-    add = lambda name, other: F.sum(F.coalesce(F.col(f"doc.{name}"), other)).alias(name)
-    return joined.groupBy("row").agg(
-        F.sum("doc.n_tokens").alias("n_tokens"),
-        add("n_known", F.when(F.col("n") > 0, F.col("times")).otherwise(0)),
-        add("base", F.col("times") * F.col("base")).alias("base_score"),
-        add("score", F.col("times") * F.col("score")).alias("score"),
-    ).select("row.doc_id", "n_tokens", "n_known", "base_score", "score").withColumns(
-        {"held_out": held_out_test(), "train_tokens": F.lit(tokens).cast("long")}
-    ).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-
-
-def _mixed(seen: float, spelled: float) -> float:
-    """Log10 of ``seen`` plus a probability given as its natural log."""
-    return log10(seen + exp(spelled)) if seen else spelled / log(10)
+    split = rows.mapInArrow(summed, f"row struct<place long, doc_id long>, word string, times long, n_tokens long, {numbers}").alias("split")
+    joined = split.join(scores.alias("scores"), "word", "left")
+    add = lambda name: F.sum(F.col(f"split.{name}") + F.coalesce(F.col("times") * F.col(f"scores.{name}"), F.lit(0.0))).alias(name)
+    in_each = F.array(*(F.col(f"score{k}") + float(np.log10((texts_in[k] or 1) / max(texts_in.sum(), 1))) for k in places))
+    best = F.array_max("in_each")
+    return joined.groupBy("row").agg(F.sum("n_tokens").alias("n_tokens"), *map(add, sums)).withColumn("in_each", in_each).select(
+        "row.doc_id", "n_tokens", F.round("n_known").cast("long").alias("n_known"), "base_score",
+        (best + F.log10(F.aggregate("in_each", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - best)))).alias("score"),
+    ).withColumns({"held_out": held_out_test(), "train_tokens": F.lit(tokens).cast("long")}
+                  ).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -83,20 +84,41 @@ def test_packed_rows_hold_each_id_once(spark):
 
 
 def test_lattice_sums_all_segmentations():
-    weights = {"▁": 1.0, "▁a": 2.0, "a": 1.0, "b": 3.0, "ab": 2.0, "ba": 1.0}
-    model = lattice.Lattice.normalised(weights, 0.5)
+    counts = {"▁": (1, 2), "▁a": (2, 1), "a": (1, 1), "b": (3, 1), "ab": (2, 5), "ba": (1, 1)}
+    model = lattice.Lattice.from_counts({entry: np.array(n, float) for entry, n in counts.items()}, np.ones((256, 2)))
 
-    def ways(text: str, first: bool) -> float:
+    def ways(text: str, language: int) -> float:
         if not text:
-            return math.exp(model.stop)
-        return sum(math.exp(w + (0 if first else model.go_on)) * ways(text[len(e):], False) for e, w in model.weights.items() if text.startswith(e))
-
-    assert math.isclose(model.log_probability("abab"), math.log(ways("▁abab", True)))
-
-
-def test_base_scores_are_word_frequencies(spark):
-    rows = {r.doc_id: r for r in lattice.score_documents(odd_rows(spark), tokenizer_file("piece_bpe_32k.model"), common_words=2).collect()}
-    assert len(rows) == 4 and rows[2].n_tokens == 1 and all(r.score <= 0 for r in rows.values())
+            return math.exp(model.stop[language])
+        return sum(math.exp(w[language]) * ways(text[len(e):], language) for e, w in model.table.items() if w and text.startswith(e))
+
+    for language, found in enumerate(model.log_probabilities("abab")):
+        assert math.isclose(found, math.log(ways("▁abab", language)))
+    assert all(math.isfinite(x) for word in ("", "▁", "é▁a", "漢字") for x in model.log_probabilities(word))
+
+
+@pytest.mark.parametrize("common_words", [2, 1000])
+def test_base_scores_are_word_frequencies(spark, common_words):
+    draw = random.Random(2)
+    docs = [(i, " ".join(draw.choices(["One", "two", "drei", "vier", f"x{i}"], k=i % 9)), draw.choice(["en", "de", None])) for i in range(80)] + [(None, None, None)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    held = {i: zlib.crc32(b"" if i is None else str(i).encode()) % 10 == 0 for i, _, _ in docs}
+    tokens = {i: [*(text or "").lower().split(), None] for i, text, _ in docs}
+    counts = Counter(token for i, found in tokens.items() if not held[i] for token in found)
+    total = sum(counts.values())
+    scored = lattice.score_documents(rows, tokenizer_file("piece_bpe_32k.model"), common_words).collect()
+    assert len(scored) == len(docs)
+    for r in scored:
+        base = sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in tokens[r.doc_id])
+        assert math.isclose(r.base_score, base) and r.score < 0
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            held[r.doc_id], len(tokens[r.doc_id]), sum(counts[token] > 0 for token in tokens[r.doc_id]), total)
+
+
+def test_scores_of_odd_rows(spark):
+    docs, model = odd_rows(spark), tokenizer_file("piece_bpe_32k.model")
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in lattice.score_documents(docs, model).collect()) == [(0, 1), (1, 4), (1, 4), (2, 1), (3, 10_001)]
+    assert lattice.score_documents(docs.limit(0), model).count() == 0
 
 
 def test_quality_measures_equal_brute_force(spark):
