@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import settled, text_bytes
+from fleetwatch.llm.tables import stored, text_bytes
 
 GRAM = 32  # bytes of the short strings that mark a window
 _CODES = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) | np.uint64(1)
@@ -183,10 +183,13 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(ids, pa.int64()), *columns], ["key", "doc_id", *names])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-    blocks = settled(
+    found = stored(
         texts.mapInArrow(cut, "key binary, doc_id long, mark long, content long, start long, stop long, again boolean")
         .groupBy("mark", "content", "key", "start", "stop", "again").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")))
-    classes = settled(blocks.groupBy("mark", "content").agg(
+    # most text never repeats: a mark that a single block has, and has once, needs no more work
+    shared = found.groupBy("mark").agg(F.sum("n").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("mark")
+    blocks = stored(found.join(shared, "mark", "left_semi"))
+    classes = stored(blocks.groupBy("mark", "content").agg(
         F.sum("n").alias("n"), F.max("again").alias("again"), F.min(F.struct("key", "doc_id", "start", "stop")).alias("at")))
     # a mark needs sorting if some block under it is the only one of its class but not of the mark
     open_marks = classes.groupBy("mark").agg(F.count("*").alias("classes"), F.min("n").alias("least"), F.max("again").alias("again"))
