@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.schedule import QuietHours, is_quiet
 from fleetwatch.functions.columns import ts_lit
-from fleetwatch.operators import alerts, cycle, episodes, incidents, probes, reports, retention, validation
+from fleetwatch.operators import alerts, availability, cycle, episodes, incidents, probes, reports, retention, validation
 from fleetwatch.schemas import ALERT_KEYS, PROBES_NORMALISED
 from fleetwatch.session import checkpoint_root
 from fleetwatch.sources import config, store as store_mod, tsv
@@ -244,10 +244,22 @@ def upsert_host_status(spark, folder, as_of=None, store_root=None):
     return store.read("workstation_status")
 
 
+def daily_availability(spark, folder, as_of=None, store_root=None):
+    """Bring the lasting daily record up to date with the stored checks and return it."""
+    store = store_mod.Store(spark, store_root or _scratch(spark, "store"))
+    availability.record_checks(store, _t(spark, folder, "workstation_mount_status"), _as_of(spark, folder, as_of))
+    return availability.daily_availability(store.read("daily_checks"))
+
+
 def apply_retention(spark, folder, as_of=None, keep_hours=168, store_root=None):
+    """Expired checks are counted in the daily record before they go."""
     names = ("workstation_mount_status", "software_availability", "mount_failures", "connectivity_issues")
     store = store_mod.store_from_folder(spark, store_root or _scratch(spark, "store"), folder, names)
-    return retention.apply_retention(store, _as_of(spark, folder, as_of), keep_hours)
+    as_of = _as_of(spark, folder, as_of)
+    reports.validate_keep_hours(keep_hours)
+    with store.transaction():
+        availability.record_checks(store, store.read("workstation_mount_status"), as_of)
+        return retention.apply_retention(store, as_of, keep_hours)
 
 
 # -- probes and passes -----------------------------------------------------

@@ -4,6 +4,7 @@ schema is ever inferred."""
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     ArrayType,
     BooleanType,
     DoubleType,
@@ -116,6 +117,11 @@ RULES = StructField("rules", ArrayType(StringType()))
 QUARANTINED_PROBES = StructType([*PROBE_RESULTS.fields, RULES])
 QUARANTINED_EPISODES = StructType([*EPISODES.fields, RULES])
 
+# Checks of each day, host and mount, kept when the checks themselves expire, and the checks counted in them.
+DAILY_CHECKS = _struct(("day", DateType()), ("workstation", StringType()), ("mount_point", StringType()), ("checks", LongType()),
+                       ("successful", LongType()), ("first_failure_at", TS))
+COUNTED_CHECKS = _struct(("id", LongType()), ("timestamp", TS))
+
 # Passes whose results are stored.
 PROCESSED_PASSES = _struct(("cycle_ts", TS), ("workstation", StringType()))
 
@@ -142,6 +148,8 @@ TABLES = {
     "outbox": OUTBOX,
     "queue_acks": QUEUE_ACKS,
     "alert_keys": ALERT_KEYS,
+    "daily_checks": DAILY_CHECKS,
+    "counted_checks": COUNTED_CHECKS,
     "probes": PROBES_NORMALISED,
     "quarantine": QUARANTINE,
     "quarantined_probes": QUARANTINED_PROBES,

@@ -46,6 +46,8 @@ DATE_PARTITIONED = {
     "workstation_mount_status": "timestamp",
     "software_availability": "timestamp",
     "off_hours_issues": "detected_at",
+    "daily_checks": "day",
+    "counted_checks": "timestamp",
 }
 
 # Tables stored as one folder per value of this column, so a filter on it
@@ -209,6 +211,20 @@ class Store:
         days = {r[0] for r in df.select(F.to_date(F.col(time_col))).distinct().collect()}
         return [p for p in parts if part_date(p) is None or part_date(p) in days]
 
+    def read_days_of(self, name: str, df: DataFrame) -> DataFrame:
+        """The current rows of ``name`` on the days that ``df`` has."""
+        cur = self.current(name)
+        return self.read_parts(name, self._parts_for_keys(name, df, [] if cur is None else cur[1]))
+
+    def merge_days(self, name: str, df: DataFrame, combine) -> int:
+        """New version in which ``combine`` has made one table of ``df`` and the
+        stored rows of its days; other days are kept without being read."""
+        cur = self.current(name)
+        parts = [] if cur is None else cur[1]
+        near = self._parts_for_keys(name, df, parts)
+        merged = combine(self.read_parts(name, near).unionByName(df))
+        return self.replace_parts(name, [p for p in parts if p not in near], merged, note="merge")
+
     def adopt(self, name: str, path: str, note: str = "adopted") -> int:
         """Make existing files (read-only to the store) the current version."""
         return self._record(name, [path], note)
