@@ -133,7 +133,7 @@ def runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _edge_windows(blocks: DataFrame, length: int, chunk: int = 1_000_000) -> DataFrame:
+def _edge_windows(blocks: DataFrame, length: int, chunk: int = 300_000) -> DataFrame:
     """Repeated windows ``(mark, content, first, last)`` of the blocks ``(mark, content, bytes)``."""
 
     def sort_chunk(held: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
