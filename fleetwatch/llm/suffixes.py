@@ -11,8 +11,9 @@ repeats. So the work is first cut into blocks that can be sorted apart:
 3. What is left are blocks that share a mark but differ in part, as at the edge of a copied
    passage. One block of each class is sent to the task of its mark, which sorts all suffixes of
    the blocks with the difference-cover algorithm and compares the prefixes of neighbours.
-
-Step 3 handles the differing blocks of a mark together; copies never add to them.
+4. A passage inside many different texts gives its mark a different block in each of them. The
+   blocks of such crowded marks are not brought together: their single windows are counted by
+   hash, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import stored, text_bytes
 
 GRAM = 32  # bytes of the short strings that mark a window
+CHUNK = 300_000  # bytes of blocks from which a sort begins; marks with more are crowded
 _CODES = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) | np.uint64(1)
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -133,8 +135,8 @@ def runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _edge_windows(blocks: DataFrame, length: int, chunk: int = 300_000) -> DataFrame:
-    """Repeated windows ``(mark, content, first, last)`` of the blocks ``(mark, content, bytes)``."""
+def _sorted_windows(blocks: DataFrame, length: int) -> DataFrame:
+    """Repeated windows ``(mark, content, first, last)`` of the blocks ``(mark, content, bytes)``, for marks that are not crowded."""
 
     def sort_chunk(held: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
         found = [(*key, first, last) for key, flags in zip(held, repeated_windows(list(held.values()), length)) for first, last in runs(flags)]
@@ -146,7 +148,7 @@ def _edge_windows(blocks: DataFrame, length: int, chunk: int = 300_000) -> DataF
         size, last = 0, None
         for batch in batches:
             for mark, content, data in zip(*(batch[name].to_pylist() for name in ("mark", "content", "bytes"))):
-                if mark != last and size >= chunk:  # only blocks of one mark can have windows in common
+                if mark != last and size >= CHUNK:  # only blocks of one mark can have windows in common
                     yield sort_chunk(held)
                     held, size = {}, 0
                 last = mark
@@ -160,6 +162,27 @@ def _edge_windows(blocks: DataFrame, length: int, chunk: int = 300_000) -> DataF
         sort_marks, "mark long, content long, first long, last long")
 
 
+def _counted_windows(blocks: DataFrame, ends: DataFrame, length: int) -> DataFrame:
+    """Like ``_sorted_windows``, for any number of blocks under a mark; ``ends(mark, content, at)`` has the number of windows of each block."""
+
+    def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mark, content, data in zip(*(batch[name].to_pylist() for name in ("mark", "content", "bytes"))):
+                n = len(data) - length + 1
+                for start in range(0, n, 10_000):
+                    places = range(start, min(start + 10_000, n))
+                    hashes = [xxhash.xxh3_64_intdigest(data[at:at + length]) - (1 << 63) for at in places]
+                    columns = [[mark] * len(places), [content] * len(places), places, hashes]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["mark", "content", "at", "window"])
+
+    windows = blocks.mapInArrow(hash_windows, "mark long, content long, at long, window long")
+    single = windows.groupBy("mark", "window").agg(F.count("*").alias("n"), F.min("content").alias("content"), F.min("at").alias("at")).where("n = 1")
+    # what lies between two single windows of a block is repeated
+    before = F.lag("at", 1, -1).over(Window.partitionBy("mark", "content").orderBy("at"))
+    return single.select("mark", "content", "at").unionByName(ends).withColumn("first", before + 1).where("first < at").select(
+        "mark", "content", "first", F.col("at").alias("last"))
+
+
 def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """``(key, spans)``: the byte ranges that go, for each text that has any; ``key`` is the MD5 of the text.
 
@@ -192,17 +215,22 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     classes = stored(blocks.groupBy("mark", "content").agg(
         F.sum("n").alias("n"), F.max("again").alias("again"), F.min(F.struct("key", "doc_id", "start", "stop")).alias("at")))
     # a mark needs sorting if some block under it is the only one of its class but not of the mark
-    open_marks = classes.groupBy("mark").agg(F.count("*").alias("classes"), F.min("n").alias("least"), F.max("again").alias("again"))
-    open_marks = open_marks.where("least = 1 and (classes > 1 or again)").select("mark")
-    wanted = classes.join(open_marks, "mark", "left_semi").groupBy("at.key", "at.doc_id").agg(
-        F.collect_list(F.struct("mark", "content", "at.start", "at.stop")).alias("blocks"))
+    size = F.col("at.stop") - F.col("at.start") + length - 1
+    open_marks = classes.groupBy("mark").agg(
+        F.count("*").alias("classes"), F.min("n").alias("least"), F.max("again").alias("again"), (F.sum(size) > CHUNK).alias("crowded"))
+    open_marks = stored(open_marks.where("least = 1 and (classes > 1 or again)").select("mark", "crowded"))
+    unsettled = classes.join(open_marks, "mark")
+    wanted = unsettled.groupBy("at.key", "at.doc_id").agg(
+        F.collect_list(F.struct("mark", "crowded", "content", "at.start", "at.stop")).alias("blocks"))
     keyed = texts.withColumn("key", F.unhex(F.md5("text")))
     holders = keyed.join(wanted.withColumnRenamed("doc_id", "holder"), "key").where(F.col("doc_id").eqNullSafe(F.col("holder")))
     edges = holders.select("text", F.explode("blocks").alias("block")).select(
-        "block.mark", "block.content",
+        "block.mark", "block.crowded", "block.content",
         F.substring("text", F.col("block.start").cast("int") + 1, (F.col("block.stop") - F.col("block.start")).cast("int") + length - 1).alias("bytes"))
     alone = F.col("n") == 1
-    some = _edge_windows(edges, length).join(classes.where(alone).select("mark", "content"), ["mark", "content"], "left_semi")
+    ends = unsettled.where("crowded").select("mark", "content", (F.col("at.stop") - F.col("at.start")).alias("at"))
+    again = _sorted_windows(edges.where("not crowded"), length).unionByName(_counted_windows(edges.where("crowded"), ends, length))
+    some = again.join(classes.where(alone).select("mark", "content"), ["mark", "content"], "left_semi")
     part = blocks.join(some, ["mark", "content"]).select("key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length - 1).alias("stop"))
     whole = blocks.join(classes.where(~alone).select("mark", "content"), ["mark", "content"], "left_semi").select("key", "start", (F.col("stop") + length - 1).alias("stop"))
     return part.unionByName(whole).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from pyspark import cloudpickle
 
 from fleetwatch.llm import simhash, suffixes, warc
 from fleetwatch.llm.components import connected_components
@@ -77,6 +79,29 @@ def test_repeated_passages_equal_brute_force(spark):
         assert (r.n_removed, r.n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_passage_in_many_texts_is_never_sorted_at_once(spark, monkeypatch):
+    draw, length, passage = random.Random(6), 64, "".join(random.Random(7).choices("abcdefgh", k=80))
+    texts = ["".join([*draw.choices("0123456789", k=50), passage, *draw.choices("0123456789", k=50)]) for _ in range(9000)]
+    seen = Counter(text[i:i + length] for text in texts for i in range(len(text) - length + 1))
+    sort = suffixes.repeated_windows
+
+    def bounded(blocks, length):
+        assert sum(map(len, blocks)) <= 600_000
+        return sort(blocks, length)
+
+    monkeypatch.setattr(suffixes, "repeated_windows", bounded)
+    cloudpickle.register_pickle_by_value(suffixes)  # workers get the bounded sort too
+    try:
+        found = suffixes.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length).collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(suffixes)
+    assert len(found) == len(texts)
+    for r in found:
+        text = texts[r.row.doc_id]
+        gone = {j for i in range(len(text) - length + 1) if seen[text[i:i + length]] > 1 for j in range(i, i + length)}
+        assert bytes(r.kept).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
 def test_audit_finds_damaged_records(spark, scratch):
     kind = "page_id long, url string, html string, size string"
     pages = [(1, "u", "<p>WARC/1.0\r\nx</p>", "c"), (None, None, None, "c"), *((i, "v", f"page {i} " * 50, "c") for i in range(2, 60))]
