@@ -32,7 +32,7 @@ ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol pre section table ul".split())
 # Elements, and words in class, id and role, that mark what is around an article
-AROUND = frozenset("nav footer aside form button select dialog head".split())
+AROUND = frozenset("nav footer aside button select dialog head".split())
 AROUND_LABELS = frozenset("""
     ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo
     cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo related
@@ -40,24 +40,47 @@ AROUND_LABELS = frozenset("""
 """.split())
 
 
+COMMENT_LABELS = frozenset("comment comments disqus replies reply".split())  # these may be longer than the article
+# Labels such as no-sidebar tell about the page, not about the element
+_LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
+
+
+@dataclass(eq=False)
+class Element:
+    tag: str
+    path: str
+    parent: Element | None
+    around: bool  # it, or an element that it is in, is around the article for sure
+    doubtful: float  # for labels, forms and headers: around the article unless more than this share of it is inside
+    n_chars: int = 0
+
+    def line(self) -> Iterator[Element]:
+        """The element and all that it is in."""
+        at: Element | None = self
+        while at:
+            yield at
+            at = at.parent
+
+
 @dataclass
 class Block:
     path: str
     text: str
+    element: Element
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """Text blocks in page order, without those that are around the article by their tags or labels."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, around
+def page_blocks(page: str) -> Iterator[Block]:
+    """Text blocks in page order, without those inside elements that are never part of an article."""
+    root = Element("", "", None, False, 0)
+    stack = [root]
     text: list[str] = []
     at = 0
 
     def flush() -> Iterator[Block]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if words and not (stack and stack[-1][2]):
-            block = next((path for tag, path, _ in reversed(stack) if tag not in INLINE), "")
-            yield Block(block, words)
+        if words and not stack[-1].around:
+            yield Block(next(element.path for element in reversed(stack) if element.tag not in INLINE), words, stack[-1])
 
     while found := _MARKUP.search(page, at):
         text.append(page[at:found.start()])
@@ -74,28 +97,54 @@ def blocks(page: str) -> Iterator[Block]:
         if tag in VOID or tag in RAW:
             continue
         if closing:
-            if any(open_tag == tag for open_tag, _, _ in stack):
-                while stack.pop()[0] != tag:
+            if any(element.tag == tag for element in stack):
+                while stack.pop().tag != tag:
                     pass
             continue
         ended = ENDS.get(tag, {"p"} if tag in CLOSES_P else set())
         level = len(stack)
-        while level and (stack[level - 1][0] in INLINE or stack[level - 1][0] in ended):
+        while stack[level - 1].tag in INLINE or stack[level - 1].tag in ended:
             level -= 1
-            if stack[level][0] in ended:
+            if stack[level].tag in ended:
                 del stack[level:]
-        _, parent, around = stack[-1] if stack else ("", "", False)
+        parent = stack[-1]
         labels = " ".join(" ".join(filter(None, groups)) for groups in _LABELS.findall(attributes)).lower()
-        around = around or tag in AROUND or not AROUND_LABELS.isdisjoint(re.split(r"[^a-z]+", labels))
-        around = around or tag == "header" and not re.search(r"\b(article|main)\b", parent)
-        stack.append((tag, parent if tag in INLINE else f"{parent}/{tag}{'.' + labels if labels else ''}", around))
+        words = set(re.split(r"[^a-z]+", _LAYOUT.sub("", labels)))
+        doubtful = tag == "form" or words & AROUND_LABELS or tag == "header" and not re.search(r"\b(article|main)\b", parent.path)
+        share = 0.9 if words & COMMENT_LABELS else 0.5 if doubtful else 0
+        path = parent.path if tag in INLINE else f"{parent.path}/{tag}{'.' + labels if labels else ''}"
+        stack.append(Element(tag, path, parent, parent.around or tag in AROUND, share))
     text.append(re.sub(r"<[/!a-zA-Z][^>]*\Z", "", page[at:]))  # a page may break off within a tag
     yield from flush()
 
 
+def blocks(page: str) -> list[Block]:
+    """Text blocks in page order, without those that are around the article by their tags or labels.
+
+    Labels, forms and headers do not count for an element that holds most of the article: of the longest
+    ``article`` element, else of the longest ``main``, else of the page. Comments must hold nearly all of it.
+    """
+    found = list(page_blocks(page))
+    if not any(element.doubtful for block in found for element in block.element.line()):
+        return found
+    for block in found:
+        for element in block.element.line():
+            element.n_chars += len(block.text)
+    elements = {element: None for block in found for element in block.element.line()}
+    article = max(elements, key=lambda element: (element.tag == "article", element.tag == "main", element.n_chars))
+    inside: dict[Element, int] = defaultdict(int)  # characters of the article in each element
+    for block in found:
+        line = list(block.element.line())
+        if article in line:
+            for element in line:
+                inside[element] += len(block.text)
+    left_out = {element for element in elements if element.doubtful and inside[element] <= element.doubtful * article.n_chars}
+    return [block for block in found if left_out.isdisjoint(block.element.line())]
+
+
 def main_text(page: str, threshold: float = 0.1) -> str:
     """Text of the blocks whose tag path has at least ``threshold`` of the best path's ratio, joined by spaces."""
-    found = list(blocks(page))
+    found = blocks(page)
     if not found:
         return ""
     sums: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])  # blocks, characters, punctuation marks

@@ -143,6 +143,18 @@ def test_main_text_leaves_out_what_is_around():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>Menu") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><div class=sidebar>Old news.</div><p>{}</p></body>",
+    "<body><div class='no-sidebar'><p>{}</p></div><div class='comments'><p>Me too, and so on, and so on, and so on, and so on.</p></div></body>",
+    "<body><form action='/'><nav>Menu</nav><div><p>{}</p></div></form></body>",
+    "<body><div id='share'><article><p>{}</p></article></div><div class='comments'><article>Me too!</article></div></body>",
+    "<body><main class='widget'><p>{}</p></main><form>Your name, please.</form></body>",
+])
+def test_labels_do_not_drop_what_holds_the_article(page):
+    text = "One, two, three. Four, five."
+    assert html_text.main_text(page.format(text)) == text
+
+
 def test_fingerprints_tell_edits_from_other_texts():
     terms = [f"w{i}".encode() for i in range(4000)]
     lexicon = imatch.Lexicon.of(terms)
