@@ -4,7 +4,9 @@ A page is a list of text blocks, each under a path of tags from the root. Paths
 blocks are long and full of punctuation hold the article; menus and links are short and
 have none. Text length and punctuation are summed for each path, smoothed with the paths
 that share its parent (a heading belongs to its paragraphs), fused into one ratio, and the
-paths above a threshold are kept.
+paths above a threshold are kept. The threshold follows the typical block of prose, so a single
+long block does not lift it. Lists, tables and captions are short too; they are kept where they lie
+within the article.
 """
 
 from __future__ import annotations
@@ -142,8 +144,24 @@ def blocks(page: str) -> list[Block]:
     return [block for block in found if left_out.isdisjoint(block.element.line())]
 
 
+def typical_ratio(found: list[tuple[float, Block]]) -> float:
+    """Median ratio of the blocks with punctuation, each counted by its characters up to 100; without any, the best ratio."""
+    prose = sorted((ratio, min(len(block.text), 100)) for ratio, block in found if _PUNCTUATION.search(block.text))
+    left = sum(weight for _, weight in prose) / 2
+    for ratio, weight in prose:
+        left -= weight
+        if left <= 0:
+            return ratio
+    return max(ratio for ratio, _ in found)
+
+
 def main_text(page: str, threshold: float = 0.1) -> str:
-    """Text of the blocks whose tag path has at least ``threshold`` of the best path's ratio, joined by spaces."""
+    """Text of the article's blocks, joined by spaces.
+
+    These are the blocks whose tag path has at least ``threshold`` of the typical ratio, all others between
+    the first and the last of them, and all in the innermost element that holds most of their text, unless that is the
+    whole page.
+    """
     found = blocks(page)
     if not found:
         return ""
@@ -160,8 +178,18 @@ def main_text(page: str, threshold: float = 0.1) -> str:
         return length * (1 + marks)
 
     ratios = {block.path: ratio(block.path) for block in found}
-    least = threshold * max(ratios.values())
-    return " ".join(block.text for block in found if ratios[block.path] >= least)
+    least = threshold * typical_ratio([(ratios[block.path], block) for block in found])
+    kept = [i for i, block in enumerate(found) if ratios[block.path] >= least]
+    if not kept:
+        return ""
+    held: dict[Element, int] = defaultdict(int)
+    for i in kept:
+        for element in found[i].element.line():
+            held[element] += len(found[i].text)
+    total = sum(len(found[i].text) for i in kept)
+    holder = next((element for element in found[max(kept, key=lambda i: len(found[i].text))].element.line() if 2 * held[element] > total), None)
+    whole_page = holder is None or holder.tag in ("", "html", "body")
+    return " ".join(block.text for i, block in enumerate(found) if kept[0] <= i <= kept[-1] or not whole_page and holder in block.element.line())
 
 
 def extract_text(pages: DataFrame, threshold: float = 0.1) -> DataFrame:

@@ -155,6 +155,23 @@ def test_labels_do_not_drop_what_holds_the_article(page):
     assert html_text.main_text(page.format(text)) == text
 
 
+def test_short_parts_of_an_article_are_kept():
+    prose = "One, two, three, four, five and many more words of the same kind. " * 6
+    item = "A point of some sixty characters, as lists in articles have"
+    inside = f"<h1>Title</h1><p>{prose}</p><ul><li>{item}</li><li>Short</li></ul><table><tr><td>Cell<td>7</table><p>{prose}</p><figure><figcaption>Caption</figcaption></figure>"
+    text = " ".join(f"Title {prose} {item} Short Cell 7 {prose} Caption".split())
+    menu = "<div><a>Home</a></div><div><a>Contact</a></div>"
+    assert html_text.main_text(f"<body>{menu}<article>{inside}</article>{menu}</body>") == text
+    assert html_text.main_text(f"<body>{menu}<div class=text>{inside}</div>{menu}</body>") == text
+
+
+def test_one_long_block_does_not_drop_the_others():
+    long, prose = "Some words, and more, and more; " * 100, "An ordinary paragraph, with a few marks. It has two sentences."
+    parts = "".join(f"<div><p>{prose}</p></div>" for _ in range(10))
+    page = f"<body><div><a>Home</a></div><section><blockquote>{long}</blockquote></section>{parts}<div><a>Contact</a></div></body>"
+    assert html_text.main_text(page) == " ".join([long.strip(), *[prose] * 10])
+
+
 def test_fingerprints_tell_edits_from_other_texts():
     terms = [f"w{i}".encode() for i in range(4000)]
     lexicon = imatch.Lexicon.of(terms)
