@@ -21,6 +21,13 @@ BOILERPLATE = (
     "lorem ipsum", "privacy policy", "read more", "share this", "sign up", "subscribe to", "terms of use",
 )
 WINDOW = 5
+# Signs with a meaning: marks of headings, lists and quotes, emphasis, and amounts such as $5 and 7 %
+MARKUP = (
+    r"^\s*(?:(?:#{1,6}|[*>])\s+)+(?=.*[\p{L}\p{N}])|(?<![*\w])(\*{1,3})(?=[^\s*])([^*]*[^\s*])\1(?!\*)"
+    r"|\$(?=\d)|(?<=\d)\s?%(?!%)")
+TABLE_ROW = r"^\s*\|.*\|\s*$"
+TABLE_RULE = r"^\s*\|?\s*:?-+:?\s*(?:\|\s*:?-+:?\s*)+\|?\s*$"  # the line below the head of a table
+UNSPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # all but scripts without spaces
 
 
 def words_of(text: Column) -> Column:
@@ -44,12 +51,23 @@ def suspicious(text: Column, n_symbols: Column) -> Column:
     return reduce(Column.__or__, signs, n_symbols > 0)
 
 
-def line_fails(line: Column) -> Column:
-    """True for lines of symbols, of menu entries or of stock phrases."""
-    words = count_of(F.trim(line), " ") + 1
-    noisy = 2 * (count_of(line, "#*$%&<>") + stacked(line)) > words
-    menu = 5 * count_of(line, "|") >= words
-    stock = (words <= 20) & F.lower(line).rlike("|".join(BOILERPLATE))
+def table_widths(lines: Column) -> Column:
+    """How many bars the rows of each Markdown table among the lines have."""
+    return F.transform(F.filter(lines, lambda line: line.rlike(TABLE_RULE)), lambda line: count_of(line, "|"))
+
+
+def line_fails(line: Column, tables: Column) -> Column:
+    """True for lines of symbols, of menu entries or of stock phrases; ``tables`` has the widths of the text's tables.
+
+    Signs are held against words and characters, as some languages have no spaces.
+    """
+    words, size = count_of(F.trim(line), " ") + 1, F.length(F.trim(line))
+    marks, signs = stacked(line), lambda text: count_of(text, "#*$%&<>")
+    many = lambda n: (2 * (n + marks) > words) & (10 * n + 20 * marks > size) & ((marks > 0) | (n > 2) | (2 * n > size))
+    noisy = many(signs(line)) & many(signs(F.regexp_replace(line, MARKUP, "$2")))
+    bars = count_of(line, "|")
+    menu = (bars > 0) & (5 * bars >= words) & (30 * bars >= size) & ~line.rlike(TABLE_ROW) & ~F.array_contains(tables, bars)
+    stock = (words <= 20) & (size <= 200) & F.lower(line).rlike("|".join(BOILERPLATE))
     return noisy | menu | stock
 
 
@@ -79,7 +97,7 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 10, most_r
     """The verdict on every row of ``docs``: its columns in the struct ``row``, the measures, ``base_failed``, ``kept`` and ``cleaned``.
 
     ``cleaned`` is the text without its failing lines. ``base_failed`` is true below ``least_words``
-    words or if over ``most_repeated`` percent of the words lie in repeated runs. ``kept`` is false if
+    words (two characters count as one in scripts without spaces) or if over ``most_repeated`` percent of the words lie in repeated runs. ``kept`` is false if
     ``base_failed``, or if failing lines held more than the share ``most_lost`` of the text's characters.
     A missing text counts as empty and is not kept. Repeated rows are judged each, missing ids change
     nothing, columns of ``docs`` cannot clash with the measures, and an empty table gives an empty result.
@@ -91,18 +109,21 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 10, most_r
         "filled": F.filter("lines", lambda line: line.rlike(f"[^{SPACES}]")),
         "n_symbols": count_of(F.col("text"), SYMBOLS).cast("long"),
     })
-    good = F.filter("lines", lambda line: ~line_fails(line))
+    tables = F.when(F.col("text").contains("|"), table_widths(F.col("lines"))).otherwise(F.array().cast("array<int>"))
+    rows = rows.withColumn("tables", tables)
+    good = F.filter("lines", lambda line: ~line_fails(line, F.col("tables")))
     cleaned = F.when(suspicious(F.col("text"), F.col("n_symbols")), F.array_join(good, "\n")).otherwise(F.col("text"))
     n_words = F.size("words").cast("long")
+    short = (n_words < least_words) & (F.length(F.regexp_replace("text", UNSPACED, "")) < 2 * least_words)
     rows = rows.withColumns({
         "n_words": n_words,
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
         "n_dup_lines": (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long"),
-        "base_failed": (n_words < least_words) | (100 * F.col("n_repeat_words") > most_repeated * n_words),
+        "base_failed": short | (100 * F.col("n_repeat_words") > most_repeated * n_words),
         "cleaned": cleaned,
     })
     lost = F.length("text") - F.length("cleaned") > most_lost * F.length("text")
     # A filter on a plain column is rewritten in terms of the columns behind it, step by step, and grows
     # beyond measure here. A row number keeps it where it is.
     here = F.monotonically_increasing_id() >= 0
-    return rows.withColumn("kept", ~F.col("base_failed") & ~lost & here).drop("text", "words", "lines", "filled")
+    return rows.withColumn("kept", ~F.col("base_failed") & ~lost & here).drop("text", "words", "lines", "filled", "tables")

@@ -136,6 +136,18 @@ def test_quality_measures_equal_brute_force(spark):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_clean_lines_with_signs_are_kept(spark):
+    good = ["## Introduction", "**Note**", "* An item", "> ## Quoted", "Q&A", "| Name | Age |", "|---|---|", "| Ann | 7 |", "|5%|$3|7%|",
+            "Name | Age", "--- | ---", "Ann | 7", "今年的销售额比去年增长了百分之五以上，利润率达到了7%，研发与R&D投入也在增加。"]
+    bad = ["###", "$$$ win### big***", "Home | About | Contact | Help", "Buy now!!!!!! Now!!!!!!", "Read more", "* * *", "&&&"]
+    prose = "These are ten plain words that make the text long enough."
+    chinese = "我们今天去了公园，看到了很多花和树，天气也非常好。"
+    texts = ["\n".join([prose, *good]), "\n".join([prose * 9, *bad]), chinese, "短。"]
+    found = {r.row.doc_id: r for r in line_quality.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].cleaned for i in range(4)] == [texts[0], prose * 9, chinese, "短。"]
+    assert [found[i].base_failed for i in (0, 2, 3)] == [False, False, True]
+
+
 def test_main_text_leaves_out_what_is_around():
     page = ("<html><head><title>t</title></head><body><nav><a>Menu</a></nav><article><h1>Title</h1><p>One &amp; <b>t</b>wo,\n three."
             "<p>Four.<div class='comment-list'>Me too!</div></article><form>Name</form><footer>End</footer></body>")
