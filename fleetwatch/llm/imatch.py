@@ -45,13 +45,15 @@ class Lexicon:
     def fingerprint(self, text: bytes) -> str:
         """Signatures of 8 hex digits each, one after another.
 
-        A text without any term of the lexicon in any subset is known by all its words instead.
+        A text without any term of the lexicon in any subset is known by its own words instead: each signature
+        is that of one word, drawn at random but alike for all texts, so a changed word alters only a few.
         """
         terms = set(text.lower().split())
         places = np.array(sorted(self.places[term] for term in terms if term in self.places), np.int64)
         held = self.subsets[places]
         if not held.any():
-            return xxhash.xxh32_hexdigest(b" ".join(sorted(terms))) * SIGNATURES
+            drawn = (min(terms, key=lambda term: (xxhash.xxh32_intdigest(term, i), term), default=b"") for i in range(SIGNATURES))
+            return "".join(map(xxhash.xxh32_hexdigest, drawn))
         return "".join(xxhash.xxh32_hexdigest(places[held[:, i]].tobytes()) if some else NONE
                        for i, some in enumerate(held.any(axis=0).tolist()))
 

@@ -193,3 +193,9 @@ def test_fingerprints_tell_edits_from_other_texts():
     assert lexicon.fingerprint(one) == prints[0]
     assert imatch.likeness(prints[0], prints[1]) > imatch.likeness(prints[0], prints[2])
     assert imatch.likeness(lexicon.fingerprint(b""), lexicon.fingerprint(b"")) == 1.0
+
+
+def test_texts_without_lexicon_terms_stay_alike_after_an_edit():
+    lexicon, words = imatch.Lexicon.of([b"other"]), [f"w{i}".encode() for i in range(100)]
+    one, edited, another = (lexicon.fingerprint(b" ".join(part)) for part in (words, [*words[1:], b"new"], [b"x" + word for word in words]))
+    assert imatch.likeness(one, edited) > 0.8 and imatch.likeness(one, another) == 0
