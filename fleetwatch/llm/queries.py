@@ -11,6 +11,7 @@ from fleetwatch.llm.lattice import score_documents
 from fleetwatch.llm.line_quality import judge
 from fleetwatch.llm.memo import tokenizer_file
 from fleetwatch.llm.packing import pack_documents
+from fleetwatch.llm.piece_codec import encode_pieces
 from fleetwatch.llm.simhash import near_duplicates
 from fleetwatch.llm.suffixes import remove_repeats
 from fleetwatch.llm.tables import read_table
@@ -48,9 +49,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    found = encode_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
-    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _digests(encode_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, begin and end included, and of the text they decode to."""
+    return _digests(encode_pieces(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model")))
+
+
+def _digests(encoded: DataFrame) -> DataFrame:
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
