@@ -24,7 +24,7 @@ from fleetwatch.operators import alerts, availability, cycle, episodes, incident
 from fleetwatch.schemas import ALERT_KEYS, PROBES_NORMALISED
 from fleetwatch.session import checkpoint_root
 from fleetwatch.sources import config, store as store_mod, tsv
-from fleetwatch.sources.probes import drop_redeliveries, ingest_probes as _ingest
+from fleetwatch.sources.probes import drop_redeliveries, ingest_probes as _ingest, normalised
 from fleetwatch.sources.tables import read_table
 
 DIMENSIONS = ("inventory", "nested_mounts", "software_spec", "muted_hosts")
@@ -72,6 +72,11 @@ def _probes(spark, folder) -> DataFrame:
     return _ingest(_t(spark, folder, "probe_results"))
 
 
+def _captures(spark, folder) -> DataFrame:
+    """Captures with their re-deliveries, for the pass evaluation, which ignores repeats."""
+    return normalised(_t(spark, folder, "probe_results"))
+
+
 def _dims(spark, folder):
     return [_t(spark, folder, n) for n in DIMENSIONS]
 
@@ -319,50 +324,48 @@ def validate_rows(spark, folder, store_root=None):
 
 
 def reconcile_mounts(spark, folder):
-    return cycle.reconcile_mounts(_probes(spark, folder), _t(spark, folder, "inventory"))
+    return cycle.reconcile_mounts(_captures(spark, folder), _t(spark, folder, "inventory"))
 
 
 def resolve_nested_mounts(spark, folder):
-    return cycle.resolve_nested_mounts(_probes(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"))
+    return cycle.resolve_nested_mounts(_captures(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"))
 
 
 def remount_candidates(spark, folder, attempt_fix=True):
-    return cycle.remount_candidates(_probes(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"), attempt_fix)
+    return cycle.remount_candidates(_captures(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"), attempt_fix)
 
 
 def remount_outcomes(spark, folder, attempt_fix=True):
-    return cycle.remount_outcomes(_probes(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"), attempt_fix)
+    return cycle.remount_outcomes(_captures(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"), attempt_fix)
 
 
 def software_checks(spark, folder):
-    return cycle.software_checks(_probes(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "software_spec")).drop(
-        "mount_pos", "pkg_pos"
-    )
+    return cycle.software_checks(_captures(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "software_spec"))
 
 
 def cycle_issues(spark, folder):
     inv, nested, spec, _ = _dims(spark, folder)
-    return cycle.cycle_issues(_probes(spark, folder), inv, nested, spec)
+    return cycle.cycle_issues(_captures(spark, folder), inv, nested, spec)
 
 
 def cycle_reports(spark, folder, attempt_fix=True):
     inv, nested, spec, _ = _dims(spark, folder)
-    return cycle.cycle_reports(_probes(spark, folder), inv, nested, spec, attempt_fix)
+    return cycle.cycle_reports(_captures(spark, folder), inv, nested, spec, attempt_fix)
 
 
 def cycle_summary(spark, folder):
     inv, nested, spec, _ = _dims(spark, folder)
-    return cycle.cycle_summary(_probes(spark, folder), inv, nested, spec)
+    return cycle.cycle_summary(_captures(spark, folder), inv, nested, spec)
 
 
 def critical_hosts(spark, folder):
     inv, nested, spec, _ = _dims(spark, folder)
-    return cycle.critical_hosts(_probes(spark, folder), inv, nested, spec)
+    return cycle.critical_hosts(_captures(spark, folder), inv, nested, spec)
 
 
 def mute_alerts(spark, folder):
     inv, nested, spec, muted = _dims(spark, folder)
-    return cycle.mute_alerts(cycle.critical_hosts(_probes(spark, folder), inv, nested, spec), muted)
+    return cycle.mute_alerts(cycle.critical_hosts(_captures(spark, folder), inv, nested, spec), muted)
 
 
 def alert_subjects(spark, folder, prefix="Alert: "):
@@ -381,7 +384,7 @@ def route_alerts(spark, folder, schedule=QuietHours(), enabled=True, store_root=
     """Store every pass's alert in the outbox or the off-hours queue; ``message`` may name sender and recipients."""
     inv, nested, spec, muted = _dims(spark, folder)
     store = store_mod.store_from_folder(spark, store_root or _scratch(spark, "alerts"), folder, ["off_hours_issues"])
-    evaluation = cycle.PassEvaluation(_probes(spark, folder), inv, nested, spec, materialize=True)
+    evaluation = cycle.PassEvaluation(_captures(spark, folder), inv, nested, spec, materialize=True)
     found = alerts.route_alerts(store, evaluation, muted, schedule, enabled, **message)
     evaluation.release()
     return found

@@ -1,23 +1,14 @@
 """Evaluation of monitoring passes from normalised probes.
 
-A pass is one host in one monitor cycle, ``(cycle_ts, workstation)``, that
-has a ping capture; it is online when its latest ping exited 0.  From the
-listing of an online pass the expected mounts are reconciled, nested mounts
-resolved, remounts planned and judged, required software checked, and the
-pass's issues, report, summary and alert rows derived.
-
-``PassEvaluation`` builds each of these intermediate tables once and every
-query reads them from there, so one query plan scans each probe kind once
-and a run that writes several outputs can materialise the intermediates
-(``materialize=True``, cached until ``release``) instead of recomputing
-them per output.
-
-All joins are equi-joins on the pass, the listing's ``seq`` or the host.
-The inventory and package lists are dimensions: adaptive execution
-broadcasts them when their measured size is small and otherwise uses a
-shuffle join with skew splitting, so a host probed far more often than the
-rest does not land in one task.  Per-pass aggregates are partial (map-side)
-and bounded by the host's configured mounts and packages.
+A pass is one host in one monitor cycle, ``(cycle_ts, workstation)``, that has a ping capture; it is
+online when its latest ping exited 0. From the listings of a pass the expected mounts are reconciled,
+nested mounts resolved, remounts planned and judged, required software checked, and the pass's
+issues, report, summary and alert rows derived.
+
+All captures of a pass meet in one row (``captures_by_pass``), so the captures are read and shuffled
+once, whatever is asked of them. That row is bounded by the commands one monitor runs on one host in
+one cycle, and a host probed far more often than the rest still spreads over its many cycles. What a
+host should have (``host_plans``) joins by host name; the rest is array functions within the row.
 """
 
 from __future__ import annotations
@@ -28,16 +19,15 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.text import RULE_TYPES, listing_issue_columns, listing_rule
-from fleetwatch.operators.probes import listing_success, parse_mount_listings, pass_users
+from fleetwatch.functions.text import listing_issue_columns, listing_rule
+from fleetwatch.operators.probes import listed_mounts, outcome_columns, user_columns
 from fleetwatch.session import checkpoint_root
-from fleetwatch.sources.config import expand_software_spec, expected_mounts
 
 PASS = ["cycle_ts", "workstation"]
 
 ISSUE_FIELDS = ("type", "severity", "description", "mount_point", "software", "raw_error")
 
-ISSUE_ARRAY = "array<struct<type:string,severity:string,description:string,mount_point:string,software:string,raw_error:string>>"
+ISSUE_ARRAY = f"array<struct<{','.join(f'{name}:string' for name in ISSUE_FIELDS)}>>"
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -47,27 +37,99 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _long(value) -> Column:
-    return F.lit(value).cast("long")
-
-
 def _null_string() -> Column:
     return F.lit(None).cast("string")
 
 
+def _first_where(rows: Column, field: str, key: Column, wanted: str) -> Column:
+    """``wanted`` of the first struct in ``rows`` whose ``field`` is ``key``, else null."""
+    return F.get(rows[wanted], (F.array_position(rows[field], key) - 1).cast("int"))
+
+
+def captures_by_pass(probes: DataFrame, tracking: bool = True) -> DataFrame:
+    """One row for each cycle and host with what all its captures say.
+
+    Every aggregate ignores repeats, so re-delivered captures may be left in. Arrays are in capture
+    order, newest first for remounts and packages.
+    """
+    kind = F.col("probe")
+
+    def latest(probe: str, *fields: str) -> Column:
+        return F.max_by(F.struct(*fields), F.when(kind == probe, F.col("seq"))).alias(probe)
+
+    def every(probe: str, *fields, newest_first: bool = False) -> Column:
+        return F.sort_array(F.collect_set(F.when(kind == probe, F.struct("seq", *fields))), asc=not newest_first).alias(probe)
+
+    output = ("exit_code", "stdout", "stderr")
+    package = F.when(F.col("mount_point").isNotNull() & F.col("software_name").isNotNull(), F.struct("mount_point", "software_name"))
+    # collecting before the shuffle would only sort the rows once more
+    grouped = probes.repartition(*PASS).groupBy(*PASS).agg(
+        latest("ping", "exit_code", "timestamp", "stderr", "monitored_by"),
+        latest("who", "exit_code", "stdout", "timed_out"),
+        every("mount_list", "timestamp", "monitored_by", *output),
+        every("mount_recheck", "mount_point", *output, newest_first=True),
+        every("software", package.alias("package"), F.col("stdout").contains("1").alias("ok"), newest_first=True),
+        F.collect_set(F.when((kind == "remount") & (F.col("exit_code") == 0), F.col("mount_point"))).alias("remounted"),
+    )
+
+    def listing(row: Column) -> Column:
+        kept = [row[name].alias(name) for name in ("seq", "timestamp", "monitored_by")]
+        return F.struct(*kept, *outcome_columns(row.getField), listed_mounts(row["stdout"]).alias("listed"))
+
+    def explained(row: Column) -> Column:
+        error = row["error_message"]
+        issue = F.when(~row["success"], F.struct(*listing_issue_columns(error, listing_rule(error))))
+        return row.withField("issue", issue)
+
+    def relisting(row: Column) -> Column:
+        device = _first_where(listed_mounts(row["stdout"]), "mount_point", row["mount_point"], "device")
+        return F.struct(row["mount_point"].alias("mount_point"), F.when(outcome_columns(row.getField)[0], device).alias("device"))
+
+    return grouped.select(
+        *PASS, "ping", F.struct(*user_columns(tracking, field=F.col("who").getField)).alias("who"),
+        F.transform(F.transform("mount_list", listing), explained).alias("listings"),
+        F.filter(F.transform("mount_recheck", relisting), lambda row: row["device"].isNotNull()).alias("relisted"),
+        F.col("software").alias("packages"), "remounted",
+    )
+
+
+def host_plans(inventory: DataFrame, nested: DataFrame | None = None, spec: DataFrame | None = None) -> DataFrame:
+    """What each configured host should have: its distinct mounts in configured order, each with the
+    mounts it may be nested in and the packages it must hold.
+
+    Packages carry their place in the specification: first the row of their mount, then their own in its list.
+    """
+    rows = inventory.select("host", "host_pos", F.posexplode_outer("mounts").alias("mount_pos", "mount_point"))
+    expected = rows.groupBy("host", "mount_point").agg(F.min("mount_pos").alias("mount_pos"), F.min("host_pos").alias("host_pos"))
+    parents = F.lit(None).cast("array<string>").alias("parents")
+    packages = F.lit(None).cast("array<struct<spec_pos:bigint,pkg_pos:int,software_name:string>>").alias("packages")
+    if nested is not None:
+        expected = expected.join(nested.groupBy(F.col("child").alias("mount_point")).agg(F.collect_set("parent").alias("parents")), "mount_point", "left")
+        parents = F.col("parents")
+    if spec is not None:
+        listed = spec.select(F.monotonically_increasing_id().alias("spec_pos"), "mount", "software").select(
+            "spec_pos", F.col("mount").alias("mount_point"), F.posexplode("software").alias("pkg_pos", "software_name"))
+        first = listed.groupBy("mount_point", "software_name").agg(F.min(F.struct("spec_pos", "pkg_pos")).alias("at"))
+        by_mount = first.groupBy("mount_point").agg(F.sort_array(F.collect_list(F.struct("at.spec_pos", "at.pkg_pos", "software_name"))).alias("packages"))
+        expected = expected.join(by_mount, "mount_point", "left")
+        packages = F.col("packages")
+    mount = F.when(F.col("mount_pos").isNotNull(), F.struct("mount_pos", "mount_point", parents, packages))
+    return expected.groupBy(F.col("host").alias("workstation")).agg(
+        F.min("host_pos").alias("host_pos"), F.sort_array(F.collect_list(mount)).alias("expected"))
+
+
 class PassEvaluation:
-    """Intermediate tables of the evaluation of every pass in ``probes``
-    (normalised captures), each built once.
+    """The evaluation of every pass in ``probes`` (normalised captures, repeats allowed).
 
-    With ``materialize`` the tables that feed several outputs are cached
-    (memory, spilling to disk) until ``release``; a lost executor's blocks
-    are recomputed from their short, non-iterative lineage.
+    ``evaluated`` holds one row for each pass; the other tables are read off it. With ``materialize``
+    it is cached (memory, spilling to disk) until ``release``, for runs that write several outputs; a
+    lost executor's part is computed again from the captures.
     """
 
     def __init__(
         self,
         probes: DataFrame,
-        inventory: DataFrame | None,
+        inventory: DataFrame,
         nested: DataFrame | None = None,
         spec: DataFrame | None = None,
         attempt_fix: bool = True,
@@ -75,336 +137,194 @@ class PassEvaluation:
         materialize: bool = False,
     ):
         self.probes = probes
-        self.inventory = inventory
-        self.nested = nested
-        self.spec = spec
+        self.plans = host_plans(inventory, nested, spec)
         self.attempt_fix = attempt_fix
         self.tracking = tracking
         self.materialize = materialize
-        self._kept: list[DataFrame] = []
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Drop the cached intermediates once the outputs are written."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
-
-    # -- facts of each pass -------------------------------------------
-    @cached_property
-    def expected(self) -> DataFrame:
-        """Distinct expected mounts of each host with their first position."""
-        return expected_mounts(self.inventory).select(
-            F.col("host").alias("workstation"), "mount_pos", "mount_point", "host_pos"
-        )
-
-    @cached_property
-    def passes(self) -> DataFrame:
-        """Every probed pass and whether the host answered its latest ping."""
-        return self._keep(
-            self.probes.filter(F.col("probe") == "ping")
-            .groupBy(*PASS)
-            .agg(F.max(F.struct("seq", "exit_code")).alias("_p"))
-            .select(*PASS, F.coalesce(F.col("_p.exit_code") == 0, F.lit(False)).alias("online"))
-        )
-
-    @cached_property
-    def online(self) -> DataFrame:
-        return self.passes.filter("online").select(*PASS)
-
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        """Every listing and re-listing with its success, error text and the
-        number of the error rule it matches."""
-        success = F.coalesce(listing_success(), F.lit(False))
-        error = (
-            F.when(success, _null_string())
-            .when(F.coalesce(F.col("stderr"), F.lit("")) != "", F.col("stderr"))
-            .otherwise(F.concat(F.lit("Exit code "), F.coalesce(F.col("exit_code"), F.lit(-1)).cast("string")))
-        )
-        rows = self.probes.filter(F.col("probe").isin("mount_list", "mount_recheck")).select(
-            "seq", "probe", *PASS, "mount_point", success.alias("success"), error.alias("error_message")
-        )
-        return rows.withColumn("_rule", F.when(~F.col("success"), listing_rule(F.col("error_message"))))
-
-    @cached_property
-    def listings(self) -> DataFrame:
-        return self.outcomes.filter(F.col("probe") == "mount_list").drop("probe", "mount_point")
 
     @cached_property
-    def latest_listing(self) -> DataFrame:
-        """Per pass, its latest listing."""
-        return (
-            self.listings.groupBy(*PASS)
-            .agg(F.max(F.struct("seq", "success", "error_message", "_rule")).alias("_l"))
-            .select(*PASS, F.col("_l.seq").alias("listing_seq"), F.col("_l.success").alias("success"),
-                    F.col("_l.error_message").alias("error_message"), F.col("_l._rule").alias("_rule"))
+    def evaluated(self) -> DataFrame:
+        """Per cycle and host: contact, users, and arrays of its mounts, packages and issues."""
+        online = F.coalesce(F.col("ping.exit_code") == 0, F.lit(False))
+        latest = F.get("listings", F.size("listings") - 1)
+        rows = (
+            captures_by_pass(self.probes, self.tracking)
+            .join(self.plans, "workstation", "left")
+            .select(*PASS, F.col("ping").isNotNull().alias("probed"), "ping", "host_pos", online.alias("online"), F.coalesce("who.users", F.lit(0).cast("long")).alias("users"),
+                    F.col("who.user_list").alias("user_list"), latest.alias("latest"), "listings", "expected", "packages", "remounted", "relisted")
+            .withColumn("mounts", self._mounts())
+            .withColumn("software", _software())
+            .withColumn("issues", _issues())
+            .drop("expected", "packages", "remounted", "relisted", "listings")
         )
+        return rows.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else rows
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Parsed lines of every listing and re-listing."""
-        return self._keep(parse_mount_listings(self.probes))
+    def release(self) -> None:
+        """Drop the cached evaluation once the outputs are written."""
+        if self.materialize:
+            self.evaluated.unpersist()
+
+    def _mounts(self) -> Column:
+        """Each expected mount in each successful listing of the pass, and how its remount ended.
+
+        ``listed_as`` is the device it is listed with, null if it isn't listed; ``device`` is the one after a remount that worked.
+        """
+        may_fix = F.lit(bool(self.attempt_fix)) & (F.col("users") == 0)
+
+        def seen(listing: Column, mount: Column) -> Column:
+            return F.struct(
+                listing["seq"].alias("seq"), listing["timestamp"].alias("timestamp"), listing["monitored_by"].alias("monitored_by"),
+                mount["mount_pos"].alias("mount_pos"), mount["mount_point"].alias("mount_point"),
+                _first_where(listing["listed"], "mount_point", mount["mount_point"], "device").alias("listed_as"),
+                F.coalesce(F.arrays_overlap(mount["parents"], listing["listed"]["mount_point"]), F.lit(False)).alias("nested"))
+
+        def judged(mount: Column) -> Column:
+            missing = mount["listed_as"].isNull() & ~mount["nested"]
+            tried = missing & may_fix & F.array_contains("remounted", mount["mount_point"])
+            device = F.when(tried, _first_where(F.col("relisted"), "mount_point", mount["mount_point"], "device"))
+            fields = ("seq", "timestamp", "monitored_by", "mount_pos", "mount_point", "listed_as", "nested")
+            return F.struct(*[mount[name].alias(name) for name in fields], missing.alias("missing"), device.alias("device"))
+
+        good = F.filter("listings", lambda listing: listing["success"])
+        return F.transform(F.flatten(F.transform(good, lambda listing: F.transform("expected", lambda mount: seen(listing, mount)))), judged)
 
+    # -- mounts ----------------------------------------------------------
     @cached_property
-    def listed(self) -> DataFrame:
-        """Per listing and listed mount point: the device of its last line."""
-        return (
-            self.lines.filter(F.col("probe") == "mount_list")
-            .groupBy("seq", "mount_point")
-            .agg(F.max_by("device", "line_no").alias("_device"))
-        )
+    def mounts(self) -> DataFrame:
+        """``_mounts`` as rows."""
+        return self.evaluated.select(*PASS, "users", F.inline("mounts"))
 
-    @cached_property
-    def users(self) -> DataFrame:
-        return pass_users(self.probes, self.tracking)
+    def _states(self, state: Column, device: Column) -> DataFrame:
+        return self.mounts.select("seq", *PASS, "mount_pos", "mount_point", state.alias("state"), device.alias("device"), F.lit("nfs").alias("filesystem"))
 
-    # -- mounts ----------------------------------------------------------
     @cached_property
     def reconciled(self) -> DataFrame:
-        ok = self.listings.filter("success").select("seq", *PASS)
-        listed = self.listed.withColumn("_listed", F.lit(True))
-        return (
-            ok.join(self.expected.drop("host_pos"), "workstation")
-            .join(listed, ["seq", "mount_point"], "left")
-            .select(
-                "seq", *PASS, "mount_pos", "mount_point",
-                F.when(F.col("_listed"), F.lit("mounted")).otherwise(F.lit("not_mounted")).alias("state"),
-                F.when(F.col("_listed"), F.col("_device")).otherwise(F.lit("")).alias("device"),
-                F.lit("nfs").alias("filesystem"),
-            )
-        )
+        return self._states(F.when(F.col("listed_as").isNull(), "not_mounted").otherwise("mounted"), F.coalesce("listed_as", F.lit("")))
 
     @cached_property
     def resolved(self) -> DataFrame:
-        rec = self.reconciled
-        if self.nested is None:
-            return self._keep(rec)
-        parents = self.listed.select("seq", F.col("mount_point").alias("parent"))
-        pairs = self.nested.select(F.col("child").alias("mount_point"), "parent").distinct()
-        hits = (
-            rec.select("seq", "mount_point")
-            .join(pairs, "mount_point")
-            .join(parents, ["seq", "parent"], "left_semi")
-            .select("seq", "mount_point")
-            .distinct()
-            .withColumn("_nested", F.lit(True))
-        )
-        nested_hit = F.coalesce(F.col("_nested"), F.lit(False))
-        return self._keep(
-            rec.join(hits, ["seq", "mount_point"], "left").select(
-                "seq", *PASS, "mount_pos", "mount_point",
-                F.when(nested_hit, F.lit("nested_mount")).otherwise(F.col("state")).alias("state"),
-                F.when(nested_hit, F.lit("")).otherwise(F.col("device")).alias("device"),
-                "filesystem",
-            )
-        )
+        state = F.when(F.col("nested"), "nested_mount").when(F.col("missing"), "not_mounted").otherwise("mounted")
+        return self._states(state, F.when(F.col("nested"), "").otherwise(F.coalesce("listed_as", F.lit(""))))
 
     @cached_property
     def candidates(self) -> DataFrame:
-        missing = self.resolved.filter(F.col("state") == "not_mounted")
-        users = F.coalesce(F.col("users"), _long(0))
-        remount = F.lit(bool(self.attempt_fix)) & (users == 0)
-        return missing.join(self.users.select(*PASS, "users"), PASS, "left").select(
-            "seq", *PASS, "mount_point", "mount_pos",
-            users.alias("users"),
+        remount = F.lit(bool(self.attempt_fix)) & (F.col("users") == 0)
+        return self.mounts.filter("missing").select(
+            "seq", *PASS, "mount_point", "users",
             F.when(remount, F.lit("remount")).otherwise(F.lit("skip")).alias("action"),
-            F.when(remount, _null_string()).when(users > 0, F.lit("users active")).otherwise(F.lit("fixing disabled")).alias("reason"),
+            F.when(remount, _null_string()).when(F.col("users") > 0, F.lit("users active")).otherwise(F.lit("fixing disabled")).alias("reason"),
         )
 
     @cached_property
     def remounts(self) -> DataFrame:
-        keys = [*PASS, "mount_point"]
-        planned = self.candidates.filter(F.col("action") == "remount")
-        remount_ok = (
-            self.probes.filter((F.col("probe") == "remount") & (F.col("exit_code") == 0))
-            .select(*keys).distinct().withColumn("_rc", F.lit(True))
-        )
-        good_rechecks = self.outcomes.filter((F.col("probe") == "mount_recheck") & F.col("success")).select(
-            "seq", F.col("mount_point").alias("_target")
-        )
-        relisted = (
-            self.lines.filter(F.col("probe") == "mount_recheck")
-            .join(good_rechecks, "seq")
-            .filter(F.col("mount_point") == F.col("_target"))
-            .groupBy(*keys)
-            .agg(F.max(F.struct("seq", "line_no", "device")).alias("_l"))
-            .select(*keys, F.col("_l.device").alias("_dev"))
-        )
-        worked = F.coalesce(F.col("_rc"), F.lit(False)) & F.col("_dev").isNotNull()
-        return self._keep(
-            planned.join(remount_ok, keys, "left").join(relisted, keys, "left").select(
-                "seq", *PASS, "mount_point", "mount_pos",
-                worked.alias("remounted"),
-                F.when(worked, F.lit("remounted")).otherwise(F.lit("not_mounted")).alias("state"),
-                F.when(worked, F.col("_dev")).otherwise(F.lit("")).alias("device"),
-            )
+        worked = F.col("device").isNotNull()
+        return self.mounts.filter(F.col("missing") & (F.col("users") == 0) & F.lit(bool(self.attempt_fix))).select(
+            "seq", *PASS, "mount_point",
+            worked.alias("remounted"),
+            F.when(worked, F.lit("remounted")).otherwise(F.lit("not_mounted")).alias("state"),
+            F.coalesce("device", F.lit("")).alias("device"),
         )
 
-    @cached_property
-    def states(self) -> DataFrame:
-        """Final state of each expected mount of each successful listing."""
-        fixed = self.remounts.filter("remounted").select("seq", "mount_point", F.lit(True).alias("_fixed"))
-        return self.resolved.join(fixed, ["seq", "mount_point"], "left").withColumn(
-            "state", F.when(F.col("_fixed"), F.lit("remounted")).otherwise(F.col("state"))
-        ).drop("_fixed")
-
-    # -- software ------------------------------------------------------
+    # -- software and issues ---------------------------------------------
     @cached_property
     def software(self) -> DataFrame:
-        mount_rules = [rule for rule, kind in RULE_TYPES.items() if kind == "mount_failure"]
-        covered_listing = self.latest_listing.filter(F.col("success") | F.col("_rule").isin(*mount_rules)).select(*PASS)
-        covered = self.online.join(covered_listing, PASS, "left_semi")
-        packages = (
-            expand_software_spec(self.spec)
-            .groupBy(F.col("mount").alias("mount_point"), "software_name")
-            .agg(F.min("pkg_pos").alias("pkg_pos"))
-        )
-        wanted = covered.join(self.expected.select("workstation", "mount_point", "mount_pos"), "workstation").join(packages, "mount_point")
-        results = (
-            self.probes.filter(F.col("probe") == "software")
-            .groupBy(*PASS, "mount_point", "software_name")
-            .agg(F.max(F.struct("seq", "stdout")).alias("_s"))
-            .select(*PASS, "mount_point", "software_name", F.col("_s.stdout").contains("1").alias("_ok"))
-        )
-        return self._keep(
-            wanted.join(results, [*PASS, "mount_point", "software_name"], "left").select(
-                *PASS, "mount_point", "software_name",
-                F.concat(F.col("mount_point"), F.lit("/"), F.col("software_name")).alias("software_path"),
-                F.coalesce(F.col("_ok"), F.lit(False)).alias("is_accessible"),
-                "mount_pos", "pkg_pos",
-            )
-        )
-
-    # -- issues ----------------------------------------------------------
-    @cached_property
-    def issues_ordered(self) -> DataFrame:
-        """Issues of all listed passes, online or not, with their order inside the pass: the
-        listing error, then missing mounts in inventory order, then
-        packages in spec order."""
-        errors = (
-            self.listings.filter(~F.col("success"))
-            .select(*PASS, "seq", "error_message", *listing_issue_columns(F.col("error_message"), F.col("_rule")))
-            .filter(F.col("severity") != "info")
-            .select(*PASS, *_issue(0, F.col("seq"), F.lit(0), F.col("issue_type"), F.col("severity"),
-                                    F.col("description"), None, None, F.col("error_message")))
-        )
-        missing = (
-            self.resolved.filter(F.col("state") == "not_mounted")
-            .select(*PASS, *_issue(1, F.col("mount_pos"), F.col("seq"), F.lit("mount_failure"), F.lit("critical"),
-                                    F.concat(F.lit("Mount point "), F.col("mount_point"), F.lit(" is not mounted")),
-                                    F.col("mount_point"), None, None))
-        )
-        software = self.software.filter(~F.col("is_accessible")).select(
-            *PASS, *_issue(2, F.col("mount_pos"), F.col("pkg_pos"), F.lit("software_missing"), F.lit("warning"),
-                           F.concat(F.lit("Software "), F.col("software_name"), F.lit(" not accessible on "), F.col("mount_point")),
-                           F.col("mount_point"), F.col("software_name"), None)
-        )
-        return self._keep(errors.unionByName(missing).unionByName(software))
+        return self.evaluated.select(*PASS, F.inline("software")).select(
+            *PASS, "mount_point", "software_name", F.concat("mount_point", F.lit("/"), "software_name").alias("software_path"), "is_accessible")
 
     @cached_property
     def issues(self) -> DataFrame:
-        return self.issues_ordered.select(*PASS, *ISSUE_FIELDS)
+        """Issues of all listed passes, online or not."""
+        return self.evaluated.select(*PASS, F.inline("issues"))
 
     # -- per pass and per cycle ----------------------------------------
+    @cached_property
+    def passes(self) -> DataFrame:
+        """Every probed pass and whether the host answered its latest ping."""
+        return self.evaluated.filter("probed").select(*PASS, "online")
+
     @cached_property
     def reports(self) -> DataFrame:
-        states = (
-            self.states.join(self.latest_listing.select(*PASS, "listing_seq"), PASS)
-            .filter(F.col("seq") == F.col("listing_seq"))
-            .groupBy(*PASS)
-            .agg(F.map_from_entries(F.collect_list(F.struct("mount_point", "state"))).alias("mounts"))
-        )
-        software = (
-            self.software.groupBy(*PASS, "software_name")
-            .agg(F.max_by("is_accessible", F.struct("mount_pos", "pkg_pos")).alias("is_accessible"))
-            .groupBy(*PASS)
-            .agg(F.map_from_entries(F.collect_list(F.struct("software_name", "is_accessible"))).alias("software"))
-        )
-        issue = F.struct(*[F.col(c) for c in ISSUE_FIELDS])
-        issues = (
-            self.issues_ordered.groupBy(*PASS)
-            .agg(F.sort_array(F.collect_list(F.struct("_kind", "_pos", "_sub", "description", issue.alias("issue")))).alias("_i"))
-            .select(*PASS, F.transform("_i", lambda x: x["issue"]).alias("issues"))
-        )
-        online = F.col("online")
-        empty_mounts = F.create_map().cast("map<string,string>")
-        empty_software = F.create_map().cast("map<string,boolean>")
-        empty_issues = F.array().cast(ISSUE_ARRAY)
-        return (
-            self.passes.join(self.users, PASS, "left")
-            .join(states, PASS, "left")
-            .join(software, PASS, "left")
-            .join(issues, PASS, "left")
-            .select(
-                *PASS,
-                "online",
-                F.when(online, F.coalesce(F.col("users"), _long(0))).otherwise(_long(0)).alias("users"),
-                F.when(online, F.col("user_list")).alias("user_list"),
-                F.when(online, F.coalesce(F.col("mounts"), empty_mounts)).otherwise(empty_mounts).alias("mounts"),
-                F.when(online, F.coalesce(F.col("software"), empty_software)).otherwise(empty_software).alias("software"),
-                F.when(online, F.coalesce(F.col("issues"), empty_issues)).otherwise(empty_issues).alias("issues"),
-            )
+        latest = F.filter("mounts", lambda mount: mount["seq"] == F.col("latest.seq"))
+
+        def state(mount: Column) -> Column:
+            fixed = F.when(mount["device"].isNotNull(), "remounted").when(mount["missing"], "not_mounted")
+            return F.when(mount["nested"], "nested_mount").otherwise(F.coalesce(fixed, F.lit("mounted")))
+
+        mounts = F.map_from_entries(F.transform(latest, lambda mount: F.struct(mount["mount_point"], state(mount))))
+        last_first = F.reverse("software")
+        names = F.array_distinct("software.software_name")
+        software = F.map_from_arrays(names, F.transform(names, lambda name: _first_where(last_first, "software_name", name, "is_accessible")))
+
+        def when_online(value: Column, empty: Column) -> Column:
+            return F.when(F.col("online"), F.coalesce(value, empty)).otherwise(empty)
+
+        return self.evaluated.filter("probed").select(
+            *PASS, "online",
+            when_online(F.col("users"), F.lit(0).cast("long")).alias("users"),
+            F.when(F.col("online"), F.col("user_list")).alias("user_list"),
+            when_online(mounts, F.create_map().cast("map<string,string>")).alias("mounts"),
+            when_online(software, F.create_map().cast("map<string,boolean>")).alias("software"),
+            when_online(F.col("issues"), F.array().cast(ISSUE_ARRAY)).alias("issues"),
         )
 
     @cached_property
     def summary(self) -> DataFrame:
-        flagged = self.issues.filter(F.col("severity") != "info").select(*PASS).distinct().withColumn("_has", F.lit(True))
-        return (
-            self.passes.join(flagged, PASS, "left")
-            .groupBy("cycle_ts")
-            .agg(
-                F.count(F.lit(1)).alias("total_hosts"),
-                F.count_if("online").alias("online_hosts"),
-                F.count_if(~F.col("online")).alias("offline_hosts"),
-                F.count_if(F.col("online") & F.coalesce(F.col("_has"), F.lit(False))).alias("hosts_with_issues"),
-            )
+        return self.evaluated.filter("probed").groupBy("cycle_ts").agg(
+            F.count(F.lit(1)).alias("total_hosts"),
+            F.count_if("online").alias("online_hosts"),
+            F.count_if(~F.col("online")).alias("offline_hosts"),
+            F.count_if(F.col("online") & (F.size("issues") > 0)).alias("hosts_with_issues"),
         )
 
     @cached_property
     def critical(self) -> DataFrame:
-        failures = (
-            self.issues.filter((F.col("type") == "mount_failure") & (F.col("severity") == "critical"))
-            .groupBy(*PASS)
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
-        positions = self.inventory.groupBy(F.col("host").alias("workstation")).agg(F.min("host_pos").alias("host_pos"))
-        return (
-            self.passes.join(failures, PASS, "left")
-            .filter(~F.col("online") | F.col("_n").isNotNull())
-            .join(positions, "workstation", "left")
-            .select(
-                *PASS, "host_pos",
-                (~F.col("online")).alias("offline"),
-                F.when(F.col("online"), F.col("_n")).otherwise(F.lit(0)).cast("long").alias("mount_failures"),
-            )
-        )
+        failures = F.size(F.filter("issues", lambda issue: (issue["type"] == "mount_failure") & (issue["severity"] == "critical")))
+        rows = self.evaluated.filter("probed").select(
+            *PASS, "host_pos", (~F.col("online")).alias("offline"), F.when(F.col("online"), failures).otherwise(0).cast("long").alias("mount_failures"))
+        return rows.filter(F.col("offline") | (F.col("mount_failures") > 0))
 
 
-def _issue(kind: int, pos: Column, sub: Column, type_: Column, severity: Column, description: Column,
-           mount_point: Column | None, software: Column | None, raw_error: Column | None) -> list[Column]:
-    def opt(c):
-        return c if c is not None else _null_string()
+def _software() -> Column:
+    """The packages required on the expected mounts, in the order of the specification, with the latest result of each.
 
-    return [
-        F.lit(kind).alias("_kind"), pos.cast("long").alias("_pos"), sub.cast("long").alias("_sub"),
-        type_.alias("type"), severity.alias("severity"), description.alias("description"),
-        opt(mount_point).alias("mount_point"), opt(software).alias("software"), opt(raw_error).alias("raw_error"),
-    ]
+    Only online passes whose latest listing worked, or failed for its mounts, are checked.
+    """
+    listing = F.col("latest")
+    checked = F.col("online") & (listing["success"] | (listing["issue"]["issue_type"] == "mount_failure"))
 
+    def result(mount: Column, package: Column) -> Column:
+        ok = _first_where(F.col("packages"), "package", F.struct(mount["mount_point"].alias("mount_point"), package["software_name"].alias("software_name")), "ok")
+        return F.struct(package["spec_pos"].alias("spec_pos"), package["pkg_pos"].alias("pkg_pos"), mount["mount_point"].alias("mount_point"),
+                        package["software_name"].alias("software_name"), F.coalesce(ok, F.lit(False)).alias("is_accessible"))
+
+    stocked = F.filter("expected", lambda mount: mount["packages"].isNotNull())
+    results = F.flatten(F.transform(stocked, lambda mount: F.transform(mount["packages"], lambda package: result(mount, package))))
+    return F.when(checked, F.sort_array(results))
 
-# -- queries over one evaluation --------------------------------------------
 
-def passes(probes: DataFrame) -> DataFrame:
-    """Every probed pass and whether the host answered its latest ping."""
-    return PassEvaluation(probes, None).passes
+def _issues() -> Column:
+    """The issues of a pass in order: failed listings, then missing mounts as configured, then packages as specified."""
 
+    def issue(type_: Column, severity: Column, description: Column, mount_point=None, software=None, raw_error=None) -> Column:
+        values = (type_, severity, description, mount_point, software, raw_error)
+        return F.struct(*[(_null_string() if value is None else value).alias(name) for name, value in zip(ISSUE_FIELDS, values)])
+
+    failed = F.filter("listings", lambda listing: listing["issue"]["severity"] != "info")
+    errors = F.transform(failed, lambda listing: issue(
+        listing["issue"]["issue_type"], listing["issue"]["severity"], listing["issue"]["description"], raw_error=listing["error_message"]))
+    missing = F.sort_array(F.transform(F.filter("mounts", lambda mount: mount["missing"]), lambda mount: F.struct(
+        mount["mount_pos"].alias("mount_pos"), mount["seq"].alias("seq"), mount["mount_point"].alias("mount_point"))))
+    mounts = F.transform(missing, lambda mount: issue(
+        F.lit("mount_failure"), F.lit("critical"), F.concat(F.lit("Mount point "), mount["mount_point"], F.lit(" is not mounted")), mount["mount_point"]))
+    packages = F.transform(F.filter("software", lambda package: ~package["is_accessible"]), lambda package: issue(
+        F.lit("software_missing"), F.lit("warning"),
+        F.concat(F.lit("Software "), package["software_name"], F.lit(" not accessible on "), package["mount_point"]),
+        package["mount_point"], package["software_name"]))
+    none = F.array().cast(ISSUE_ARRAY)
+    return F.concat(errors, F.coalesce(mounts, none), F.coalesce(packages, none))
+
+
+# -- queries over one evaluation --------------------------------------------
 
 def reconcile_mounts(probes: DataFrame, inventory: DataFrame) -> DataFrame:
     """For each successful listing, every distinct expected mount of the
@@ -424,7 +344,7 @@ def resolve_nested_mounts(probes: DataFrame, inventory: DataFrame, nested: DataF
 def remount_candidates(probes: DataFrame, inventory: DataFrame, nested: DataFrame, attempt_fix: bool = True) -> DataFrame:
     """Missing mounts as a work list: remount when fixing is on and nobody
     is logged in, otherwise skip with the reason."""
-    return PassEvaluation(probes, inventory, nested, attempt_fix=attempt_fix).candidates.drop("mount_pos")
+    return PassEvaluation(probes, inventory, nested, attempt_fix=attempt_fix).candidates
 
 
 def remount_outcomes(probes: DataFrame, inventory: DataFrame, nested: DataFrame, attempt_fix: bool = True) -> DataFrame:
@@ -432,7 +352,7 @@ def remount_outcomes(probes: DataFrame, inventory: DataFrame, nested: DataFrame,
     that mount exiting 0 and a successful re-listing that shows it.  Then
     the mount's state is ``remounted`` and its device comes from the
     re-listing."""
-    return PassEvaluation(probes, inventory, nested, attempt_fix=attempt_fix).remounts.drop("mount_pos")
+    return PassEvaluation(probes, inventory, nested, attempt_fix=attempt_fix).remounts
 
 
 def software_checks(probes: DataFrame, inventory: DataFrame, spec: DataFrame) -> DataFrame:
@@ -443,7 +363,7 @@ def software_checks(probes: DataFrame, inventory: DataFrame, spec: DataFrame) ->
 
 
 def cycle_issues(probes: DataFrame, inventory: DataFrame, nested: DataFrame, spec: DataFrame) -> DataFrame:
-    """Every issue of every online pass: non-info listing errors, one
+    """Every issue of every listed pass, online or not: non-info listing errors, one
     critical failure per missing mount (even if later remounted) and one
     warning per inaccessible package."""
     return PassEvaluation(probes, inventory, nested, spec).issues

@@ -5,6 +5,8 @@ array functions, so it stays inside generated JVM code."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,64 +19,62 @@ from fleetwatch.sources.config import expected_mounts
 LINE_BREAKS = "\r\n|[\n\r\u000b\u000c\u001c\u001d\u001e\u0085\u2028\u2029]"
 
 
-def listing_success() -> Column:
-    """A listing succeeds on exit code 0, or when it reports the
-    (case-sensitive) nested-mount protocol error."""
-    return (F.col("exit_code") == 0) | F.col("stderr").contains("Protocol not supported")
+Fields = Callable[[str], Column]  # the column of a capture's field, wherever the capture lies
+
 
+def outcome_columns(field: Fields = F.col) -> list[Column]:
+    """Whether a listing succeeded, and its error text if not.
 
-def _outcome_columns() -> list[Column]:
-    success = F.coalesce(listing_success(), F.lit(False))
+    A listing succeeds on exit code 0, or when it reports the (case-sensitive) nested-mount protocol error.
+    """
+    success = F.coalesce((field("exit_code") == 0) | field("stderr").contains("Protocol not supported"), F.lit(False))
     error = F.when(success, F.lit(None).cast("string")).when(
-        F.coalesce(F.col("stderr"), F.lit("")) != "", F.col("stderr")
-    ).otherwise(F.concat(F.lit("Exit code "), F.coalesce(F.col("exit_code"), F.lit(-1)).cast("string")))
+        F.coalesce(field("stderr"), F.lit("")) != "", field("stderr")
+    ).otherwise(F.concat(F.lit("Exit code "), F.coalesce(field("exit_code"), F.lit(-1)).cast("string")))
     return [success.alias("success"), error.alias("error_message")]
 
 
 def listing_outcomes(probes: DataFrame) -> DataFrame:
     """Per mount listing: whether it succeeded, and its error text if not
     (stderr, else ``Exit code N``)."""
-    return probes.filter(F.col("probe") == "mount_list").select("seq", "cycle_ts", "workstation", *_outcome_columns())
+    return probes.filter(F.col("probe") == "mount_list").select("seq", "cycle_ts", "workstation", *outcome_columns())
+
 
+def _listing_line(line: Column) -> list[Column]:
+    """Mount point, device and status that one line of a listing names; the status is null for ignored mounts.
 
-def recheck_outcomes(probes: DataFrame) -> DataFrame:
-    """The same decision for the re-listing done after a remount."""
-    return probes.filter(F.col("probe") == "mount_recheck").select(
-        "seq", "cycle_ts", "workstation", F.col("mount_point").alias("target"), *_outcome_columns()
+    The part left of `` : ``, stripped, is the mount point; the right part, stripped and lower-cased,
+    gives the status (``already mounted``, ``successfully mounted``, else unknown). The device is the
+    text before `` on `` in the whole line, else empty.
+    """
+    right = F.lower(strip_ws(F.substring(line, F.locate(" : ", line) + 3, F.lit(1 << 30))))
+    status = (
+        F.when(right.contains("already mounted"), F.lit("mounted"))
+        .when(right.contains("successfully mounted"), F.lit("newly_mounted"))
+        .when(right.contains("ignored"), F.lit(None).cast("string"))
+        .otherwise(F.lit("unknown"))
     )
+    device = F.when(line.contains(" on "), strip_ws(F.substring_index(line, " on ", 1))).otherwise(F.lit(""))
+    return [strip_ws(F.substring_index(line, " : ", 1)).alias("mount_point"), device.alias("device"), status.alias("status")]
+
+
+def listed_mounts(text: Column) -> Column:
+    """The mounts that a listing's output names, as an array of structs, last line first."""
+    lines = F.filter(F.split(text, r"\r?\n"), lambda line: line.contains(" : "))
+    return F.reverse(F.filter(F.transform(lines, lambda line: F.struct(*_listing_line(line))), lambda row: row["status"].isNotNull()))
 
 
 def parse_mount_listings(probes: DataFrame) -> DataFrame:
     """One row per listed mount in ``mount_list`` and ``mount_recheck``
-    output, whatever the exit code.
-
-    A line gives a row only when it contains `` : ``.  The left part,
-    stripped, is the mount point; the right part, stripped and lower-cased,
-    gives the status (``already mounted``, ``successfully mounted``, else
-    unknown; ``ignored`` lines are dropped).  The device is the text before
-    `` on `` in the whole line, else empty.
-    """
+    output, whatever the exit code.  Lines without `` : `` and ignored
+    mounts give no row."""
     lines = probes.filter(F.col("probe").isin("mount_list", "mount_recheck")).select(
         "seq", "probe", "cycle_ts", "workstation",
         F.posexplode(F.split(F.col("stdout"), r"\r?\n")).alias("line_no", "line"),
     )
-    sep = F.locate(" : ", F.col("line"))
-    right = F.lower(strip_ws(F.substring(F.col("line"), sep + 3, 1 << 30)))
-    status = (
-        F.when(right.contains("already mounted"), F.lit("mounted"))
-        .when(right.contains("successfully mounted"), F.lit("newly_mounted"))
-        .when(right.contains("ignored"), F.lit(None).cast("string"))
-        .otherwise(F.lit("unknown"))
-    )
-    device = F.when(F.col("line").contains(" on "), strip_ws(F.substring_index(F.col("line"), " on ", 1))).otherwise(F.lit(""))
     return (
-        lines.filter(sep > 0)
-        .select(
-            "seq", "line_no", "probe", "cycle_ts", "workstation",
-            strip_ws(F.substring_index(F.col("line"), " : ", 1)).alias("mount_point"),
-            device.alias("device"),
-            status.alias("status"),
-        )
+        lines.filter(F.col("line").contains(" : "))
+        .select("seq", "line_no", "probe", "cycle_ts", "workstation", *_listing_line(F.col("line")))
         .filter(F.col("status").isNotNull())
     )
 
@@ -118,34 +118,27 @@ def parse_directory_checks(probes: DataFrame, inventory: DataFrame) -> DataFrame
     return parsed.unionByName(errors)
 
 
-def active_users(probes: DataFrame, tracking: bool = True, max_names: int | None = None) -> DataFrame:
-    """Per ``who`` capture: the number of distinct users (text before the
-    first space of each non-blank line) and their sorted comma list.  A
-    failed or blank capture, or tracking turned off, gives 0 and null."""
-    who = probes.filter(F.col("probe") == "who")
-    lines = F.split(F.col("stdout"), "\n")
+def user_columns(tracking: bool = True, max_names: int | None = None, field: Fields = F.col) -> list[Column]:
+    """Number and sorted comma list of the distinct users (text before the first space of each
+    non-blank line) in ``who`` output.  A failed or blank capture, or tracking turned off, gives 0 and null."""
+    lines = F.split(field("stdout"), "\n")
     users = F.array_sort(
         F.array_distinct(
             F.transform(F.filter(lines, lambda line: strip_ws(line) != ""), lambda line: F.substring_index(line, " ", 1))
         )
     )
-    usable = (F.col("exit_code") == 0) & ~F.col("timed_out") & (strip_ws(F.col("stdout")) != "") & F.lit(bool(tracking))
+    usable = (field("exit_code") == 0) & ~field("timed_out") & (strip_ws(field("stdout")) != "") & F.lit(bool(tracking))
     shown = users if max_names is None else F.slice(users, 1, int(max_names))
-    return who.select(
-        "seq", "cycle_ts", "workstation",
-        F.when(usable, F.size(users)).otherwise(F.lit(0)).cast("long").alias("active_users"),
+    return [
+        F.when(usable, F.size(users)).otherwise(F.lit(0)).cast("long").alias("users"),
         F.when(usable, F.array_join(shown, ",")).alias("user_list"),
-    )
+    ]
 
 
-def pass_users(probes: DataFrame, tracking: bool = True, max_names: int | None = None) -> DataFrame:
-    """Users per pass, from the pass's latest ``who`` capture."""
-    return (
-        active_users(probes, tracking, max_names)
-        .groupBy("cycle_ts", "workstation")
-        .agg(F.max(F.struct("seq", "active_users", "user_list")).alias("_u"))
-        .select("cycle_ts", "workstation", F.col("_u.active_users").alias("users"), F.col("_u.user_list").alias("user_list"))
-    )
+def active_users(probes: DataFrame, tracking: bool = True, max_names: int | None = None) -> DataFrame:
+    """Users seen by each ``who`` capture, as in ``user_columns``."""
+    who = probes.filter(F.col("probe") == "who")
+    return who.select("seq", "cycle_ts", "workstation", *user_columns(tracking, max_names)).withColumnRenamed("users", "active_users")
 
 
 # Names of command exit codes used by the probe collector.  64 is also the

@@ -13,7 +13,7 @@ NORMALISED_COLUMNS = (
 
 def _drop_final_newline(text) -> F.Column:
     """Remove exactly one trailing line feed; other trailing whitespace stays."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"\n\z", "")
+    return F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(F.coalesce(text, F.lit("")))
 
 
 def drop_redeliveries(raw: DataFrame) -> DataFrame:
@@ -31,21 +31,22 @@ def drop_redeliveries(raw: DataFrame) -> DataFrame:
 
 
 def ingest_probes(raw: DataFrame, accepted_codes=(0,)) -> DataFrame:
-    """Normalise raw captures: one row per ``seq`` (re-deliveries are exact
-    copies), a timed-out command becomes exit code 255 with empty output,
-    missing output becomes empty text without its final line feed, and
-    ``ok`` marks a non-timed-out run whose code is accepted."""
+    """Normalised captures, one row per ``seq`` (re-deliveries are exact copies)."""
+    return normalised(drop_redeliveries(raw), accepted_codes)
+
+
+def normalised(raw: DataFrame, accepted_codes=(0,)) -> DataFrame:
+    """Captures in one form: a timed-out command becomes exit code 255 with
+    empty output, missing output becomes empty text without its final line
+    feed, and ``ok`` marks a non-timed-out run whose code is accepted."""
     timed = F.coalesce(F.col("timed_out") == F.lit(True), F.lit(False))
     exit_code = F.when(timed, F.lit(255)).otherwise(F.col("exit_code")).cast("int")
-    return (
-        drop_redeliveries(raw)
-        .select(
-            "seq", "cycle_ts", "timestamp", "received_at", "workstation", "probe", "mount_point",
-            "software_name",
-            exit_code.alias("exit_code"),
-            (F.col("exit_code").isNotNull() & ~timed & F.col("exit_code").isin(*accepted_codes)).alias("ok"),
-            F.when(timed, F.lit("")).otherwise(_drop_final_newline(F.col("stdout"))).alias("stdout"),
-            F.when(timed, F.lit("")).otherwise(_drop_final_newline(F.col("stderr"))).alias("stderr"),
-            "timed_out", "monitored_by",
-        )
+    return raw.select(
+        "seq", "cycle_ts", "timestamp", "received_at", "workstation", "probe", "mount_point",
+        "software_name",
+        exit_code.alias("exit_code"),
+        (F.col("exit_code").isNotNull() & ~timed & F.col("exit_code").isin(*accepted_codes)).alias("ok"),
+        F.when(timed, F.lit("")).otherwise(_drop_final_newline(F.col("stdout"))).alias("stdout"),
+        F.when(timed, F.lit("")).otherwise(_drop_final_newline(F.col("stderr"))).alias("stderr"),
+        "timed_out", "monitored_by",
     )

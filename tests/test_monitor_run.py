@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetwatch import jobs
 from fleetwatch.functions.schedule import QuietHours
 from fleetwatch.operators import cycle, episodes
 from fleetwatch.plans.monitor import hourly_monitor_run
 from fleetwatch.schemas import INVENTORY, MOUNT_CHECKS, MUTED_HOSTS, NESTED_MOUNTS, PROBE_RESULTS, SOFTWARE_SPEC
-from fleetwatch.sources.probes import ingest_probes
+from fleetwatch.sources.probes import ingest_probes, normalised
 from fleetwatch.sources.store import Store
 from fleetwatch.streaming.cycles import stream_cycles
 from fleetwatch.streaming.episodes import stream_failure_episodes
@@ -72,6 +73,29 @@ def test_reports_of_a_pass(spark):
     assert [r.subject for r in cycle.alert_subjects(critical).collect()] == ["Alert: 1 offline: ws2 | 1 mount failures"]
 
 
+def test_packages_come_in_the_order_of_the_specification(spark):
+    at = NOON
+    captures = spark.createDataFrame([
+        (1, at, at, at, "ws1", "ping", None, None, 0, "", "", False, "mon"),
+        (2, at, at, at, "ws1", "mount_list", None, None, 0, "/a : already mounted\n/b : already mounted\n", "", False, "mon"),
+        (3, at, at, at, "ws1", "software", "/b", "tool", 0, "1", "", False, "mon"),
+        (3, at, at, at + dt.timedelta(hours=1), "ws1", "software", "/b", "tool", 0, "1", "", False, "mon"),  # delivered twice
+        (4, at, at, at, "ws1", "software", "/a", "tool", 0, "0", "", False, "mon"),
+    ], PROBE_RESULTS)
+    inventory = spark.createDataFrame([(0, "ws1", ["/a", "/b"])], INVENTORY)
+    spec = spark.createDataFrame([("/b", ["kit", "tool"]), ("/a", ["tool", "pen"])], SOFTWARE_SPEC).coalesce(1)
+    nested = spark.createDataFrame([], NESTED_MOUNTS)
+    for probes in (ingest_probes(captures), normalised(captures)):
+        (report,) = cycle.cycle_reports(probes, inventory, nested, spec).collect()
+        assert report.software == {"kit": False, "tool": False, "pen": False}  # /a is specified last
+        assert [(i.mount_point, i.software) for i in report.issues] == [("/b", "kit"), ("/a", "tool"), ("/a", "pen")]
+
+
+def test_captures_are_read_and_shuffled_once(spark, sf):
+    plan = jobs.cycle_reports(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("probe_results.parquet") == 1 and plan.count("hashpartitioning(cycle_ts") == 1
+
+
 STATE = ("workstation_mount_status", "software_availability", "host_observations", "mount_failures", "connectivity_issues",
          "workstation_status", "outbox", "off_hours_issues", "quarantined_probes", "processed_passes")
 
