@@ -286,11 +286,14 @@ def suppress_transients(checks: DataFrame, as_of, grace: dt.timedelta) -> DataFr
     strictly later); shorter ones are treated as transient and not alerted."""
     if grace is None:
         raise ValueError("grace is required")
+    return lasting_episodes(failure_episodes(checks, as_of), as_of, grace)
+
+
+def lasting_episodes(found: DataFrame, as_of, grace: dt.timedelta) -> DataFrame:
+    """The episodes that lasted longer than ``grace`` by ``as_of``, with the time ``alert_at`` when that was so."""
     micros = int(grace / dt.timedelta(microseconds=1))
-    alert_at = F.timestamp_add("MICROSECOND", F.lit(micros), F.col("first_failure"))
     return (
-        failure_episodes(checks, as_of)
-        .withColumn("alert_at", alert_at)
+        found.withColumn("alert_at", F.timestamp_add("MICROSECOND", F.lit(micros), F.col("first_failure")))
         .filter(
             (F.col("alert_at") <= ts_lit(as_of))
             & (~F.col("resolved") | (F.col("resolved_at") > F.col("alert_at")))

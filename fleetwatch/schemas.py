@@ -125,6 +125,10 @@ COUNTED_CHECKS = _struct(("id", LongType()), ("timestamp", TS))
 # Passes whose results are stored.
 PROCESSED_PASSES = _struct(("cycle_ts", TS), ("workstation", StringType()))
 
+# Alerts on mount failures that lasted, and where each one went.
+FAILURE_ALERTS = _struct(("id", LongType()), ("workstation", StringType()), ("mount_point", StringType()), ("first_failure", TS),
+                         ("alert_at", TS), ("route", StringType()))
+
 # Stored tables by name.
 STORED = {
     "workstation_mount_status": MOUNT_CHECKS,
@@ -155,4 +159,5 @@ TABLES = {
     "quarantined_probes": QUARANTINED_PROBES,
     "quarantined_episodes": QUARANTINED_EPISODES,
     "processed_passes": PROCESSED_PASSES,
+    "failure_alerts": FAILURE_ALERTS,
 }

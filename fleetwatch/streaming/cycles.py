@@ -25,7 +25,7 @@ from fleetwatch.operators.cycle import cycle_summary
 from fleetwatch.plans.monitor import hourly_monitor_run
 from fleetwatch.schemas import PROBE_RESULTS
 from fleetwatch.sources.probes import drop_redeliveries, ingest_probes
-from fleetwatch.streaming.buffered import Progress
+from fleetwatch.streaming.progress import Progress
 
 SUMMARY = "cycle_ts timestamp_ntz, total_hosts bigint, online_hosts bigint, offline_hosts bigint, hosts_with_issues bigint"
 CYCLE_LENGTH = dt.timedelta(hours=1)

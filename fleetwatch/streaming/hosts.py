@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.schemas import HOST_STATUS
-from fleetwatch.streaming.buffered import Progress
+from fleetwatch.streaming.progress import Progress
 
 FACTS = (
     "workstation string, latest struct<timestamp:timestamp_ntz,id:bigint,issue_type:string,is_online:boolean,"

@@ -135,7 +135,7 @@ def test_a_late_check_after_a_restart_gives_the_batch_result(spark, scratch):
     checks = spark.createDataFrame([check(1, 8, "failed"), check(2, 9, "mounted"), check(3, 10, "failed")], MOUNT_CHECKS)
 
     def run():
-        return stream_failure_episodes(_stream(spark, f"{scratch}/in", MOUNT_CHECKS), Store(spark, f"{scratch}/store"), f"{scratch}/cp", dt.timedelta(hours=6))
+        return stream_failure_episodes(_stream(spark, f"{scratch}/in", MOUNT_CHECKS), f"{scratch}/changes", f"{scratch}/cp", dt.timedelta(hours=6))
 
     checks.filter("id != 2").write.parquet(f"{scratch}/in/0")
     assert [r.failure_count for r in run().collect()] == [2]

@@ -63,20 +63,22 @@ def test_failure_episode_stream_equals_batch_across_restart(spark, scratch):
     checks = _checks(spark)
     src = f"{scratch}/in"
     _slices(checks.filter("hour(timestamp) < 5"), src, [(0, 6), (6, 12), (12, 100)])
-    store = store_mod.Store(spark, f"{scratch}/store")
-    cp = f"{scratch}/cp"
+    changes, cp = f"{scratch}/changes", f"{scratch}/cp"
     delay = dt.timedelta(hours=3)
-    first = stream_failure_episodes(_stream(spark, src, MOUNT_CHECKS), store, cp, delay)
+    first = stream_failure_episodes(_stream(spark, src, MOUNT_CHECKS), changes, cp, delay)
     assert rows(first) == rows(episodes.failure_episodes(checks.filter("hour(timestamp) < 5"), T0 + dt.timedelta(days=1)))
     # A restart with no new files changes nothing.
-    again = stream_failure_episodes(_stream(spark, src, MOUNT_CHECKS), store_mod.Store(spark, f"{scratch}/store"), cp, delay)
+    again = stream_failure_episodes(_stream(spark, src, MOUNT_CHECKS), changes, cp, delay)
     assert rows(again) == rows(first)
     # New, later files after the restart continue the same episodes.
     checks.filter("hour(timestamp) >= 5").write.parquet(f"{src}/slice=900")
-    final = stream_failure_episodes(_stream(spark, src, MOUNT_CHECKS), store_mod.Store(spark, f"{scratch}/store"), cp, delay)
+    final = stream_failure_episodes(_stream(spark, src, MOUNT_CHECKS), changes, cp, delay)
     assert rows(final) == rows(episodes.failure_episodes(checks, T0 + dt.timedelta(days=1)))
     opened = final.filter(~F.col("resolved")).groupBy("workstation", "mount_point").count()
     assert opened.filter("count > 1").count() == 0
+    # Each resolved episode was written once, and open ones as they grew.
+    written = spark.read.parquet(changes)
+    assert written.filter("resolved").count() == written.filter("resolved").select("id").distinct().count() == 2
 
 
 def test_host_status_stream_equals_upsert(spark, scratch):
