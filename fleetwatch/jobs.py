@@ -267,6 +267,17 @@ def apply_retention(spark, folder, as_of=None, keep_hours=168, store_root=None):
         return retention.apply_retention(store, as_of, keep_hours)
 
 
+def reclaim_space(spark, folder, as_of=None, keep_hours=168, store_root=None):
+    """Apply retention to a stored copy of the tables and free the disk space of what went. The tables in ``folder`` are only read."""
+    as_of = _as_of(spark, folder, as_of)
+    reports.validate_keep_hours(keep_hours)
+    store = store_mod.Store(spark, store_root or _scratch(spark, "store"))
+    for name in (*retention.FACT_TABLES, *retention.STATE_TABLES):
+        if not store.exists(name):
+            store.replace(name, _t(spark, folder, name), note="copy")
+    return retention.reclaim_space(store, as_of, keep_hours)
+
+
 # -- probes and passes -----------------------------------------------------
 
 def ingest_probes(spark, folder, store_root=None):
@@ -419,6 +430,18 @@ def remount_failure_reasons(spark, folder):
     return incidents.remount_failure_reasons(_probes(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"))
 
 
+def software_outages(spark, folder, as_of=None):
+    return incidents.software_outages(_t(spark, folder, "software_availability"), _t(spark, folder, "workstation_mount_status"), _as_of(spark, folder, as_of))
+
+
+def flapping_mounts(spark, folder, as_of=None, window=dt.timedelta(hours=24), min_episodes=2):
+    return incidents.flapping_mounts(_t(spark, folder, "workstation_mount_status"), _as_of(spark, folder, as_of), window, min_episodes)
+
+
+def inventory_drift(spark, folder):
+    return incidents.inventory_drift(_probes(spark, folder), _t(spark, folder, "inventory"), _t(spark, folder, "nested_mounts"))
+
+
 # -- the off-hours queue ---------------------------------------------------
 
 def pending_off_hours(spark, folder):

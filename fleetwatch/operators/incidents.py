@@ -1,4 +1,5 @@
-"""What lies behind failures: storage servers shared by hosts, people affected, hosts left unprobed, and remounts that fail."""
+"""What lies behind failures: storage servers shared by hosts, people affected, hosts left unprobed, remounts that fail,
+packages that fail with or without their mount, mounts that come and go, and configuration that hosts have outgrown."""
 
 from __future__ import annotations
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetwatch.functions.columns import ts_lit
 from fleetwatch.functions.text import strip_ws
 from fleetwatch.operators.cycle import PASS, PassEvaluation
-from fleetwatch.operators.episodes import failure_episodes
+from fleetwatch.operators.episodes import failure_episodes, numbered_runs
+from fleetwatch.operators.probes import listed_mounts, outcome_columns
 
 
 def _days(start: Column, end: Column) -> Column:
@@ -94,3 +96,63 @@ def remount_failure_reasons(probes: DataFrame, inventory: DataFrame, nested: Dat
     )
     return failed.join(tried, keys, "left").groupBy("workstation", "mount_point", reason.alias("reason")).agg(
         F.count("*").alias("failures"), F.min("cycle_ts").alias("first_at"), F.max("cycle_ts").alias("last_at"))
+
+
+def software_outages(software: DataFrame, checks: DataFrame, as_of) -> DataFrame:
+    """Runs of failed package checks, and how many of these fell in a failure of the package's mount.
+
+    Per host, mount and package, in ``(timestamp, id)`` order: a check that is not accessible, or has no
+    result, opens an outage or extends the open one; an accessible one ends it. With no
+    ``mount_failed_checks`` the mount worked throughout, and the package itself is at fault.
+    """
+    mount = ["workstation", "mount_point"]
+    keys = [*mount, "software_name"]
+    known = software.filter(F.col("timestamp") <= ts_lit(as_of)).select("id", "timestamp", *keys, F.coalesce("is_accessible", F.lit(False)).alias("works"))
+    now = ts_lit(as_of)
+    failing = failure_episodes(checks, as_of).select(
+        *mount, "first_failure", "resolved_at", _days(F.col("first_failure"), F.coalesce("resolved_at", now)), F.lit(True).alias("mount_failed"))
+    facts = numbered_runs(known, keys, F.col("works")).withColumn("day", F.to_date("timestamp")).alias("fact")
+    during = (F.col("first_failure") <= F.col("timestamp")) & (F.col("resolved_at").isNull() | (F.col("timestamp") < F.col("resolved_at")))
+    same = [F.col(f"fact.{name}") == F.col(f"failing.{name}") for name in (*mount, "day")]
+    placed = facts.join(failing.alias("failing"), [*same, during, ~F.col("works")], "left").select("fact.*", "mount_failed")
+    failed = ~F.col("works")
+    found = placed.groupBy(*keys, "_grp").agg(
+        F.min(F.when(failed, F.struct("timestamp", "id"))).alias("first"), F.max(F.when(failed, F.col("timestamp"))).alias("last_failed_at"),
+        F.max(F.when(F.col("works"), F.col("timestamp"))).alias("ended_at"), F.count_if(failed).alias("failed_checks"),
+        F.count("mount_failed").alias("mount_failed_checks"))
+    return found.filter(F.col("first").isNotNull()).select(
+        "first.id", *keys, F.col("first.timestamp").alias("started_at"), "last_failed_at", "ended_at", "failed_checks", "mount_failed_checks")
+
+
+def flapping_mounts(checks: DataFrame, as_of, window: dt.timedelta = dt.timedelta(hours=24), min_episodes: int = 2) -> DataFrame:
+    """Mounts that failed at least ``min_episodes`` times within some span of length ``window``.
+
+    ``peak_episodes`` is the most failures that began in one such span and ``peak_start`` when the first such span began.
+    """
+    mount, at = ["workstation", "mount_point"], F.unix_micros(F.col("first_failure").cast("timestamp"))
+    ahead = Window.partitionBy(*mount).orderBy("at").rangeBetween(0, window // dt.timedelta(microseconds=1) - 1)
+    begun = failure_episodes(checks, as_of).select(*mount, "first_failure", at.alias("at")).withColumn("near", F.count("*").over(ahead))
+    peak = F.max(F.struct("near", (-F.col("at")).alias("earliest"), "first_failure"))
+    return begun.groupBy(*mount).agg(F.count("*").alias("episodes"), peak.alias("peak")).filter(F.col("peak.near") >= min_episodes).select(
+        *mount, "episodes", F.col("peak.near").alias("peak_episodes"), F.col("peak.first_failure").alias("peak_start"))
+
+
+def inventory_drift(probes: DataFrame, inventory: DataFrame, nested: DataFrame) -> DataFrame:
+    """Mounts that a host lists but its configuration lacks, and mounts configured but never listed.
+
+    Hosts without a successful listing have no ``never_listed`` mounts, nor has a host that lists the parent of a nested mount.
+    ``configured_hosts`` counts the hosts that are configured to have the mount, which tells shared storage from local disks.
+    """
+    pair = ["workstation", "mount_point"]
+    names = F.array_distinct(F.transform(listed_mounts(F.col("stdout")), lambda row: row["mount_point"]))
+    listings = probes.filter(F.col("probe") == "mount_list").select("workstation", "cycle_ts", names.alias("names"), *outcome_columns()).filter("success")
+    listed = listings.select("workstation", "cycle_ts", F.explode("names").alias("mount_point")).groupBy(*pair).agg(
+        F.count("*").alias("listings"), F.max("cycle_ts").alias("last_listed"))
+    configured = inventory.select(F.col("host").alias("workstation"), F.explode("mounts").alias("mount_point")).filter("mount_point is not null").distinct()
+    covered = listed.join(nested.select(F.col("parent").alias("mount_point"), "child"), "mount_point").select("workstation", F.col("child").alias("mount_point"))
+    never = configured.join(listings.select("workstation").distinct(), "workstation", "left_semi").join(listed, pair, "left_anti").join(covered, pair, "left_anti")
+    found = listed.join(configured, pair, "left_anti").select(*pair, F.lit("not_configured").alias("kind"), "listings", "last_listed").unionByName(
+        never.select(*pair, F.lit("never_listed").alias("kind"), F.lit(0).cast("long").alias("listings"), F.lit(None).cast("timestamp_ntz").alias("last_listed")))
+    spread = configured.groupBy("mount_point").agg(F.count("*").alias("configured_hosts"))
+    return found.join(spread, "mount_point", "left").select(
+        *pair, "kind", "listings", "last_listed", F.coalesce("configured_hosts", F.lit(0).cast("long")).alias("configured_hosts"))

@@ -129,6 +129,9 @@ PROCESSED_PASSES = _struct(("cycle_ts", TS), ("workstation", StringType()))
 FAILURE_ALERTS = _struct(("id", LongType()), ("workstation", StringType()), ("mount_point", StringType()), ("first_failure", TS),
                          ("alert_at", TS), ("route", StringType()))
 
+# Lines of an imported file that could not be read.
+SET_ASIDE_LINES = _struct(("table_name", StringType()), ("line", StringType()), ("reason", StringType()))
+
 # Stored tables by name.
 STORED = {
     "workstation_mount_status": MOUNT_CHECKS,
@@ -160,4 +163,5 @@ TABLES = {
     "quarantined_episodes": QUARANTINED_EPISODES,
     "processed_passes": PROCESSED_PASSES,
     "failure_alerts": FAILURE_ALERTS,
+    "set_aside_lines": SET_ASIDE_LINES,
 }

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from fleetwatch.schemas import STORED, TABLES
+from fleetwatch.sources.tables import data_files
 
 CATALOG_SCHEMA = StructType(
     [
@@ -70,6 +71,8 @@ class Store:
         # Current (version, parts) of every table, read from the catalog once
         # and kept up to date by this writer's commits.
         self._known: dict[str, tuple[int, list[str]]] | None = None
+        # Parts that this object has written, the only ones that it may remove.
+        self._written: dict[str, list[str]] = {}
         # Versions recorded inside an open transaction, not yet in the catalog.
         self._open: dict[str, tuple] | None = None
 
@@ -177,6 +180,30 @@ class Store:
 
     def _write(self, name: str, df: DataFrame) -> list[str]:
         """Write rows to a fresh folder and return the parts it created."""
+        parts = self._write_parts(name, df)
+        self._written.setdefault(name, []).extend(parts)
+        return parts
+
+    def remove_superseded(self, name: str) -> None:
+        """Delete the parts of ``name`` that the current version no longer needs, if this object wrote them.
+
+        Older versions can then no longer be read.
+        """
+        if self._open is not None:
+            raise RuntimeError("parts cannot be removed within a transaction")
+        needed = set(self.current(name)[1]) if self.exists(name) else set()
+        written = self._written.get(name, [])
+        for part in written:
+            if part not in needed:
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(part)
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written[name] = [part for part in written if part in needed]
+
+    def stored_bytes(self, name: str) -> int:
+        """Size of all files of ``name`` under this store, superseded versions included."""
+        return sum(size for _, size, _ in data_files(self.spark, f"{self.root}/{name}"))
+
+    def _write_parts(self, name: str, df: DataFrame) -> list[str]:
         schema = self.schema(name)
         folder = self._new_folder(name)
         rows = df.select(*schema.fieldNames())
