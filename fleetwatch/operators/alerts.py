@@ -15,8 +15,8 @@ from fleetwatch.functions.schedule import QuietHours, is_quiet, local_time
 from fleetwatch.functions.text import digest_class, queue_issue_type, queue_workstation
 from fleetwatch.operators.cycle import PassEvaluation, alert_subjects, cycle_report_text, materialized, mute_alerts
 
-# Most nested-mount names broadcast to every task for the substring test.
-BROADCAST_NAMES = 10_000
+# Lengths of the beginnings by which texts are searched for mount names; a name is found by the longest that it has.
+ANCHORS = (12, 4, 1, 0)
 
 
 def tag_quiet_hours(probes: DataFrame, schedule: QuietHours = QuietHours()) -> DataFrame:
@@ -125,29 +125,25 @@ def _classified(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFr
     rows = pending_off_hours(queue, acknowledged).filter(F.col("detected_at") <= ts_lit(as_of)).withColumn(
         "_t", F.lower(F.coalesce(F.col("details"), F.lit("")))
     )
-    children = nested.select(F.lower(F.col("child")).alias("_child")).distinct()
-    candidates = rows.filter(F.col("_t").contains("protocol")).select("id", "_t")
-    noise = None
-    for chunk in _bounded_chunks(children, "_child"):
-        hit = candidates.join(F.broadcast(chunk), F.col("_t").contains(F.col("_child")), "left_semi").select("id")
-        noise = hit if noise is None else noise.unionByName(hit)
-    if noise is not None:
-        rows = rows.join(noise, "id", "left_anti")
-    return rows.withColumn("class", digest_class(F.col("_t")))
-
-
-def _bounded_chunks(names: DataFrame, column: str) -> list[DataFrame]:
-    """``names`` split by hash into parts of about ``BROADCAST_NAMES`` rows
-    each, so every broadcast of the substring test has a bounded size
-    however long the configured list grows.  An empty list gives none."""
-    total = names.count()
-    if total == 0:
-        return []
-    parts = -(-total // BROADCAST_NAMES)
-    if parts == 1:
-        return [names]
-    bucket = F.pmod(F.xxhash64(column), F.lit(parts))
-    return [names.filter(bucket == i) for i in range(parts)]
+    names = nested.select(F.lower(F.col("child")).alias("name")).distinct()
+    noise = texts_naming(rows.filter(F.col("_t").contains("protocol")).select("id", F.col("_t").alias("text")), names)
+    return rows.join(noise, "id", "left_anti").withColumn("class", digest_class(F.col("_t")))
+
+
+def texts_naming(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """The ``id`` of each of the ``texts(id, text)`` that contains one of the ``names(name)``.
+
+    Texts and names meet by the beginning of a name, so not every text is tested against every name.
+    """
+    size = F.greatest(*(F.when(F.length("name") >= n, n).otherwise(0) for n in ANCHORS))
+    anchored = names.withColumn("size", size).withColumn("anchor", F.expr("substring(name, 1, size)"))
+    sizes = [row["size"] for row in anchored.select("size").distinct().collect()]
+    if not sizes:
+        return texts.select("id").limit(0)
+    parts = F.explode(F.array(*map(F.lit, sizes))).alias("size")
+    spots = F.expr("explode(array_distinct(transform(sequence(1, greatest(length(text) - size + 1, 1)), at -> substring(text, at, size)))) as anchor")
+    cut = texts.select("id", "text", parts).select("id", "text", "size", spots)
+    return cut.join(anchored, ["size", "anchor"]).filter(F.col("text").contains(F.col("name"))).select("id").distinct()
 
 
 def off_hours_digest(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFrame | None = None) -> DataFrame:
@@ -205,11 +201,14 @@ def digest_lines(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataF
 def digest_text(queue: DataFrame, nested: DataFrame, as_of, acknowledged: DataFrame | None = None) -> DataFrame:
     """The morning digest as one row of subject and body, or no row when
     nothing remains to report."""
-    per_run = digest_lines(queue, nested, as_of, acknowledged).agg(
-        F.count_distinct("workstation").alias("hosts_with_issues"),
-        F.sum(F.when(F.col("section") == 1, F.col("n")).otherwise(0)).alias("mount_failures"),
-        F.sum(F.when(F.col("section") == 2, F.col("n")).otherwise(0)).alias("connectivity_issues"),
-        F.sort_array(F.collect_list(F.struct("workstation", "section", "item", "text"))).alias("_l"),
+    counted = [F.sum(F.when(F.col("section") == section, F.col("n")).otherwise(0)).alias(name)
+               for section, name in ((1, "mount_failures"), (2, "connectivity_issues"))]
+    lines = F.sort_array(F.collect_list(F.struct("section", "item", "text")))
+    hosts = digest_lines(queue, nested, as_of, acknowledged).groupBy("workstation").agg(
+        F.array_join(F.transform(lines, lambda line: line["text"]), "\n").alias("text"), *counted)
+    per_run = hosts.agg(
+        F.count("workstation").alias("hosts_with_issues"), *(F.sum(name).alias(name) for name in ("mount_failures", "connectivity_issues")),
+        F.sort_array(F.collect_list(F.struct("workstation", "text"))).alias("_l"),
     )
     body_lines = F.transform("_l", lambda x: x["text"])
     subject = F.format_string(
