@@ -93,11 +93,12 @@ def repeated_words(docs: DataFrame, words: str, out: str) -> DataFrame:
     )
 
 
-def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 10, most_repeated: int = 20) -> DataFrame:
+def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 10, most_repeated: int = 20, spaced: bool = True) -> DataFrame:
     """The verdict on every row of ``docs``: its columns in the struct ``row``, the measures, ``base_failed``, ``kept`` and ``cleaned``.
 
     ``cleaned`` is the text without its failing lines. ``base_failed`` is true below ``least_words``
-    words (two characters count as one in scripts without spaces) or if over ``most_repeated`` percent of the words lie in repeated runs. ``kept`` is false if
+    words or if over ``most_repeated`` percent of the words lie in repeated runs. Words are parted by white space; where a corpus
+    has languages that write none, ``spaced=False`` lets two characters of their scripts count as a word. ``kept`` is false if
     ``base_failed``, or if failing lines held more than the share ``most_lost`` of the text's characters.
     A missing text counts as empty and is not kept. Repeated rows are judged each, missing ids change
     nothing, columns of ``docs`` cannot clash with the measures, and an empty table gives an empty result.
@@ -114,7 +115,9 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 10, most_r
     good = F.filter("lines", lambda line: ~line_fails(line, F.col("tables")))
     cleaned = F.when(suspicious(F.col("text"), F.col("n_symbols")), F.array_join(good, "\n")).otherwise(F.col("text"))
     n_words = F.size("words").cast("long")
-    short = (n_words < least_words) & (F.length(F.regexp_replace("text", UNSPACED, "")) < 2 * least_words)
+    short = n_words < least_words
+    if not spaced:
+        short &= F.length(F.regexp_replace("text", UNSPACED, "")) < 2 * least_words
     rows = rows.withColumns({
         "n_words": n_words,
         "word_chars": F.length(F.array_join("words", "")).cast("long"),

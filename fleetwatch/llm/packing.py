@@ -25,7 +25,7 @@ from fleetwatch.llm.memo import BYTE_SYMBOLS, Memo
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 # How byte-level vocabularies of this kind split a text before merging
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_UNSAFE = re.compile(r" \s|\s ")
+_RUN = re.compile(r" \s|\s[ \n]")
 
 
 def fullest(lengths: Counter, capacity: int) -> Counter:
@@ -113,13 +113,13 @@ def encoder(definition: bytes, end_id: int) -> Callable[[str], bytes]:
     special = {token["content"]: token["id"] for token in parts["added_tokens"]}
     library = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
     encode = lambda text: library.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-    memo = Memo(encode)
+    memo = Memo(lambda part: encode(part[1:] if part.startswith(" \n") else part))  # a word that begins a line keeps its line feed
     end = np.array([end_id], "<u4").tobytes()
 
     def ids(text: str) -> bytes:
-        if _UNSAFE.search(text):  # runs of white space are cut by what follows them
+        if _RUN.search(text):  # runs of white space are cut by what follows them
             return encode(text) + end
-        first, *others = text.split(" ")
+        first, *others = text.replace("\n", " \n").split(" ")
         return memo[first] + b"".join([memo[" " + word] for word in others]) + end
 
     return ids

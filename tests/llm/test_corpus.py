@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from fleetwatch.llm import simhash, suffixes, warc
 from fleetwatch.llm.components import connected_components
@@ -104,10 +105,24 @@ def test_passage_in_many_texts_is_never_sorted_at_once(spark, monkeypatch):
 
 def test_audit_finds_damaged_records(spark, scratch):
     kind = "page_id long, url string, html string, size string"
-    pages = [(1, "u", "<p>WARC/1.0\r\nx</p>", "c"), (None, None, None, "c"), *((i, "v", f"page {i} " * 50, "c") for i in range(2, 60))]
-    warc.write_archive(spark.createDataFrame(pages, kind), f"{scratch}/one", pages_per_file=20)
-    pages[10] = (pages[10][0], "v", pages[10][2].replace("page", "cage", 1), "c")
-    warc.write_archive(spark.createDataFrame(pages[:-1], kind), f"{scratch}/two", pages_per_file=20)
-    one, two = (warc.read_records(spark, f"{scratch}/{name}") for name in ("one", "two"))
-    assert sorted((r.page_id, r.state) for r in warc.audit_replicas(one, two).collect()) == [(10, "changed"), (59, "missing")]
+    pages = [(1, "u", "<p>WARC/1.0\r\nx</p>", "c"), (None, None, None, "c"), (2, "v" * 5000, "two", "c"), (2, "v" * 5000, "two", "c"),
+             *((i, "v", f"page {i} " * draw, "c") for i, draw in zip(range(3, 90), [50, 900] * 50))]
+
+    def damaged(filed):
+        html = F.when(F.col("page_id") == 10, "cage").when(F.col("page_id") == 25, F.substring("html", 1, 9)).otherwise(F.col("html"))
+        left = filed.where("page_id is null or page_id not in (40, 41)").withColumn("html", html)
+        return left.unionByName(left.where("page_id = 60").withColumns({"page_id": F.lit(61), "html": F.lit("new")}))
+
+    warc.write_archives(spark.createDataFrame(pages, kind), f"{scratch}/both", {"one": lambda filed: filed, "two": damaged}, pages_per_file=30)
+    one, two = (warc.read_records(spark, f"{scratch}/both/replica={name}") for name in ("one", "two"))
+    assert one.where("size > 0").count() == len(pages) + 1  # one page holds the line that begins a record
+    assert sorted((r.page_id, r.state) for r in warc.audit_replicas(one, two).collect()) == [
+        (10, "changed"), (25, "changed"), (40, "missing"), (41, "missing"), (61, "added")]
     assert warc.audit_replicas(one, one).count() == 0
+    assert {r.page_id for r in one.collect()} == {page for page, *_ in pages}
+
+
+def test_archives_of_no_pages(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/none", {"one": lambda filed: filed})
+    assert warc.read_records(spark, f"{scratch}/none").count() == 0

@@ -123,7 +123,7 @@ def test_scores_of_odd_rows(spark):
 
 def test_quality_measures_equal_brute_force(spark):
     draw = random.Random(5)
-    texts = ["".join(draw.choices(["a ", "b ", "c\n", "d| ", "é&\t", "The end.\n"], k=draw.randrange(60))) for _ in range(300)] + [None, ""]
+    texts = ["".join(draw.choices(["a ", "b ", "c\n", "d| ", "é&\t", "The end.\n"], k=draw.randrange(60))) for _ in range(300)] + [None, "", "我们今天去了公园，看到了很多花和树，天气也非常好。"]
     docs = spark.createDataFrame(list(enumerate(texts)), "kept long, text string")
     for r in line_quality.judge(docs).select("row.text", "*").collect():
         text = r.text or ""
@@ -134,6 +134,8 @@ def test_quality_measures_equal_brute_force(spark):
         lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert r.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+        assert not (r.base_failed and r.kept)
 
 
 def test_clean_lines_with_signs_are_kept(spark):
@@ -143,7 +145,7 @@ def test_clean_lines_with_signs_are_kept(spark):
     prose = "These are ten plain words that make the text long enough."
     chinese = "我们今天去了公园，看到了很多花和树，天气也非常好。"
     texts = ["\n".join([prose, *good]), "\n".join([prose * 9, *bad]), chinese, "短。"]
-    found = {r.row.doc_id: r for r in line_quality.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    found = {r.row.doc_id: r for r in line_quality.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spaced=False).collect()}
     assert [found[i].cleaned for i in range(4)] == [texts[0], prose * 9, chinese, "短。"]
     assert [found[i].base_failed for i in (0, 2, 3)] == [False, False, True]
 
