@@ -20,6 +20,9 @@ from fleetwatch.llm.tables import read_table
 from fleetwatch.session import checkpoint_root
 
 
+PASSAGE = 200  # bytes; shorter than any passage of 50 words in ordinary prose
+
+
 def _with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
     """The columns of ``row`` in their order, with a new text and its length."""
     new = {"text": text, "n_chars": F.length(text).cast("long")}
@@ -28,7 +31,7 @@ def _with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    return _with_text(judge(docs).where("kept"), docs.columns, F.col("cleaned"))
+    return _with_text(judge(docs, spaced=False).where("kept"), docs.columns, F.col("cleaned"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,13 +41,13 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     again = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    named = docs.join(first, "doc_id", "left_semi").withColumn("again", again).where(F.col("again") == 1).select(*docs.columns)
-    return named.unionByName(docs.where("doc_id is null"))
+    named = docs.join(first, "doc_id", "left_semi").select(F.struct("*").alias("row"), again.alias("again"))
+    return named.where("again = 1").select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of 400 bytes or more that also stand elsewhere."""
-    rows = remove_repeats(docs)
+    """Documents without passages of ``PASSAGE`` bytes or more that also stand elsewhere."""
+    rows = remove_repeats(docs, PASSAGE)
     return _with_text(rows, docs.columns, F.make_valid_utf8(F.col("kept").cast("string")))
 
 
