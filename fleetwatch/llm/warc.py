@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import settled
+from fleetwatch.sources.tables import data_files
 
 BEGIN = "WARC/1.0\r\n"
 END = "\r\n\r\n"  # follows each record
@@ -48,6 +49,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Files are cut wherever a record's first line stands. Should a page hold that line too, its record
     comes in two parts with a digest each, so every byte is covered all the same.
     """
+    if not data_files(spark, folder):  # an archive of no pages
+        return spark.createDataFrame([], "file long, offset long, size long, page_id long, digest binary")
     lines = spark.read.option("lineSep", BEGIN).schema("value string, file long").text(folder)
     parts = lines.select(
         F.coalesce("file", F.lit(-1)).alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),

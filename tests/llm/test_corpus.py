@@ -125,4 +125,5 @@ def test_audit_finds_damaged_records(spark, scratch):
 def test_archives_of_no_pages(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(pages, f"{scratch}/none", {"one": lambda filed: filed})
-    assert warc.read_records(spark, f"{scratch}/none").count() == 0
+    nothing = warc.read_records(spark, f"{scratch}/none/replica=one")
+    assert warc.audit_replicas(nothing, nothing).collect() == []
