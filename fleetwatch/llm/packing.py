@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -112,7 +113,12 @@ def encoder(definition: bytes, end_id: int) -> Callable[[str], bytes]:
     ranks = {bytes(map(byte_of.get, token)): rank for token, rank in parts["model"]["vocab"].items()}
     special = {token["content"]: token["id"] for token in parts["added_tokens"]}
     library = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    encode = lambda text: library.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+    def encode(text: str) -> bytes:
+        has_special = any(mark in text for mark in special)
+        ids = library.encode(text, allowed_special="all") if has_special else library.encode_ordinary(text)  # the latter takes half the time
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     memo = Memo(lambda part: encode(part[1:] if part.startswith(" \n") else part))  # a word that begins a line keeps its line feed
     end = np.array([end_id], "<u4").tobytes()
 
