@@ -198,7 +198,7 @@ def test_open_episode_survives_two_opens_flagged(spark):
     assert flags == {(1, "two_open"), (2, "two_open"), (2, "null_count"), (3, "bad_order"), (3, "resolved_without_time")}
 
 
-def test_digest_noise_filter_is_exact_when_names_are_chunked(spark, monkeypatch):
+def test_digest_noise_filter_is_exact_however_names_are_anchored(spark, monkeypatch):
     from fleetwatch.operators import alerts
     from fleetwatch.schemas import NESTED_MOUNTS, OFF_HOURS_QUEUE
 
@@ -221,6 +221,7 @@ def test_digest_noise_filter_is_exact_when_names_are_chunked(spark, monkeypatch)
         return sorted(r.id for r in alerts._classified(queue, nested, as_of).collect())
 
     whole = kept()
-    monkeypatch.setattr(alerts, "BROADCAST_NAMES", 2)
-    assert len(alerts._bounded_chunks(nested.select("child"), "child")) == 3
-    assert kept() == whole == [2, 3, 4, 5]
+    assert whole == [2, 3, 4, 5]
+    for anchors in [(12,), (2, 1), (0,)]:
+        monkeypatch.setattr(alerts, "ANCHORS", (*anchors, 0))
+        assert kept() == whole
