@@ -179,6 +179,31 @@ def test_short_parts_of_an_article_are_kept():
     assert html_text.main_text(f"<body>{menu}<div class=text>{inside}</div>{menu}</body>") == text
 
 
+PROSE = " ".join(["This is a sentence of the article, with a comma and an end. Another one follows, as is usual."] * 2)
+REMARK = "I like this very much, thank you. It was what I had been looking for, really. " * 20
+MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News and more</a><li><a href=/c>Sport</a></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<article class=post>%</article><ol id=comments><li class=comment><article><p>{REMARK}</article><li class=comment><article><p>{REMARK}</article></ol>",
+    f"<div class=post>%</div><section class=comments><article><p>{REMARK}</p></article><article><p>{REMARK}</p></article></section>",
+    f"<div><p>{PROSE}</p>{MENU}<p>{PROSE}</p></div>",
+    f"<article>{MENU}%</article>",
+    "<div>%<p>© 2024 Example Ltd.</p></div>",
+    "<article>%<div>Copyright 2024 Example Ltd. All rights reserved.</div></article>",
+    "<div class='alert'>We use cookies, as all do. Please accept them.</div>%",
+    "<a title='Don't miss'>%",
+    f"<p class=x\">{PROSE}</p><p \"'>{PROSE}</p>",
+    "<div title='class=sidebar' data-role=menu>%</div>",
+])
+def test_comments_menus_notices_and_stray_quotes(spark, page):
+    pages = [(1, "u", f"<body>{page.replace('%', f'<p>{PROSE}</p>' * 2)}</body>", "x")] * 2 + [(None, None, None, None)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
+    text = f"{PROSE} {PROSE}"
+    assert Counter(map(tuple, html_text.extract_text(rows).collect())) == {(1, "u", text, len(text)): 2, (None, None, "", 0): 1}
+    assert html_text.extract_text(rows.limit(0)).count() == 0
+
+
 def test_one_long_block_does_not_drop_the_others():
     long, prose = "Some words, and more, and more; " * 100, "An ordinary paragraph, with a few marks. It has two sentences."
     parts = "".join(f"<div><p>{prose}</p></div>" for _ in range(10))
