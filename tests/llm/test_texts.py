@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetwatch.llm import bpe, html_text, imatch, lattice, line_quality, packing, token_counts
@@ -226,3 +227,20 @@ def test_texts_without_lexicon_terms_stay_alike_after_an_edit():
     lexicon, words = imatch.Lexicon.of([b"other"]), [f"w{i}".encode() for i in range(100)]
     one, edited, another = (lexicon.fingerprint(b" ".join(part)) for part in (words, [*words[1:], b"new"], [b"x" + word for word in words]))
     assert imatch.likeness(one, edited) > 0.8 and imatch.likeness(one, another) == 0
+
+
+def test_a_few_new_lexicon_terms_do_not_make_texts_differ():
+    terms = [f"w{i}".encode() for i in range(4000)]
+    lexicon, words = imatch.Lexicon.of(terms), [f"x{i}".encode() for i in range(95)]
+    one, other = (lexicon.fingerprint(b" ".join([*words, *new])) for new in (terms[:5], terms[5:10]))
+    assert imatch.likeness(one, other) > 0.5
+
+
+def test_fingerprints_of_odd_rows(spark):
+    texts = [("a b c " * 20_000, "A c b"), ("a b c", None), (None, ""), (None, ""), ("q r s", "t u v")]
+    rows = spark.createDataFrame([(None, *pair, "x") for pair in texts], "doc_id long, one string, other string, one_print string")
+    lexicon = imatch.build_lexicon(rows.select(F.col("one").alias("text")))
+    found = imatch.compare_fingerprints(rows, lexicon, ["one", "other"], [("one", "other")])
+    assert sorted((r.row.one_print, r.one_other) for r in found.collect()) == [("x", 0.0), ("x", 0.0), ("x", 1.0), ("x", 1.0), ("x", 1.0)]
+    assert imatch.build_lexicon(rows.limit(0).select(F.col("one").alias("text"))).places == {}
+    assert imatch.compare_fingerprints(rows.limit(0), lexicon, ["one"], []).count() == 0
