@@ -541,3 +541,14 @@ def hourly_monitor_run(spark, folder, store_root=None, keep_hours=168, attempt_f
     store = open_store(spark, folder, store_root)
     return _run(store, _t(spark, folder, "probe_results"), inv, nested, spec, muted, keep_hours=keep_hours,
                 attempt_fix=attempt_fix, schedule=schedule, alerts_enabled=alerts_enabled, cycles=cycles)
+
+
+def correct_late_passes(spark, folder, store_root=None, wait=dt.timedelta(hours=1), **options):
+    """Evaluate every pass of ``folder`` when it was due, then correct those whose captures came later; returns the corrections."""
+    from fleetwatch.plans import late_captures
+
+    inv, nested, spec, muted = _dims(spark, folder)
+    store = open_store(spark, folder, store_root)
+    captures = _t(spark, folder, "probe_results")
+    late_captures.evaluate_in_time(store, captures, inv, nested, spec, muted, wait, **options)
+    return late_captures.correct_late_passes(store, captures, inv, nested, spec, muted, **options)

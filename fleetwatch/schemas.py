@@ -125,6 +125,11 @@ COUNTED_CHECKS = _struct(("id", LongType()), ("timestamp", TS))
 # Passes whose results are stored.
 PROCESSED_PASSES = _struct(("cycle_ts", TS), ("workstation", StringType()))
 
+# What each pass was last reported as, and the parts of the stored tables before each run.
+PASS_REPORTS = _struct(("cycle_ts", TS), ("workstation", StringType()), ("online", BooleanType()), ("n_issues", LongType()),
+                       ("digest", StringType()), ("run", LongType()))
+RUN_STARTS = _struct(("run", LongType()), ("table_name", StringType()), ("parts", ArrayType(StringType())))
+
 # Alerts on mount failures that lasted, and where each one went.
 FAILURE_ALERTS = _struct(("id", LongType()), ("workstation", StringType()), ("mount_point", StringType()), ("first_failure", TS),
                          ("alert_at", TS), ("route", StringType()))
@@ -162,6 +167,8 @@ TABLES = {
     "quarantined_probes": QUARANTINED_PROBES,
     "quarantined_episodes": QUARANTINED_EPISODES,
     "processed_passes": PROCESSED_PASSES,
+    "pass_reports": PASS_REPORTS,
+    "run_starts": RUN_STARTS,
     "failure_alerts": FAILURE_ALERTS,
     "set_aside_lines": SET_ASIDE_LINES,
 }
