@@ -1,7 +1,7 @@
 """Line-first quality rules for texts, in DataFrame functions alone.
 
 Lines are judged before documents. A line goes if it is mostly symbols or stacked
-punctuation, if it is a row of menu entries, or if it is a stock phrase of web pages. The
+punctuation, if it is a row of menu entries or stands in a column of them, or if it is a stock phrase of web pages. The
 document is rejected when the lines that went held too much of its text, or when the text
 is too short or keeps repeating itself.
 """
@@ -27,6 +27,9 @@ MARKUP = (
     r"|\$(?=\d)|(?<=\d)\s?%(?!%)")
 TABLE_ROW = r"^\s*\|.*\|\s*$"
 TABLE_RULE = r"^\s*\|?\s*:?-+:?\s*(?:\|\s*:?-+:?\s*)+\|?\s*$"  # the line below the head of a table
+# Five lines or more in a row with up to three words each, no list mark before them and no punctuation at their end
+MENU_COLUMN = (
+    r"(?:\n[ \t]*+\p{L}\S{0,19}(?: \S{1,20}){0,2}(?<![.!?,;:…。！？，；：、\"”»|])[ \t\r]*+(?=\n|\z)){5,}+")
 UNSPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # all but scripts without spaces
 
 
@@ -47,10 +50,15 @@ def stacked(text: Column) -> Column:
 
 def suspicious(text: Column, n_symbols: Column) -> Column:
     """False for texts in which no line can fail, so that only the others are judged line by line."""
-    signs = [text.contains("!!"), text.contains("??"), *(F.lower(text).contains(phrase) for phrase in BOILERPLATE)]
+    signs = [F.concat(F.lit("\n"), text).rlike(MENU_COLUMN), text.contains("!!"), text.contains("??"), *(F.lower(text).contains(phrase) for phrase in BOILERPLATE)]
     return reduce(Column.__or__, signs, n_symbols > 0)
 
 
+def without_menu_columns(text: Column) -> Column:
+    """The text without menus that have one entry a line."""
+    return F.substring(F.regexp_replace(F.concat(F.lit("\n"), text), MENU_COLUMN, ""), 2, 2**31 - 1)
+
+
 def table_widths(lines: Column) -> Column:
     """How many bars the rows of each Markdown table among the lines have."""
     return F.transform(F.filter(lines, lambda line: line.rlike(TABLE_RULE)), lambda line: count_of(line, "|"))
@@ -112,7 +120,7 @@ def judge(docs: DataFrame, most_lost: float = 0.3, least_words: int = 10, most_r
     })
     tables = F.when(F.col("text").contains("|"), table_widths(F.col("lines"))).otherwise(F.array().cast("array<int>"))
     rows = rows.withColumn("tables", tables)
-    good = F.filter("lines", lambda line: ~line_fails(line, F.col("tables")))
+    good = F.filter(F.split(without_menu_columns(F.col("text")), "\n"), lambda line: ~line_fails(line, F.col("tables")))
     cleaned = F.when(suspicious(F.col("text"), F.col("n_symbols")), F.array_join(good, "\n")).otherwise(F.col("text"))
     n_words = F.size("words").cast("long")
     short = n_words < least_words

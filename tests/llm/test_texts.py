@@ -180,6 +180,17 @@ def test_short_parts_of_an_article_are_kept():
     assert html_text.main_text(f"<body>{menu}<div class=text>{inside}</div>{menu}</body>") == text
 
 
+def test_menus_with_one_entry_a_line_go(spark):
+    prose = "These are ten plain words that make the text long enough. " * 9
+    menu = ["Home", "News and more", "Sport", "Über uns", "Contact"]
+    kept = ["- Eggs", "- Milk", "- Salt", "- Flour", "- Oil", prose, "Short lines", "may stand", "in texts,", "as in", "a poem."]
+    texts = ["\n".join(lines) for lines in ([*menu, prose], [prose, *menu], [prose, *menu * 3, prose], kept, [prose, *menu[:4]], [prose, *["Home"] * 50_000])]
+    found = {r.row.doc_id: r for r in line_quality.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].cleaned for i in range(6)] == [prose, prose, f"{prose}\n{prose}", *texts[3:5], prose]
+    assert not found[5].kept  # nearly all of it was menu
+    assert line_quality.judge(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 PROSE = " ".join(["This is a sentence of the article, with a comma and an end. Another one follows, as is usual."] * 2)
 REMARK = "I like this very much, thank you. It was what I had been looking for, really. " * 20
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News and more</a><li><a href=/c>Sport</a></ul>"
