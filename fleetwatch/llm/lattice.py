@@ -170,7 +170,7 @@ def score_documents(docs: DataFrame, vocabulary: bytes, common_words: int = 100_
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``. Rows with the
     held-out test true are scored but not learned from. Tokens are the words, A-Z as a-z, and one end.
     ``base_score`` uses add-0.1 word frequencies, ``score`` the lattice model above. Languages are those in
-    the column ``lang``, if there is one; with more than ``most_languages`` of them the last model is that of all the rarer ones.
+    the column ``lang``, if there is one; the ``most_languages`` most frequent have a model each, all others share one more.
 
     The ``common_words`` most frequent words are looked up in the tasks; the others are joined, so the
     vocabulary may grow without bound. Missing and empty texts have the end alone. Without any training
@@ -182,7 +182,7 @@ def score_documents(docs: DataFrame, vocabulary: bytes, common_words: int = 100_
     usual = docs.where(~held_out_test()).groupBy("language").count().orderBy(F.desc("count"), "language").limit(most_languages + 1)
     languages = [row.language for row in usual.collect()] or [""]
     if len(languages) > most_languages:
-        languages[most_languages - 1:] = [None]  # the model of all other languages
+        languages[-1] = None  # the model of all other languages
     places = range(len(languages))
     words = settled(word_counts(docs, languages))
     lattice = words.sparkSession.sparkContext.broadcast(fit(words, vocabulary))

@@ -255,3 +255,12 @@ def test_fingerprints_of_odd_rows(spark):
     assert sorted((r.row.one_print, r.one_other) for r in found.collect()) == [("x", 0.0), ("x", 0.0), ("x", 1.0), ("x", 1.0), ("x", 1.0)]
     assert imatch.build_lexicon(rows.limit(0).select(F.col("one").alias("text"))).places == {}
     assert imatch.compare_fingerprints(rows.limit(0), lexicon, ["one"], []).count() == 0
+
+
+def test_rare_languages_do_not_count_for_a_common_one(spark):
+    texts = {"aa": ("one two", 40), "bb": ("three four", 30), "cc": ("five six", 20), "dd": ("seven eight", 19)}
+    names = [lang for lang, (_, n) in texts.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, texts[lang][0], lang) for i, lang in enumerate(names)], "doc_id long, text string, lang string")
+    model = tokenizer_file("piece_bpe_32k.model")
+    few, all_four = (lattice.score_documents(docs, model, most_languages=most).where("doc_id = 75").first().score for most in (3, 4))
+    assert few == pytest.approx(all_four, abs=0.01)
