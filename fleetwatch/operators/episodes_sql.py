@@ -1,6 +1,9 @@
 """Reference SQL for the episode folds, numbering rows by the run-ending
 rows before them; used by the tests."""
 
+# Default time of the jobs: the latest stored check.
+LATEST_CHECK_TIME = "(SELECT max(timestamp) FROM workstation_mount_status)"
+
 FAILURE_EPISODES = """
 WITH c AS (
   SELECT *, status NOT IN ('mounted', 'newly_mounted') AS fail FROM workstation_mount_status WHERE timestamp <= {as_of}),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType, TimestampNTZType
 
@@ -76,9 +76,11 @@ def to_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_tsv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as tab-separated text with a header into a new folder."""
-    to_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
+def write_tsv(df: DataFrame, folder: str) -> int:
+    """Write ``df`` as tab-separated text with a header into a new folder; returns the number of rows, counted while they are written."""
+    written = Observation()
+    to_text(df).observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
+    return written.get.get("n", 0)
 
 
 def write_file_list(spark: SparkSession, folder: str, names) -> DataFrame:
@@ -104,8 +106,7 @@ def export_tables(tables: dict[str, DataFrame], folder: str, keep_hours: int = 1
     counts = []
     for name, order_col in EXPORT_ORDER.items():
         df = tables[name].select(*STORED[name].fieldNames())
-        write_tsv(df.orderBy(F.desc_nulls_last(order_col)), f"{folder}/{name}")
-        counts.append((name, df.count()))
+        counts.append((name, write_tsv(df.orderBy(F.desc_nulls_last(order_col)), f"{folder}/{name}")))
     write_tsv(monitor_config_row(spark, keep_hours, aggressive), f"{folder}/monitor_config")
     counts.append(("monitor_config", 1))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
@@ -139,8 +140,7 @@ def export_summaries(tables: dict[str, DataFrame], folder: str, as_of) -> DataFr
     for name, report in summary_reports(tables, as_of).items():
         # The report ends in a global sort, so its part files, read in name
         # order (as the file list records them), keep the report's row order.
-        write_tsv(report, f"{folder}/{name}")
-        counts.append((name, report.count()))
+        counts.append((name, write_tsv(report, f"{folder}/{name}")))
     return spark.createDataFrame(counts, "report_name string, rows_written bigint")
 
 
