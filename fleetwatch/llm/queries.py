@@ -39,7 +39,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of 400 bytes or more that occur again are gone."""
     left = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
