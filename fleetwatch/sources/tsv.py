@@ -169,6 +169,13 @@ def store_export_run(tables: dict[str, DataFrame], directory: str, as_of, keep_h
     )
 
 
+def records_span_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether a quoted text in the files may hold a line break.  Only then must one task read a whole file."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(folder)
+    return not lines.where((quotes % 2 == 1) | F.col("value").contains("\r")).isEmpty()
+
+
 def import_tsv(spark: SparkSession, folder: str, table: str, schema: StructType | None = None) -> DataFrame:
     """Read an exported table back with its declared types.
 
@@ -178,7 +185,8 @@ def import_tsv(spark: SparkSession, folder: str, table: str, schema: StructType
     schema = schema or STORED[table]
     # Only the null token is a null.  The reader also turns bare empty fields into nulls,
     # so it gets a marker that no file holds, and both are put right below.
-    raw = spark.read.options(**CSV_OPTIONS).option("nullValue", "\0").option("multiLine", "true").option("mode", "PERMISSIVE").csv(folder)
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", "\0").option("mode", "PERMISSIVE")
+    raw = (reader.option("multiLine", "true") if records_span_lines(spark, folder) else reader.option("lineSep", "\n")).csv(folder)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

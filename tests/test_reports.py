@@ -11,7 +11,7 @@ from fleetwatch.schemas import STORED
 from fleetwatch.sources.catalog import load_tables
 from fleetwatch.sources.history import append_mount_checks, append_software_checks
 from fleetwatch.sources.store import Store
-from fleetwatch.sources.tsv import export_summaries_tsv, export_tables_tsv, import_tsv
+from fleetwatch.sources.tsv import export_summaries_tsv, export_tables_tsv, import_tsv, write_tsv
 
 NOON = dt.datetime(2026, 11, 10, 12)
 
@@ -161,3 +161,17 @@ def test_exports_hold_the_rows_that_they_report(spark, scratch):
     assert values(back) == values(tables["workstation_mount_status"].orderBy("timestamp", ascending=False))
     summaries = dict(values(export_summaries_tsv(tables, f"{scratch}/reports", NOON)))
     assert summaries == {"current_status": 1, "workstation_reliability": 1, "software_summary": 0, "unresolved_failures": 0}
+
+
+def test_several_tasks_read_one_large_file(spark, scratch):
+    hosts = [dict(workstation=f"ws{n}", is_online=n % 2 == 0, user_list='say "hi"\tto all' if n % 3 else "") for n in range(500)]
+    given = table(spark, "workstation_status", *hosts)
+    write_tsv(given.coalesce(1), f"{scratch}/hosts")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = import_tsv(spark, f"{scratch}/hosts", "workstation_status")
+        assert back.rdd.getNumPartitions() > 1
+        assert sorted(values(back), key=str) == sorted(values(given), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
