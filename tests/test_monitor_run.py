@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch import jobs
 from fleetwatch.functions.schedule import QuietHours
-from fleetwatch.operators import cycle, episodes
+from fleetwatch.operators import cycle, episodes, validation
 from fleetwatch.plans.monitor import hourly_monitor_run
 from fleetwatch.schemas import INVENTORY, MOUNT_CHECKS, MUTED_HOSTS, NESTED_MOUNTS, PROBE_RESULTS, SOFTWARE_SPEC
 from fleetwatch.sources.probes import ingest_probes, normalised
@@ -156,3 +156,10 @@ def test_late_captures_after_a_restart_give_the_batch_summary(spark, scratch):
     assert run().count() == 2
     captures.filter(late).write.parquet(f"{scratch}/in/1")
     assert rows(run()) == rows(cycle.cycle_summary(ingest_probes(captures), inventory, nested, spec))
+
+
+def test_only_broken_captures_are_compared(spark):
+    captures = _captures(spark, NOON)
+    broken = validation.broken_probes(captures)
+    assert 0 < broken.count() < captures.count()
+    assert {row.seq for row in broken.collect()} == {row.row_id for row in validation.probe_flags(captures).collect()}
