@@ -1,7 +1,7 @@
 """Failure episodes and outages kept current from streams of checks and
 host observations.
 
-Every change of an episode is written once, when the stream's watermark has passed it: as it
+Every change of an episode is written once, when no earlier row can arrive any more: as it
 opens, grows and is resolved. Rows that still wait for earlier ones stay in the stream's state. A
 result joins both, so it covers every row seen, while the waiting ones can still be joined by late ones.
 """
@@ -10,94 +10,61 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from fleetwatch.functions.columns import ts_lit
 from fleetwatch.operators.episodes import connectivity_episodes, failure_episodes
-from fleetwatch.schemas import EPISODES, OUTAGES
-from fleetwatch.streaming.ordered import TIMED_ROW, OrderedFold, folded, keyed_state, state_rows
+from fleetwatch.schemas import EPISODES, HOST_OBSERVATIONS, MOUNT_CHECKS, OUTAGES
+from fleetwatch.sources.tables import data_files
+from fleetwatch.streaming.ordered import EpisodeState, Fold, OrderedFold
 
 DEFAULT_DELAY = dt.timedelta(hours=2)
 END_OF_TIME = dt.datetime(9999, 12, 31)
-MOUNT = ["workstation", "mount_point"]
-HOST = ["workstation"]
+CHECK_FACTS = StructType([MOUNT_CHECKS[name] for name in ("id", "timestamp", "workstation", "mount_point", "status")])
+CONTACT_FACTS = StructType([HOST_OBSERVATIONS[name] for name in ("id", "timestamp", "workstation", "issue_type", "error_message", "is_online")])
 
 
-def _fields(**kinds) -> list[StructField]:
-    return [StructField(name, kind()) for name, kind in kinds.items()]
+class ChangeWriter:
+    """Writes the episodes that a batch changed to a folder of their own under ``folder``.
 
+    An open episode has changed if ``last_seen``, the time of its last failing row, is among the rows just folded.
+    """
 
-class FailureFold(OrderedFold):
-    """Carries the open failure episode of a host and mount; times are in microseconds."""
-
-    row_type = StructType([*TIMED_ROW, *_fields(status=StringType)])
-    carried_type = StructType(_fields(id=LongType, first_failure=LongType, last_failure=LongType, failure_count=LongType))
-    out_type = StructType(_fields(id=LongType, workstation=StringType, mount_point=StringType, first_failure=LongType,
-                                  last_failure=LongType, failure_count=LongType, resolved=BooleanType, resolved_at=LongType))
-
-    def step(self, key: tuple, carried: tuple | None, row: Row) -> tuple[tuple | None, list[tuple]]:
-        if row.status == "mounted":
-            return None, [self.change(key, carried, row.at)] if carried else []
-        if row.status in (None, "newly_mounted"):
-            return carried, []
-        opened, first, _, count = carried or (row.id, row.at, None, 0)
-        return (opened, first, row.at, count + 1), []
-
-    def settle(self, key: tuple, before: tuple | None, carried: tuple | None, until: int) -> tuple[tuple | None, list[tuple], int | None]:
-        return carried, [self.change(key, carried)] if carried and carried != before else [], None
-
-    def change(self, key: tuple, episode: tuple, resolved_at: int | None = None) -> tuple:
-        return (episode[0], *key, *episode[1:], resolved_at is not None, resolved_at)
-
-
-class OutageFold(OrderedFold):
-    """Carries the open outage of a host."""
-
-    row_type = StructType([*TIMED_ROW, *_fields(issue_type=StringType, error_message=StringType, is_online=BooleanType)])
-    carried_type = StructType(_fields(id=LongType, timestamp=LongType, first_seen=LongType, issue_type=StringType, error_message=StringType))
-    out_type = StructType(_fields(id=LongType, timestamp=LongType, first_seen=LongType, workstation=StringType, issue_type=StringType,
-                                  error_message=StringType, resolved=BooleanType, resolved_at=LongType))
-
-    def step(self, key: tuple, carried: tuple | None, row: Row) -> tuple[tuple | None, list[tuple]]:
-        if row.issue_type is not None:
-            opened, first = (carried[0], carried[2]) if carried else (row.id, row.at)
-            return (opened, row.at, first, row.issue_type, row.error_message), []
-        if row.is_online and carried:
-            return None, [self.change(key, carried, row.at)]
-        return carried, []
-
-    def settle(self, key: tuple, before: tuple | None, carried: tuple | None, until: int) -> tuple[tuple | None, list[tuple], int | None]:
-        return carried, [self.change(key, carried)] if carried and carried != before else [], None
+    def __init__(self, folder: str, schema: StructType, last_seen: str):
+        self.folder, self.schema, self.last_seen = folder.rstrip("/"), schema, last_seen
 
-    def change(self, key: tuple, outage: tuple, resolved_at: int | None = None) -> tuple:
-        return (*outage[:3], *key, *outage[3:], resolved_at is not None, resolved_at)
+    def __call__(self, episodes: DataFrame, batch_id: int, before: dt.datetime | None, until: dt.datetime) -> None:
+        spark, path = episodes.sparkSession, f"{self.folder}/batch={batch_id}"
+        changes = episodes if before is None else episodes.where(F.col("resolved") | (F.col(self.last_seen) > ts_lit(before)))
+        if data_files(spark, path):  # written by an attempt that failed later on
+            changes = changes.exceptAll(spark.read.schema(self.schema).parquet(path).select(*changes.columns))
+        changes.write.mode("append").parquet(path)
 
 
-def with_times(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Microseconds as times."""
-    return rows.withColumns({name: F.timestamp_micros(name).cast("timestamp_ntz") for name in names})
+def _resolved(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    if not data_files(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames()).where("resolved")
 
 
-def state_of(spark: SparkSession, checkpoint: str, keys: list[str], times: list[str]) -> tuple[DataFrame, DataFrame]:
-    """What a stream carries for its keys, and the rows that still wait."""
-    waiting = with_times(state_rows(spark, checkpoint, "waiting", keys), ["at"]).withColumnRenamed("at", "timestamp")
-    return with_times(state_rows(spark, checkpoint, "carried", keys), times), waiting
+def run_fold(rows: DataFrame, facts: StructType, target: OrderedFold, checkpoint: str, once: bool, interval: str):
+    """Feeds a stream to ``target``: until all that is available is folded, or in the returned query."""
+    writer = rows.select(*facts.fieldNames()).writeStream.foreachBatch(target).option("checkpointLocation", checkpoint)
+    if not once:
+        return writer.trigger(processingTime=interval).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _run(changes: DataFrame, folder: str, checkpoint: str, once: bool, interval: str):
-    writer = changes.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
-    with keyed_state(changes.sparkSession):
-        if not once:
-            return writer.trigger(processingTime=interval).start()
-        writer.trigger(availableNow=True).start().awaitTermination()
+def _result(spark: SparkSession, folder: str, checkpoint: str, facts: StructType, schema: StructType, fold: Fold) -> DataFrame:
+    state = EpisodeState(spark, checkpoint, facts, schema)
+    return _resolved(spark, folder, schema).unionByName(fold(state.waiting(), END_OF_TIME, seeds=state.opened()))
 
 
 def streamed_failure_episodes(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
     """The failure episodes of every check that a stream has seen by its last finished batch."""
-    opened, waiting = state_of(spark, checkpoint, MOUNT, ["first_failure", "last_failure"])
-    done = spark.read.schema(EPISODES).parquet(folder).where("resolved")
-    return done.unionByName(failure_episodes(waiting, END_OF_TIME, seeds=opened))
+    return _result(spark, folder, checkpoint, CHECK_FACTS, EPISODES, failure_episodes)
 
 
 def stream_failure_episodes(check_stream: DataFrame, folder: str, checkpoint: str, delay: dt.timedelta = DEFAULT_DELAY,
@@ -107,24 +74,21 @@ def stream_failure_episodes(check_stream: DataFrame, folder: str, checkpoint: st
     With ``once`` the stream processes what is available and the episodes are returned, else the running query.
     ``opened`` may hold episodes that were open before the first check, one for each host and mount.
     """
-    if opened is not None:
-        opened = opened.withColumns({name: F.unix_micros(F.col(name).cast("timestamp")) for name in ("first_failure", "last_failure")})
-    changes = with_times(folded(check_stream, MOUNT, FailureFold(), delay, opened), ["first_failure", "last_failure", "resolved_at"])
-    query = _run(changes, folder, checkpoint, once, interval)
-    return query or streamed_failure_episodes(check_stream.sparkSession, folder, checkpoint)
+    spark = check_stream.sparkSession
+    target = OrderedFold(EpisodeState(spark, checkpoint, CHECK_FACTS, EPISODES), failure_episodes, delay,
+                         ChangeWriter(folder, EPISODES, "last_failure"), opened)
+    return run_fold(check_stream, CHECK_FACTS, target, checkpoint, once, interval) or streamed_failure_episodes(spark, folder, checkpoint)
 
 
 def streamed_outages(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
     """The outages of every observation that a stream has seen by its last finished batch."""
-    opened, waiting = state_of(spark, checkpoint, HOST, ["timestamp", "first_seen"])
-    done = spark.read.schema(OUTAGES).parquet(folder).where("resolved")
-    return done.unionByName(connectivity_episodes(waiting, END_OF_TIME, seeds=opened))
+    return _result(spark, folder, checkpoint, CONTACT_FACTS, OUTAGES, connectivity_episodes)
 
 
 def stream_connectivity_episodes(observation_stream: DataFrame, folder: str, checkpoint: str, delay: dt.timedelta = DEFAULT_DELAY,
                                  once: bool = True, interval: str = "1 minute"):
     """Keep outages current as host observations arrive, and write each change of one to ``folder``."""
-    changes = folded(observation_stream, HOST, OutageFold(), delay)
-    changes = changes.withColumn("duration_minutes", (F.col("resolved_at") - F.col("timestamp")) / F.lit(60_000_000.0))
-    query = _run(with_times(changes, ["timestamp", "first_seen", "resolved_at"]), folder, checkpoint, once, interval)
-    return query or streamed_outages(observation_stream.sparkSession, folder, checkpoint)
+    spark = observation_stream.sparkSession
+    target = OrderedFold(EpisodeState(spark, checkpoint, CONTACT_FACTS, OUTAGES), connectivity_episodes, delay,
+                         ChangeWriter(folder, OUTAGES, "timestamp"))
+    return run_fold(observation_stream, CONTACT_FACTS, target, checkpoint, once, interval) or streamed_outages(spark, folder, checkpoint)

@@ -10,43 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from fleetwatch.functions.columns import ts_lit
 from fleetwatch.functions.schedule import QuietHours, is_quiet
 from fleetwatch.operators.alerts import outbox_rows
 from fleetwatch.operators.episodes import failure_episodes, lasting_episodes
-from fleetwatch.streaming.episodes import DEFAULT_DELAY, END_OF_TIME, MOUNT, FailureFold, state_of, with_times
-from fleetwatch.streaming.ordered import folded, keyed_state
+from fleetwatch.schemas import EPISODES
+from fleetwatch.streaming.episodes import CHECK_FACTS, DEFAULT_DELAY, run_fold
+from fleetwatch.streaming.ordered import EpisodeState, OrderedFold
 
-
-class LastingFailureFold(FailureFold):
-    """Puts out a failure episode once it has lasted for ``grace``."""
-
-    carried_type = StructType([*FailureFold.carried_type.fields, StructField("alerted", BooleanType())])
-    out_type = StructType([StructField("id", LongType()), *(StructField(name, StringType()) for name in MOUNT),
-                           StructField("first_failure", LongType()), StructField("alert_at", LongType())])
-
-    def __init__(self, grace: dt.timedelta):
-        self.grace = int(grace / dt.timedelta(microseconds=1))
-
-    def _alert(self, key: tuple, carried: tuple) -> tuple[tuple, list[tuple]]:
-        return (*carried[:4], True), [(carried[0], *key, carried[1], carried[1] + self.grace)]
-
-    def step(self, key: tuple, carried: tuple | None, row: Row) -> tuple[tuple | None, list[tuple]]:
-        found: list[tuple] = []
-        if carried and not carried[4] and row.at > carried[1] + self.grace:
-            carried, found = self._alert(key, carried)
-        after, _ = super().step(key, carried and carried[:4], row)
-        return after and (*after, bool(carried and carried[4])), found
-
-    def settle(self, key: tuple, before: tuple | None, carried: tuple | None, until: int) -> tuple[tuple | None, list[tuple], int | None]:
-        if not carried or carried[4]:
-            return carried, [], None
-        if until < carried[1] + self.grace:
-            return carried, [], carried[1] + self.grace
-        return (*self._alert(key, carried), None)
+MOUNT = ["workstation", "mount_point"]
+ALERTED = StructType([*EPISODES.fields, StructField("alerted", BooleanType())])  # whether an episode had lasted for the grace by the end of a batch
 
 
 def routed(alerts: DataFrame, muted: DataFrame, schedule: QuietHours) -> DataFrame:
@@ -77,12 +54,9 @@ class AlertWriter:
                          key=["detected_at", "details"], note="failure alerts")
 
 
-def expected_alerts(spark, checkpoint: str, grace: dt.timedelta) -> DataFrame:
-    """Alerts that are due by the latest check seen, but that a late check could still call off."""
-    opened, waiting = state_of(spark, checkpoint, MOUNT, ["first_failure", "last_failure"])
-    latest = waiting.agg(F.max("timestamp")).first()[0]
-    due = lasting_episodes(failure_episodes(waiting, END_OF_TIME, seeds=opened), latest or dt.datetime.min, grace)
-    return due.join(opened.where("alerted").select("id"), "id", "left_anti")
+def due_alerts(episodes: DataFrame, opened: DataFrame, as_of: dt.datetime, grace: dt.timedelta) -> DataFrame:
+    """Alerts of the ``episodes`` that lasted for ``grace`` by ``as_of``, but for those that had their alert when last ``opened``."""
+    return lasting_episodes(episodes, as_of, grace).join(opened.where("alerted").select("id"), "id", "left_anti")
 
 
 def stream_failure_alerts(check_stream: DataFrame, store, muted: DataFrame, checkpoint: str, grace: dt.timedelta,
@@ -94,12 +68,20 @@ def stream_failure_alerts(check_stream: DataFrame, store, muted: DataFrame, chec
     With ``once`` the stream processes what is available and returns all alerts by the latest check; those
     that are not certain yet are shown but not stored. Otherwise it returns the running query.
     """
-    found = with_times(folded(check_stream, MOUNT, LastingFailureFold(grace), delay), ["first_failure", "alert_at"])
-    target = AlertWriter(store, muted, schedule, sender, recipients)
-    writer = found.writeStream.foreachBatch(target).option("checkpointLocation", checkpoint)
     spark = check_stream.sparkSession
-    with keyed_state(spark):
-        if not once:
-            return writer.trigger(processingTime=interval).start()
-        writer.trigger(availableNow=True).start().awaitTermination()
-    return store.read("failure_alerts").unionByName(routed(expected_alerts(spark, checkpoint, grace), muted, schedule))
+    state = EpisodeState(spark, checkpoint, CHECK_FACTS, ALERTED)
+    write = AlertWriter(store, muted, schedule, sender, recipients)
+
+    def fold(checks: DataFrame, as_of: dt.datetime, seeds: DataFrame) -> DataFrame:
+        return failure_episodes(checks, as_of, seeds).withColumn("alerted", F.col("first_failure") <= ts_lit(as_of - grace))
+
+    def publish(episodes: DataFrame, batch_id: int, before: dt.datetime | None, until: dt.datetime) -> None:
+        write(due_alerts(episodes, state.opened(), until, grace), batch_id)
+
+    query = run_fold(check_stream, CHECK_FACTS, OrderedFold(state, fold, delay, publish), checkpoint, once, interval)
+    if query:
+        return query
+    state = EpisodeState(spark, checkpoint, CHECK_FACTS, ALERTED)
+    latest = state.progress.last()[1] or dt.datetime.min
+    expected = due_alerts(failure_episodes(state.waiting(), latest, state.opened()), state.opened(), latest, grace)
+    return store.read("failure_alerts").unionByName(routed(expected, muted, schedule))

@@ -1,127 +1,70 @@
-"""Folds that take the rows of each key in order, from a stream that delivers them out of order.
+"""Folds of episodes whose rows must be taken in order, from a stream that delivers them out of order.
 
-Spark keeps the state of each key: the rows that still wait and what the fold carries on, such as an
-open episode. A row waits until the stream's watermark has passed it, since an earlier one may arrive until
-then. A timer then folds the ready rows in ``(timestamp, id)`` order. So a micro-batch costs as much as
-the keys that it touches, however long the history is, and Spark's checkpoint holds all progress.
+A row waits until the stream's clock, the latest time seen, is ``delay`` past it, since an earlier one may arrive until
+then. Each micro-batch folds all rows that are ready at once, starting from the episodes that were open. What is kept between
+batches is the rows of the last ``delay`` and the open episodes, however long the history is. It lies beside Spark's own checkpoint
+and is recorded together with the batch id, so a batch that failed part-way starts over.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",  # a batch saves its changes, not the whole state
-}
+from fleetwatch.functions.columns import ts_lit
+from fleetwatch.sources.store import Store
+from fleetwatch.streaming.progress import Progress
 
+Fold = Callable[..., DataFrame]
 
-TIMED_ROW = [StructField("at", LongType()), StructField("id", LongType())]
 
+class EpisodeState:
+    """What a stream keeps between batches: the rows that ``waiting`` and the episodes as the last batch left them."""
 
-class OrderedFold(StatefulProcessor):
-    """Subclasses name what they keep (``row_type`` and ``carried_type``) and fold one row at a time.
+    def __init__(self, spark: SparkSession, checkpoint: str, rows: StructType, episodes: StructType):
+        self.store = Store(spark, f"{checkpoint.rstrip('/')}/episodes", {"waiting": rows, "folded": episodes})
+        self.progress = Progress(self.store, "episodes")
+
+    def opened(self) -> DataFrame:
+        return self.store.read("folded").where("not resolved")
+
+    def waiting(self) -> DataFrame:
+        return self.store.read("waiting")
 
-    Waiting rows have their time ``at``, in microseconds, and ``id`` first. Rows put out have the fields of ``out_type``.
-    """
 
-    row_type: StructType
-    carried_type: StructType
-    out_type: StructType
-
-    def step(self, key: tuple, carried: tuple | None, row: Row) -> tuple[tuple | None, list[tuple]]:
-        """What is carried on after a row, and the rows to put out."""
-        raise NotImplementedError
-
-    def settle(self, key: tuple, before: tuple | None, carried: tuple | None, until: int) -> tuple[tuple | None, list[tuple], int | None]:
-        """Called once all rows up to the time ``until`` are folded, with what was carried ``before`` the first of them.
-
-        May put out more rows, and ask for another call at a later time.
-        """
-        return carried, [], None
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle, self.out = handle, Row(*self.out_type.fieldNames())
-        self.row = Row(*self.row_type.fieldNames())
-        self.waiting = handle.getListState("waiting", self.row_type)
-        self.carried = handle.getValueState("carried", self.carried_type)
-
-    def _wake_at(self, micros: int, fired: int | None = None) -> None:
-        """Makes sure that a timer other than the one just fired goes off once the watermark has passed a time."""
-        millis = -(-micros // 1000)
-        if not any(timer <= millis for timer in self.handle.listTimers() if timer != fired):
-            self.handle.registerTimer(millis)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.carried.update(tuple(initialState[name] for name in self.carried_type.fieldNames()))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        names = self.row_type.fieldNames()
-        new = [tuple(row[name] for name in names) for row in rows]
-        self.waiting.appendList(new)
-        self._wake_at(min(row[0] for row in new))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        until = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = sorted((tuple(row) for row in self.waiting.get()), key=lambda row: row[:2]) if self.waiting.exists() else []
-        ready = [row for row in waiting if row[0] <= until]
-        before = carried = tuple(self.carried.get()) if self.carried.exists() else None
-        found: list[tuple] = []
-        for row in ready:
-            carried, more = self.step(key, carried, self.row(*row))
-            found += more
-        carried, more, later = self.settle(key, before, carried, until)
-        if ready:
-            rest = waiting[len(ready):]
-            self.waiting.put(rest) if rest else self.waiting.clear()
-        else:
-            rest = waiting
-        if carried != before:
-            self.carried.update(carried) if carried else self.carried.clear()
-        for time in ([rest[0][0]] if rest else []) + ([later] if later is not None else []):
-            self._wake_at(time, expiredTimerInfo.getExpiryTimeInMs())
-        return (self.out(*row) for row in found + more)
-
-    def close(self) -> None:
-        pass
-
-
-@contextmanager
-def keyed_state(spark: SparkSession):
-    """Queries started in the block keep their state in RocksDB; the session's settings are then as before."""
-    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
-    for name, value in STATE_CONF.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-def folded(stream: DataFrame, keys: list[str], fold: OrderedFold, delay: dt.timedelta, carried: DataFrame | None = None) -> DataFrame:
-    """The rows that ``fold`` puts out for a stream with ``timestamp`` and ``id``.
-
-    ``carried`` may hold what keys carry before the stream's first row. Spark leaves out rows that arrive more than
-    ``delay`` after a later one, and counts them in the query's progress.
+class OrderedFold:
+    """``foreachBatch`` target that folds rows with ``timestamp`` and ``id`` into episodes.
+
+    ``publish`` gets the episodes of each batch with its id and the times until which rows were folded before and are now. Rows
+    that arrive more than ``delay`` after a later one are left out.
     """
-    event_time = F.col("timestamp").cast("timestamp")
-    timed = stream.withColumn("at", F.unix_micros(event_time)).withColumn("event_time", event_time)
-    timed = timed.select(*keys, *fold.row_type.fieldNames(), "event_time").withWatermark("event_time", f"{int(delay.total_seconds() * 1000)} milliseconds")
-    initial = None if carried is None else carried.select(*keys, *fold.carried_type.fieldNames()).groupBy(*keys)
-    return timed.groupBy(*keys).transformWithState(fold, fold.out_type, "Append", "EventTime", initial)
-
-
-def state_rows(spark: SparkSession, checkpoint: str, variable: str, keys: list[str]) -> DataFrame:
-    """What a stopped or running query holds for each key under ``variable``, from its checkpoint."""
-    read = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", variable).load()
-    value = "list_element" if "list_element" in read.columns else "value"
-    return read.select(*(F.col(f"key.{name}") for name in keys), f"{value}.*")
+
+    def __init__(self, state: EpisodeState, fold: Fold, delay: dt.timedelta, publish: Callable, opened: DataFrame | None = None):
+        self.state, self.fold, self.delay, self.publish = state, fold, delay, publish
+        if opened is not None and not state.store.exists("folded"):
+            state.store.replace("folded", opened, note="open before the stream")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        state, store = self.state, self.state.store
+        done, clock = state.progress.last()
+        if batch_id <= done:
+            return
+        for name in ("waiting", "folded"):
+            store.remove_superseded(name)
+        before = clock and clock - self.delay
+        latest = batch.agg(F.max("timestamp")).first()[0]
+        clock = max((time for time in (latest, clock) if time is not None), default=None)
+        until = clock and clock - self.delay
+        time = F.col("timestamp")
+        rows = state.waiting().unionByName(batch if before is None else batch.where(time > ts_lit(before)))
+        with store.transaction():
+            if until is not None:
+                waiting = store.stage_replace("waiting", rows.where(time > ts_lit(until)))
+                folded = store.stage_replace("folded", self.fold(rows.where(time <= ts_lit(until)), until, seeds=state.opened()))
+                self.publish(store.read_parts("folded", folded), batch_id, before, until)
+                store.commit({"waiting": (waiting, f"batch {batch_id}"), "folded": (folded, f"batch {batch_id}")})
+            store.replace("stream_progress", state.progress.moved(batch_id, clock), note=f"batch {batch_id} done")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.schedule import QuietHours
 from fleetwatch.operators import episodes
-from fleetwatch.schemas import HOST_OBSERVATIONS, MOUNT_CHECKS
+from fleetwatch.schemas import EPISODES, HOST_OBSERVATIONS, MOUNT_CHECKS
 from fleetwatch.sources.store import Store
-from fleetwatch.streaming.episodes import stream_connectivity_episodes, stream_failure_episodes
+from fleetwatch.streaming.episodes import CHECK_FACTS, stream_connectivity_episodes, stream_failure_episodes
 from fleetwatch.streaming.failure_alerts import stream_failure_alerts
+from fleetwatch.streaming.ordered import EpisodeState
 
 from tests.conftest import rows
 
@@ -114,3 +115,12 @@ def test_outages_equal_the_batch(spark, scratch):
 def test_a_stream_without_rows(spark, scratch):
     table(spark, MOUNT_CHECKS, []).write.parquet(f"{scratch}/in/0")
     assert stream_failure_episodes(delivered(spark, MOUNT_CHECKS, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", DELAY).collect() == []
+
+
+def test_only_recent_checks_wait(spark, scratch):
+    checks = disordered(spark)
+    write(checks, f"{scratch}/in", 0, 0, 60)
+    write(checks, f"{scratch}/in", 1, 60, 200)
+    stream_failure_episodes(delivered(spark, MOUNT_CHECKS, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", DELAY)
+    recent = checks.filter(F.col("timestamp") > F.lit(T0 + dt.timedelta(hours=39) - DELAY))
+    assert rows(EpisodeState(spark, f"{scratch}/cp", CHECK_FACTS, EPISODES).waiting()) == rows(recent.select(*CHECK_FACTS.fieldNames()))
