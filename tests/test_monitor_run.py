@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
 from fleetwatch import jobs
 from fleetwatch.functions.schedule import QuietHours
 from fleetwatch.operators import cycle, episodes, validation
-from fleetwatch.plans.monitor import hourly_monitor_run
+from fleetwatch.plans.monitor import _together, hourly_monitor_run
 from fleetwatch.schemas import INVENTORY, MOUNT_CHECKS, MUTED_HOSTS, NESTED_MOUNTS, PROBE_RESULTS, SOFTWARE_SPEC
 from fleetwatch.sources.probes import ingest_probes, normalised
 from fleetwatch.sources.store import Store
@@ -158,6 +159,11 @@ def test_late_captures_after_a_restart_give_the_batch_summary(spark, scratch):
     assert rows(run()) == rows(cycle.cycle_summary(ingest_probes(captures), inventory, nested, spec))
 
 
+def test_steps_run_at_the_same_time():
+    both = threading.Barrier(2, timeout=30)
+    assert sorted(_together(both.wait, both.wait)) == [0, 1]
+
+
 def test_only_broken_captures_are_compared(spark):
     captures = _captures(spark, NOON)
     broken = validation.broken_probes(captures)
