@@ -9,10 +9,10 @@ Numbering each row by how many run-ending rows precede it puts every
 episode, and the row that resolves it, into one group, so the fold becomes
 one windowed count and one aggregation.
 
-The running count is computed in two levels, per key and hour and then
-across hours, so a single host or mount holding a large share of all rows
-is still spread over many tasks; the aggregation is partial (map-side) and
-never collects a group into one place.
+Both are computed in two levels, per key and day and then across days, so a
+single host or mount holding a large share of all rows is still spread over
+many tasks. Most rows are good ones that follow another good one. They are
+dropped on the first level, so the second sees little more than the episodes.
 """
 
 from __future__ import annotations
@@ -54,7 +54,28 @@ def _failing(status: Column) -> Column:
     return ~status.isin("mounted", "newly_mounted")
 
 
-def failure_episodes(checks: DataFrame, as_of, seeds: DataFrame | None = None, split: str = "hour") -> DataFrame:
+def folded_runs(rows: DataFrame, keys: list[str], first: Column, last: Column, n: Column, seeds: DataFrame | None, split: str) -> DataFrame:
+    """Fold rows with the flag ``_end`` into runs, per key in ``(timestamp, id)`` order: ``(*keys, _first, _last, _n, _res)``.
+
+    A run goes on until a row with ``_end``, whose time is ``_res``; it has the least ``first``, the greatest ``last`` and the
+    sum of ``n``. ``seeds`` has the same columns for runs that began before all rows. Runs without ``first`` are left out.
+    """
+    order = Window.partitionBy(*keys, "_bucket").orderBy("timestamp", "id")
+    placed = rows.dropna(subset=keys).withColumn("_bucket", F.date_trunc(split, "timestamp")).select(
+        "*", F.coalesce(F.sum(F.col("_end").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, -1)), _zero()).alias("_local"),
+        F.lag("_end", 1, False).over(order).alias("_ended"))
+    # a row that ends nothing within its bucket only matters as the first one, which may end a run of an earlier bucket
+    parts = placed.where(~(F.col("_end") & F.col("_ended"))).groupBy(*keys, "_bucket", "_local").agg(
+        F.min(first).alias("_first"), F.max(last).alias("_last"), F.sum(n).alias("_n"), F.max(F.when(F.col("_end"), F.col("timestamp"))).alias("_res"))
+    if seeds is not None:
+        parts = parts.unionByName(seeds, allowMissingColumns=True)  # without a bucket they come first
+    across = Window.partitionBy(*keys).orderBy("_bucket", "_local").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.withColumn("_grp", F.count("_res").over(across)).groupBy(*keys, "_grp").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"), F.max("_res").alias("_res")
+    ).where("_first is not null").drop("_grp")
+
+
+def failure_episodes(checks: DataFrame, as_of, seeds: DataFrame | None = None, split: str = "day") -> DataFrame:
     """Fold mount checks up to ``as_of`` into failure episodes.
 
     Per host and mount, in ``(timestamp, id)`` order: any status other than
@@ -67,31 +88,24 @@ def failure_episodes(checks: DataFrame, as_of, seeds: DataFrame | None = None, s
     """
     keys = ["workstation", "mount_point"]
     facts = checks.filter(F.col("timestamp") <= ts_lit(as_of)).select("id", "timestamp", *keys, "status")
-    grouped = numbered_runs(facts, keys, F.col("status") == "mounted", split)
     fail = _failing(F.col("status"))
-    rows = grouped.select(
-        *keys,
-        "_grp",
-        F.when(fail, F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("ts"), F.col("id").alias("id"))).alias("_first"),
-        F.when(fail, F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("ts"))).alias("_last"),
-        fail.cast("long").alias("_n"),
-        F.when(F.col("status") == "mounted", F.col("timestamp")).alias("_res"),
-    )
     if seeds is not None:
-        rows = rows.unionByName(
-            seeds.select(
-                *keys,
-                _zero().alias("_grp"),
-                F.struct(F.lit(0).alias("src"), F.col("first_failure").alias("ts"), F.col("id").alias("id")).alias("_first"),
-                F.struct(F.lit(0).alias("src"), F.col("last_failure").alias("ts")).alias("_last"),
-                F.coalesce(F.col("failure_count"), _zero()).alias("_n"),
-                F.lit(None).cast("timestamp_ntz").alias("_res"),
-            )
+        seeds = seeds.select(
+            *keys,
+            F.struct(F.lit(0).alias("src"), F.col("first_failure").alias("ts"), F.col("id").alias("id")).alias("_first"),
+            F.struct(F.lit(0).alias("src"), F.col("last_failure").alias("ts")).alias("_last"),
+            F.coalesce(F.col("failure_count"), _zero()).alias("_n"),
         )
-    agg = rows.groupBy(*keys, "_grp").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"), F.max("_res").alias("_res")
+    runs = folded_runs(
+        facts.withColumn("_end", F.coalesce(F.col("status") == "mounted", F.lit(False))),
+        keys,
+        F.when(fail, F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("ts"), F.col("id").alias("id"))),
+        F.when(fail, F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("ts"))),
+        fail.cast("long"),
+        seeds,
+        split,
     )
-    return agg.filter(F.col("_first").isNotNull()).select(
+    return runs.select(
         F.col("_first.id").alias("id"),
         *keys,
         F.col("_first.ts").alias("first_failure"),
@@ -112,7 +126,7 @@ def _split_open(stored: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFram
     return seeds, rest
 
 
-def episode_state_merge(stored: DataFrame, checks: DataFrame, as_of, split: str = "hour") -> DataFrame:
+def episode_state_merge(stored: DataFrame, checks: DataFrame, as_of, split: str = "day") -> DataFrame:
     """Continue stored episodes with the checks up to ``as_of``.  Stored
     rows other than each key's newest open one pass through unchanged."""
     keys = ["workstation", "mount_point"]
@@ -121,7 +135,7 @@ def episode_state_merge(stored: DataFrame, checks: DataFrame, as_of, split: str
     return rest.select(*folded.columns).unionByName(folded)
 
 
-def connectivity_episodes(observations: DataFrame, as_of, seeds: DataFrame | None = None, split: str = "hour") -> DataFrame:
+def connectivity_episodes(observations: DataFrame, as_of, seeds: DataFrame | None = None, split: str = "day") -> DataFrame:
     """Fold contact attempts up to ``as_of`` into outages per host.
 
     A failed contact (issue_type set) opens an outage or overwrites the open
@@ -135,30 +149,26 @@ def connectivity_episodes(observations: DataFrame, as_of, seeds: DataFrame | Non
     )
     good = F.col("issue_type").isNull() & (F.col("is_online") == F.lit(True))
     failed = F.col("issue_type").isNotNull()
-    grouped = numbered_runs(facts, keys, good, split)
-    rows = grouped.select(
-        *keys,
-        "_grp",
+    if seeds is not None:
+        seeds = seeds.select(
+            *keys,
+            F.struct(F.lit(0).alias("src"), F.col("timestamp").alias("ts"), F.col("id").alias("id"),
+                     F.col("first_seen").alias("first_seen")).alias("_first"),
+            F.struct(F.lit(0).alias("src"), F.col("timestamp").alias("ts"), F.col("id").alias("id"),
+                     F.col("issue_type").alias("issue_type"), F.col("error_message").alias("error_message")).alias("_last"),
+        )
+    runs = folded_runs(
+        facts.withColumn("_end", F.coalesce(good, F.lit(False))),
+        keys,
         F.when(failed, F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("ts"), F.col("id").alias("id"),
-                                F.col("timestamp").alias("first_seen"))).alias("_first"),
+                                F.col("timestamp").alias("first_seen"))),
         F.when(failed, F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("ts"), F.col("id").alias("id"),
-                                F.col("issue_type").alias("issue_type"), F.col("error_message").alias("error_message"))).alias("_last"),
-        F.when(good, F.col("timestamp")).alias("_res"),
+                                F.col("issue_type").alias("issue_type"), F.col("error_message").alias("error_message"))),
+        failed.cast("long"),
+        seeds,
+        split,
     )
-    if seeds is not None:
-        rows = rows.unionByName(
-            seeds.select(
-                *keys,
-                _zero().alias("_grp"),
-                F.struct(F.lit(0).alias("src"), F.col("timestamp").alias("ts"), F.col("id").alias("id"),
-                         F.col("first_seen").alias("first_seen")).alias("_first"),
-                F.struct(F.lit(0).alias("src"), F.col("timestamp").alias("ts"), F.col("id").alias("id"),
-                         F.col("issue_type").alias("issue_type"), F.col("error_message").alias("error_message")).alias("_last"),
-                F.lit(None).cast("timestamp_ntz").alias("_res"),
-            )
-        )
-    agg = rows.groupBy(*keys, "_grp").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.max("_res").alias("_res"))
-    return agg.filter(F.col("_first").isNotNull()).select(
+    return runs.select(
         F.col("_first.id").alias("id"),
         F.col("_last.ts").alias("timestamp"),
         F.col("_first.first_seen").alias("first_seen"),
@@ -171,7 +181,7 @@ def connectivity_episodes(observations: DataFrame, as_of, seeds: DataFrame | Non
     )
 
 
-def outage_state_merge(stored: DataFrame, observations: DataFrame, as_of, split: str = "hour") -> DataFrame:
+def outage_state_merge(stored: DataFrame, observations: DataFrame, as_of, split: str = "day") -> DataFrame:
     """Continue stored outages with observations up to ``as_of``."""
     seeds, rest = _split_open(stored, ["workstation"])
     folded = connectivity_episodes(observations, as_of, seeds=seeds, split=split)

@@ -112,6 +112,25 @@ def test_outages_equal_the_batch(spark, scratch):
     assert rows(run()) == rows(episodes.connectivity_episodes(observations, END))
 
 
+def test_runs_within_and_across_days_are_folded_from_one_read(spark, scratch):
+    draw, found = random.Random(8), []
+    for i in range(300):
+        found.append(dict(id=i, timestamp=T0 + dt.timedelta(hours=i // 4 * 5), workstation="ws1", mount_point=draw.choice(["/a", "/b"]),
+                          status=draw.choice(["mounted", "mounted", "mounted", "failed", "newly_mounted", None])))
+    table(spark, MOUNT_CHECKS, found).repartition(3).write.parquet(f"{scratch}/checks")
+    wanted, current = [], {}
+    for row in found:
+        mount, status = row["mount_point"], row["status"]
+        if status == "failed":
+            first = current.setdefault(mount, [row["id"], "ws1", mount, row["timestamp"], None, 0, False, None])
+            first[4:6] = row["timestamp"], first[5] + 1
+        elif status == "mounted" and mount in current:
+            wanted.append([*current.pop(mount)[:6], True, row["timestamp"]])
+    got = episodes.failure_episodes(spark.read.schema(MOUNT_CHECKS).parquet(f"{scratch}/checks"), END)
+    assert rows(got) == rows(wanted + list(current.values()))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
 def test_a_stream_without_rows(spark, scratch):
     table(spark, MOUNT_CHECKS, []).write.parquet(f"{scratch}/in/0")
     assert stream_failure_episodes(delivered(spark, MOUNT_CHECKS, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", DELAY).collect() == []
