@@ -153,7 +153,8 @@ class Store:
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
         schema = self.schema(name)
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            # the limit tells the optimizer that nothing is there, so joins with it cost no shuffle
+            return self.spark.createDataFrame([], schema).limit(0)
         if name not in KIND_PARTITIONED:
             # One scan over every part: Spark packs the files into read tasks
             # by size, and the plan stays one node however many parts pile up.

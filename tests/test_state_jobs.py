@@ -188,3 +188,10 @@ def test_store_transaction_is_all_or_nothing(spark, scratch):
         pass
     assert store.read("workstation_mount_status").count() == 3
     assert store_mod.Store(spark, f"{scratch}/store").read("workstation_mount_status").count() == 3
+
+
+def test_rows_are_not_shuffled_to_be_compared_with_an_empty_table(spark, scratch):
+    store = store_mod.Store(spark, scratch)
+    fresh = spark.range(3).join(store.read("mount_failures"), "id", "left_anti")
+    assert "Join" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert fresh.count() == 3
