@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwatch.functions.columns import ts_lit
+from fleetwatch.session import together
 from fleetwatch.sources.store import Store
 from fleetwatch.streaming.progress import Progress
 
@@ -61,10 +62,13 @@ class OrderedFold:
         until = clock and clock - self.delay
         time = F.col("timestamp")
         rows = state.waiting().unionByName(batch if before is None else batch.where(time > ts_lit(before)))
-        with store.transaction():
-            if until is not None:
-                waiting = store.stage_replace("waiting", rows.where(time > ts_lit(until)))
-                folded = store.stage_replace("folded", self.fold(rows.where(time <= ts_lit(until)), until, seeds=state.opened()))
-                self.publish(store.read_parts("folded", folded), batch_id, before, until)
-                store.commit({"waiting": (waiting, f"batch {batch_id}"), "folded": (folded, f"batch {batch_id}")})
-            store.replace("stream_progress", state.progress.moved(batch_id, clock), note=f"batch {batch_id} done")
+
+        def fold_ready() -> list[str]:
+            folded = store.stage_replace("folded", self.fold(rows.where(time <= ts_lit(until)), until, seeds=state.opened()))
+            self.publish(store.read_parts("folded", folded), batch_id, before, until)
+            return folded
+
+        steps = {"stream_progress": lambda: store.stage_replace("stream_progress", state.progress.moved(batch_id, clock))}
+        if until is not None:
+            steps |= {"waiting": lambda: store.stage_replace("waiting", rows.where(time > ts_lit(until))), "folded": fold_ready}
+        store.commit({name: (parts, f"batch {batch_id}") for name, parts in zip(steps, together(*steps.values()))})

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from fleetwatch.functions.columns import ts_lit
+
 PROGRESS = StructType(
     [
         StructField("stream", StringType()),
@@ -36,4 +38,7 @@ class Progress:
     def moved(self, batch_id: int, event_time: dt.datetime | None) -> DataFrame:
         """The table's rows once this stream has done ``batch_id``."""
         others = self.store.read("stream_progress").filter(F.col("stream") != self.stream)
-        return others.unionByName(self.store.spark.createDataFrame([(self.stream, int(batch_id), event_time)], PROGRESS))
+        time = F.lit(None).cast("timestamp_ntz") if event_time is None else ts_lit(event_time)
+        row = self.store.spark.range(0, 1, 1, 1).select(
+            F.lit(self.stream).alias("stream"), F.lit(int(batch_id)).cast("long").alias("batch_id"), time.alias("event_time"))
+        return others.unionByName(row).coalesce(1)

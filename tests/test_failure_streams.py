@@ -15,6 +15,7 @@ from fleetwatch.sources.store import Store
 from fleetwatch.streaming.episodes import CHECK_FACTS, stream_connectivity_episodes, stream_failure_episodes
 from fleetwatch.streaming.failure_alerts import stream_failure_alerts
 from fleetwatch.streaming.ordered import EpisodeState
+from fleetwatch.streaming.progress import Progress
 
 from tests.conftest import rows
 
@@ -143,3 +144,12 @@ def test_only_recent_checks_wait(spark, scratch):
     stream_failure_episodes(delivered(spark, MOUNT_CHECKS, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", DELAY)
     recent = checks.filter(F.col("timestamp") > F.lit(T0 + dt.timedelta(hours=39) - DELAY))
     assert rows(EpisodeState(spark, f"{scratch}/cp", CHECK_FACTS, EPISODES).waiting()) == rows(recent.select(*CHECK_FACTS.fieldNames()))
+
+
+def test_progress_is_one_row_that_needs_no_python_worker(spark, scratch):
+    progress = Progress(Store(spark, f"{scratch}/store"), "outages")
+    moved = progress.moved(3, T0 + dt.timedelta(microseconds=7))
+    assert rows(moved) == rows([("outages", 3, T0 + dt.timedelta(microseconds=7))])
+    assert "ExistingRDD" not in moved._jdf.queryExecution().executedPlan().toString()
+    progress.store.replace("stream_progress", moved)
+    assert Progress(Store(spark, f"{scratch}/store"), "outages").last() == (3, T0 + dt.timedelta(microseconds=7))
