@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.schemas import HOST_STATUS
+from fleetwatch.session import together
 from fleetwatch.streaming.progress import Progress
 
 FACTS = (
@@ -47,13 +48,16 @@ def check_events(checks: DataFrame) -> DataFrame:
 
 
 def host_facts(events: DataFrame) -> DataFrame:
-    obs = F.col("kind") == "observation"
+    """What the events tell of each host, in up to two rows: one from its observations, one from its checks.
+
+    Apart, the many checks are aggregated by hashing; the latest observation, a struct, needs its rows sorted.
+    """
     latest = F.struct("timestamp", "id", "issue_type", "is_online", "active_users", "user_list", "mount_status", "checked_by")
-    return events.groupBy("workstation").agg(
-        F.max(F.when(obs, latest)).alias("latest"),
-        F.max(F.when(obs & F.col("issue_type").isNotNull(), F.col("timestamp"))).alias("last_connectivity_issue"),
-        F.max(F.when((F.col("kind") == "check") & (F.col("status") == "mounted"), F.col("timestamp"))).alias("last_successful_check"),
-    )
+    seen = events.where("kind = 'observation'").groupBy("workstation").agg(
+        F.max(latest).alias("latest"), F.max(F.when(F.col("issue_type").isNotNull(), F.col("timestamp"))).alias("last_connectivity_issue"))
+    checked = events.where("kind = 'check'").groupBy("workstation").agg(
+        F.max(F.when(F.col("status") == "mounted", F.col("timestamp"))).alias("last_successful_check"))
+    return seen.unionByName(checked, allowMissingColumns=True)
 
 
 def merge_facts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -97,9 +101,10 @@ class HostSnapshotStream:
             return
         store = self.store
         facts = merge_facts(store.read("host_facts"), host_facts(batch))
-        fact_parts = store.stage_replace("host_facts", facts)
+        fact_parts, progress_parts = together(
+            lambda: store.stage_replace("host_facts", facts),
+            lambda: store.stage_replace("stream_progress", self.progress.moved(batch_id, None)))
         status_parts = store.stage_replace("workstation_status", snapshot(store.read_parts("host_facts", fact_parts)))
-        progress_parts = store.stage_replace("stream_progress", self.progress.moved(batch_id, None))
         store.commit({
             "host_facts": (fact_parts, f"batch {batch_id}"),
             "workstation_status": (status_parts, f"batch {batch_id}"),

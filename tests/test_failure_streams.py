@@ -14,6 +14,7 @@ from fleetwatch.schemas import EPISODES, HOST_OBSERVATIONS, MOUNT_CHECKS
 from fleetwatch.sources.store import Store
 from fleetwatch.streaming.episodes import CHECK_FACTS, stream_connectivity_episodes, stream_failure_episodes
 from fleetwatch.streaming.failure_alerts import stream_failure_alerts
+from fleetwatch.streaming.hosts import check_events, host_facts
 from fleetwatch.streaming.ordered import EpisodeState
 from fleetwatch.streaming.progress import Progress
 
@@ -153,3 +154,9 @@ def test_progress_is_one_row_that_needs_no_python_worker(spark, scratch):
     assert "ExistingRDD" not in moved._jdf.queryExecution().executedPlan().toString()
     progress.store.replace("stream_progress", moved)
     assert Progress(Store(spark, f"{scratch}/store"), "outages").last() == (3, T0 + dt.timedelta(microseconds=7))
+
+
+def test_checks_are_not_sorted_for_the_host_snapshot(spark):
+    facts = host_facts(check_events(disordered(spark)))
+    assert "SortAggregate" not in facts._jdf.queryExecution().executedPlan().toString()
+    assert {row.workstation for row in facts.collect()} == {"ws1", "ws2"}
