@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
 from fleetwatch.schemas import STORED
 from fleetwatch.sources.tsv import IMPORT_ALIASES
@@ -65,16 +65,15 @@ def migrate(store, files: dict[str, str]) -> DataFrame:
 def column_report(rows: DataFrame, table: str) -> DataFrame:
     """``(table_name, column_name, row_count, null_count, distinct_count)`` for every column.
 
+    Each column is read and counted by itself, in its own type, so a task holds the different values of one column, not of all.
     Equal values are counted together before the shuffle.
     """
-    def text(field):
-        value = F.col(field.name) + F.lit(0.0) if isinstance(field.dataType, DoubleType) else F.col(field.name)  # -0.0 equals 0.0
-        return F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"))
-
-    values = rows.select(F.explode(F.array(*map(text, rows.schema.fields))).alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("n"))
-    found = values.groupBy("column_name").agg(F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-                                             F.count("value").alias("distinct_count"))
-    names = rows.sparkSession.createDataFrame([(name,) for name in rows.columns], "column_name string")  # an empty table has columns too
-    none = F.lit(0).cast("long")
-    return names.join(found, "column_name", "left").select(F.lit(table).alias("table_name"), "column_name", *(
-        F.coalesce(name, none).alias(name) for name in ("row_count", "null_count", "distinct_count")))
+    def report(name: str) -> DataFrame:
+        found = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+        none = F.lit(0).cast("long")
+        return found.agg(F.coalesce(F.sum("n"), none).alias("row_count"),
+                         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), none).alias("null_count"),
+                         F.count("value").alias("distinct_count")
+                         ).select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(report, rows.columns))

@@ -9,7 +9,7 @@ import pytest
 
 from fleetwatch.operators import retention
 from fleetwatch.schemas import MOUNT_CHECKS, OFF_HOURS_QUEUE
-from fleetwatch.sources.plain import migrate, read_plain
+from fleetwatch.sources.plain import column_report, migrate, read_plain
 from fleetwatch.sources.store import Store
 
 from tests.conftest import rows
@@ -57,6 +57,13 @@ def test_an_empty_file_has_all_columns(spark, scratch):
     assert len(report) == 8 and {tuple(r)[2:] for r in report} == {(0, 0, 0)}
 
 
+def test_columns_are_counted_apart_in_their_own_types(spark):
+    found = spark.createDataFrame([(0.0, ""), (-0.0, " "), (float("nan"), "a"), (float("nan"), "A"), (None, None)], "number double, text string")
+    report = column_report(found, "made_up")
+    assert rows(report) == rows([("made_up", "number", 5, 1, 2), ("made_up", "text", 5, 1, 4)])
+    assert "Generate" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reclaimed_space_leaves_current_rows_and_foreign_files(spark, scratch):
     checks = spark.createDataFrame(
         [(i, T0 + dt.timedelta(hours=i), "ws1", "/a", None, None, "mounted", None, None, None, None, None, None) for i in range(60)], MOUNT_CHECKS)
